@@ -73,3 +73,28 @@ def export_encounters(spark: SparkSession, encounters: DataFrame, path: str) ->
 def export_encounters_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Round trip of the encounter readings through CSV with a header."""
     return export_encounters(spark, readings(spark, tables_dir), new_folder(spark, "encounters_csv"))
+
+
+# --------------------------------------------------------------------------
+# The same results stated as SQL over the tables (DuckDB dialect).
+
+PERSON_STATS_SQL = """
+SELECT person_id, count(*) AS readings, count(*) FILTER (WHERE approach_value IS NULL) AS missing,
+       min(approach_value) AS min_value, max(approach_value) AS max_value, avg(approach_value) AS avg_value
+FROM encounters GROUP BY person_id
+"""
+
+CLOSEST_READINGS_SQL = """
+SELECT person_id, position, approach_value FROM (
+  SELECT person_id, approach_value,
+         row_number() OVER (PARTITION BY person_id ORDER BY approach_value) AS position
+  FROM encounters WHERE approach_value IS NOT NULL)
+WHERE position <= 3
+"""
+
+RANKED_READINGS_SQL = """
+SELECT person_id, row_number() OVER (PARTITION BY person_id ORDER BY approach_value) AS position, approach_value
+FROM encounters WHERE approach_value IS NOT NULL
+"""
+
+CSV_ROUND_TRIP_SQL = "SELECT person_id AS personId, approach_value AS approachValue FROM encounters"

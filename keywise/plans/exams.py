@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keywise.functions.calendar import day_of, week_start
+from keywise.functions.numbers import nan_to_null
 from keywise.functions.text import trim_space
 from keywise.operators.cogroup import cogroup, cogroup_reduce
 from keywise.operators.keyed import best_row_per_key, copartition, max_per_key
@@ -130,7 +131,7 @@ def notices_for_any_source(students: DataFrame, emails: DataFrame, scores: DataF
     frames = {
         "_registered": (students.select(ID, F.lit(True).alias("_registered")), "_registered"),
         "_email": (emails.select(ID, F.col("email").alias("_email")), "_email"),
-        "_best": (counted(scores).select(ID, F.col("score").alias("_best")), "_best"),
+        "_best": (scores.select(ID, nan_to_null(F.col("score")).alias("_best")), "_best"),
     }
     per_id = cogroup_reduce(frames, ID, {"_registered": "max", "_email": "min", "_best": "max"})
     complete = F.col("_email").isNotNull() & F.col("_best").isNotNull()
@@ -337,6 +338,15 @@ def weekly_pass_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def approx_attempting_students(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct students with an attempt per exam week, plus a
+    whole-table row with a null week (one rollup over HyperLogLog++
+    sketches, 1% relative standard deviation)."""
+    scores = read_table(spark, tables_dir, "exam_scores")
+    weeks = scores.select(week_start(F.col("taken_at")).alias("week_start"), ID)
+    return weeks.rollup("week_start").agg(F.approx_count_distinct(ID, 0.01).alias("students"))
+
+
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per exam day: rows, rows received more than 24 hours after the
     attempt, and the longest delay in whole seconds."""
@@ -412,3 +422,138 @@ def copartitioned_exam_tables(spark: SparkSession, tables_dir: str) -> DataFrame
     names = ["students", "student_emails", "exam_scores"]
     tables = {n: read_table(spark, tables_dir, n) for n in names}
     return store_bucketed(spark, tables, new_folder(spark, "exam_tables"))
+
+
+# --------------------------------------------------------------------------
+# The same results stated as SQL over the tables (DuckDB dialect), used to
+# check the jobs against an independent engine.
+
+BEST_PER_STUDENT_SQL = """
+    SELECT student_id, max(score) AS best
+    FROM exam_scores WHERE score IS NOT NULL AND NOT isnan(score) GROUP BY student_id"""
+
+PASSED_COUNT_SQL = f"""
+WITH best AS ({BEST_PER_STUDENT_SQL})
+SELECT count(*) AS passed FROM students s JOIN best b USING (student_id) WHERE b.best > 9.0
+"""
+
+PASSED_STUDENTS_SQL = f"""
+WITH best AS ({BEST_PER_STUDENT_SQL})
+SELECT s.student_id, s.name, b.best AS best_score FROM students s JOIN best b USING (student_id) WHERE b.best > 9.0
+"""
+
+NOTICES_ALL_SOURCES_SQL = f"""
+WITH best AS ({BEST_PER_STUDENT_SQL})
+SELECT e.student_id, e.email, CASE WHEN b.best >= 9.0 THEN 'PASSED' ELSE 'FAILED' END AS notice
+FROM student_emails e JOIN best b USING (student_id)
+WHERE e.student_id IN (SELECT student_id FROM students)
+"""
+
+NOTICES_ANY_SOURCE_SQL = f"""
+WITH ids AS (SELECT student_id FROM students UNION SELECT student_id FROM student_emails
+             UNION SELECT student_id FROM exam_scores),
+     em AS (SELECT student_id, min(email) AS email FROM student_emails GROUP BY student_id),
+     best AS ({BEST_PER_STUDENT_SQL})
+SELECT i.student_id,
+       CASE WHEN em.email IS NOT NULL AND b.best IS NOT NULL THEN em.email END AS email,
+       CASE WHEN em.email IS NOT NULL AND b.best IS NOT NULL
+            THEN CASE WHEN b.best >= 9.0 THEN 'PASSED' ELSE 'FAILED' END END AS notice
+FROM ids i LEFT JOIN em USING (student_id) LEFT JOIN best b USING (student_id)
+"""
+
+EXAM_COGROUP_SQL = """
+WITH ids AS (SELECT student_id FROM students UNION SELECT student_id FROM student_emails
+             UNION SELECT student_id FROM exam_scores),
+     n AS (SELECT student_id, list_sort(list(name)) AS v FROM students WHERE name IS NOT NULL GROUP BY 1),
+     e AS (SELECT student_id, list_sort(list(email)) AS v FROM student_emails WHERE email IS NOT NULL GROUP BY 1),
+     s AS (SELECT student_id, list_sort(list(score)) AS v FROM exam_scores WHERE score IS NOT NULL GROUP BY 1)
+SELECT i.student_id, coalesce(n.v, []::VARCHAR[]) AS names, coalesce(e.v, []::VARCHAR[]) AS emails,
+       coalesce(s.v, []::DOUBLE[]) AS scores
+FROM ids i LEFT JOIN n USING (student_id) LEFT JOIN e USING (student_id) LEFT JOIN s USING (student_id)
+"""
+
+REPORT_CARD_SQL = """
+WITH em AS (SELECT student_id, min(email) AS email FROM student_emails GROUP BY 1),
+     d AS (SELECT DISTINCT student_id, score, taken_at, received_at FROM exam_scores
+           WHERE score IS NOT NULL AND NOT isnan(score)),
+     st AS (SELECT student_id, count(*) AS attempts, max(score) AS best_score, avg(score) AS mean_score
+            FROM d GROUP BY 1)
+SELECT s.student_id, s.name, em.email, coalesce(st.attempts, 0) AS attempts, st.best_score, st.mean_score,
+       CASE WHEN st.best_score >= 9.0 THEN 'PASSED' WHEN st.best_score < 9.0 THEN 'FAILED' END AS notice
+FROM students s LEFT JOIN em USING (student_id) LEFT JOIN st USING (student_id)
+"""
+
+MAX_SCORE_SQL = """
+SELECT student_id, max(CASE WHEN isnan(score) THEN NULL ELSE score END) AS max_score
+FROM exam_scores GROUP BY student_id
+"""
+
+BEST_ATTEMPT_SQL = """
+SELECT student_id, score, taken_at, received_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY student_id ORDER BY score DESC, taken_at, received_at) AS rn
+  FROM exam_scores WHERE score IS NOT NULL AND NOT isnan(score)) WHERE rn = 1
+"""
+
+ATTEMPT_HISTOGRAM_SQL = """
+WITH d AS (SELECT DISTINCT student_id, score, taken_at, received_at FROM exam_scores),
+     c AS (SELECT student_id, count(*) AS n FROM d GROUP BY 1)
+SELECT coalesce(c.n, 0) AS attempts, count(*) AS students
+FROM students s LEFT JOIN c USING (student_id) GROUP BY 1
+"""
+
+SEVERAL_EMAILS_SQL = """
+WITH a AS (SELECT DISTINCT student_id,
+                  lower(trim(email, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) AS a
+           FROM student_emails WHERE email IS NOT NULL)
+SELECT student_id, count(*) AS addresses, list_sort(list(a)) AS emails FROM a GROUP BY 1 HAVING count(*) >= 2
+"""
+
+ORPHAN_ROWS_SQL = """
+SELECT 'student_emails' AS table_name,
+       count(*) FILTER (WHERE s.student_id IS NULL) AS orphan_rows,
+       count(DISTINCT CASE WHEN s.student_id IS NULL THEN t.student_id END) AS orphan_ids,
+       count(*) AS total_rows
+FROM student_emails t LEFT JOIN students s ON s.student_id = t.student_id
+UNION ALL
+SELECT 'exam_scores', count(*) FILTER (WHERE s.student_id IS NULL),
+       count(DISTINCT CASE WHEN s.student_id IS NULL THEN t.student_id END), count(*)
+FROM exam_scores t LEFT JOIN students s ON s.student_id = t.student_id
+"""
+
+SCORE_DISTRIBUTION_SQL = """
+SELECT CASE WHEN score IS NULL THEN 'null' WHEN isnan(score) THEN 'NaN'
+            WHEN score < 0 OR score > 9.9 THEN 'out_of_range' ELSE printf('%.1f', score) END AS bucket,
+       count(*) AS rows, count(DISTINCT student_id) AS students
+FROM exam_scores GROUP BY 1
+"""
+
+WEEKLY_PASS_RATES_SQL = """
+SELECT date_trunc('week', taken_at)::DATE AS week_start, count(*) AS attempts,
+       count(DISTINCT student_id) AS students, count(*) FILTER (WHERE score > 9.0) / count(*) AS pass_share
+FROM exam_scores WHERE score IS NOT NULL AND NOT isnan(score) GROUP BY 1
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT taken_at::DATE AS day, count(*) AS rows,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(taken_at) > 86400000000) AS late_rows,
+       max((epoch_us(received_at) - epoch_us(taken_at)) // 1000000) AS max_delay_seconds
+FROM exam_scores GROUP BY 1
+"""
+
+CLEAN_SCORES_SQL = """
+SELECT DISTINCT student_id, score, taken_at, received_at FROM exam_scores
+WHERE score IS NOT NULL AND NOT isnan(score) AND score >= 0 AND score <= 9.9
+  AND student_id IN (SELECT student_id FROM students)
+"""
+
+STORED_ROWS_SQL = """
+SELECT 'students' AS table_name, count(*) AS stored_rows FROM students
+UNION ALL SELECT 'student_emails', count(*) FROM student_emails
+UNION ALL SELECT 'exam_scores', count(*) FROM exam_scores
+"""
+
+BEST_SCORE_STORE_SQL = """
+SELECT student_id, max(score) AS best_score, count(DISTINCT (score, taken_at)) AS attempts,
+       max(taken_at) AS last_taken_at
+FROM exam_scores WHERE score IS NOT NULL AND NOT isnan(score) GROUP BY student_id
+"""

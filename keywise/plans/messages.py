@@ -165,3 +165,91 @@ def export_messages(spark: SparkSession, lines: DataFrame, path: str) -> DataFra
 def export_tagged_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Round trip of the parsed messages through the tagged line format."""
     return export_messages(spark, feed(spark, tables_dir), new_folder(spark, "messages_text"))
+
+
+def synth_text_corpus(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Seeded placeholder paragraphs drawn from the vocabulary, shaped like
+    the message feed: as many paragraphs and words as its messages, tagged
+    with as many senders."""
+    from keywise.sources.synth import text_corpus
+
+    shape = tokenised(feed(spark, tables_dir)).agg(
+        F.count(F.lit(1)).alias("paragraphs"),
+        F.sum(F.size("tokens")).alias("words"),
+        F.count_distinct("sender").alias("senders"),
+    ).collect()[0]
+    return text_corpus(
+        spark,
+        read_table(spark, tables_dir, "vocabulary"),
+        n_words=int(shape["words"] or 0),
+        n_paragraphs=max(1, int(shape["paragraphs"])),
+        n_senders=int(shape["senders"]),
+        seed=seed,
+    )
+
+
+# --------------------------------------------------------------------------
+# The same results stated as SQL over the tables (DuckDB dialect).
+
+_WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
+_MESSAGES = f"""
+    SELECT sender, body, list_filter(string_split(body, ' '), lambda t: t <> '') AS tokens FROM (
+      SELECT trim(substr(line, 1, instr(line, '//') - 1), {_WS}) AS sender,
+             trim(substr(line, instr(line, '//') + 2), {_WS}) AS body
+      FROM message_lines WHERE instr(line, '//') > 0)
+    WHERE length(sender) > 0"""
+_WORDS = f"""
+    SELECT sender, unnest(list_filter(list_transform(tokens, lambda t: lower(regexp_replace(t, '[,.]+$', ''))),
+                                      lambda w: w <> '')) AS word
+    FROM ({_MESSAGES})"""
+
+MESSAGES_SQL = f"SELECT sender, body FROM ({_MESSAGES})"
+
+SENDER_STATS_SQL = f"""
+SELECT sender, count(*) AS lines, sum(len(tokens)) AS words,
+       max(coalesce(list_max(list_transform(tokens, lambda t: length(t))), 0)) AS longest,
+       sum(len(list_filter(tokens, lambda t: t = 'ithos'))) AS hits
+FROM ({_MESSAGES}) GROUP BY sender
+"""
+
+SENDER_STATS_RAW_SQL = """
+WITH p AS (
+  SELECT substr(line, 1, instr(line, '//') - 1) AS sender,
+         rtrim(split_part(substr(line, instr(line, '//') + 2), '//', 1), ' ') AS body
+  FROM message_lines WHERE instr(line, '//') > 0),
+t AS (SELECT sender, string_split(body, ' ') AS pieces FROM p)
+SELECT sender, count(*) AS lines, sum(len(pieces)) AS words,
+       max(coalesce(list_max(list_transform(pieces, lambda x: length(x))), 0)) AS longest,
+       sum(len(list_filter(pieces, lambda x: x = 'ithos'))) AS hits
+FROM t GROUP BY sender
+"""
+
+WORD_FREQUENCIES_SQL = f"""
+SELECT word, count(*) AS occurrences, count(DISTINCT sender) AS senders FROM ({_WORDS}) GROUP BY word
+"""
+
+SENDER_TOP_WORDS_SQL = f"""
+SELECT sender, position, word, occurrences FROM (
+  SELECT sender, word, occurrences,
+         row_number() OVER (PARTITION BY sender ORDER BY occurrences DESC, word) AS position
+  FROM (SELECT sender, word, count(*) AS occurrences FROM ({_WORDS}) GROUP BY ALL))
+WHERE position <= 3
+"""
+
+VOCABULARY_USAGE_SQL = f"""
+WITH m AS (SELECT row_number() OVER () AS line_no, * FROM ({_MESSAGES})),
+     w AS (SELECT line_no, unnest(list_filter(list_transform(tokens, lambda t: lower(regexp_replace(t, '[,.]+$', ''))),
+                                              lambda x: x <> '')) AS word FROM m),
+     c AS (SELECT word, count(*) AS occurrences, count(DISTINCT line_no) AS lines FROM w GROUP BY word)
+SELECT v.word, coalesce(c.occurrences, 0) AS occurrences, coalesce(c.lines, 0) AS lines
+FROM vocabulary v LEFT JOIN c USING (word)
+"""
+
+LONGEST_PARAGRAPHS_SQL = f"""
+SELECT row_number() OVER (ORDER BY words DESC, sender, body) AS rank, sender, words, body FROM (
+  SELECT sender, len(tokens) AS words, body FROM ({_MESSAGES}) ORDER BY words DESC, sender, body LIMIT 10)
+"""
+
+SENDER_LINES_SQL = f"""
+SELECT sender, count(*) AS lines, count(*) / sum(count(*)) OVER () AS share FROM ({_MESSAGES}) GROUP BY sender
+"""

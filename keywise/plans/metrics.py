@@ -112,3 +112,48 @@ def export_metrics(spark: SparkSession, lines: DataFrame, path: str) -> DataFram
 def export_metrics_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Round trip of the valid readings through space-delimited text."""
     return export_metrics(spark, feed(spark, tables_dir), new_folder(spark, "metrics_text"))
+
+
+# --------------------------------------------------------------------------
+# The same results stated as SQL over the tables (DuckDB dialect).
+
+_READINGS = r"""
+    SELECT name, v AS value FROM (
+      SELECT string_split(line, ' ')[1] AS name,
+             CASE WHEN regexp_full_match(string_split(line, ' ')[2], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                  THEN TRY_CAST(string_split(line, ' ')[2] AS DOUBLE) END AS v
+      FROM metric_lines)
+    WHERE length(name) > 0 AND v IS NOT NULL AND NOT isnan(v) AND NOT isinf(v)"""
+
+INGESTED_READINGS_SQL = f"SELECT name, value FROM ({_READINGS})"
+
+LENIENT_READINGS_SQL = r"""
+SELECT CASE WHEN length(f[1]) > 0 THEN f[1] END AS name,
+       CASE WHEN regexp_full_match(f[2], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                 AND NOT isinf(TRY_CAST(f[2] AS DOUBLE)) THEN TRY_CAST(f[2] AS DOUBLE) END AS value
+FROM (SELECT string_split(line, ' ') AS f FROM metric_lines)
+"""
+
+SMALLEST_READINGS_SQL = f"""
+SELECT row_number() OVER (ORDER BY value, name) AS rank, name, value
+FROM ({_READINGS}) ORDER BY value, name LIMIT 10
+"""
+
+LARGEST_READINGS_SQL = f"""
+SELECT row_number() OVER (ORDER BY value DESC, name) AS rank, name, value
+FROM ({_READINGS}) ORDER BY value DESC, name LIMIT 10
+"""
+
+SMALLEST_DISTINCT_VALUES_SQL = f"""
+SELECT row_number() OVER (ORDER BY value) AS rank, value, name FROM (
+  SELECT value, min(name) AS name FROM ({_READINGS}) GROUP BY value ORDER BY value LIMIT 10)
+"""
+
+NAME_SUMMARY_SQL = f"""
+SELECT name, count(*) AS readings, min(value) AS min_value, max(value) AS max_value, avg(value) AS avg_value
+FROM ({_READINGS}) GROUP BY name
+"""
+
+DUPLICATE_LINES_SQL = """
+SELECT line, count(*) AS occurrences FROM metric_lines GROUP BY line HAVING count(*) > 1
+"""
