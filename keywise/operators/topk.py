@@ -77,6 +77,25 @@ def _with_sort_keys(df: DataFrame, orders: list[Order]) -> tuple[DataFrame, list
     return df, keys, ascending
 
 
+def _flag_nans(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """Mark NaN in floating columns before a pandas stage: Arrow turns NaN
+    into null on the way back, so the flags are needed to restore them."""
+    flags: dict[str, str] = {}
+    for f in df.schema.fields:
+        if f.dataType.typeName() in ("double", "float"):
+            flag = f"_isnan_{f.name}"
+            df = df.withColumn(flag, F.coalesce(F.isnan(F.col(f.name)), F.lit(False)))
+            flags[f.name] = flag
+    return df, flags
+
+
+def _restore_nans(df: DataFrame, flags: dict[str, str]) -> DataFrame:
+    for name, flag in flags.items():
+        nan = F.lit(float("nan")).cast(df.schema[name].dataType)
+        df = df.withColumn(name, F.when(F.col(flag), nan).otherwise(F.col(name))).drop(flag)
+    return df
+
+
 def top_k(df: DataFrame, k: int, order: Sequence[Order | str], rank: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with ``rank`` 1..k.  List enough
     order columns for a total order, or ties are broken arbitrarily."""
@@ -90,19 +109,21 @@ def top_k(df: DataFrame, k: int, order: Sequence[Order | str], rank: str = "rank
 def smallest_distinct(df: DataFrame, k: int, value: str, pick: str, rank: str = "rank") -> DataFrame:
     """The ``k`` smallest distinct non-null ``value``s, ascending, each with
     the smallest ``pick`` among its rows, ranked 1..k."""
-    src = df.select(value, pick).where(F.col(value).isNotNull())
+    src, flags = _flag_nans(df.select(value, pick).where(F.col(value).isNotNull()))
     schema = src.schema
+    keys = [value, *flags.values()]
 
     def bounded_set(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept = None
         for batch in batches:
             both = batch if kept is None else pd.concat([kept, batch], ignore_index=True)
-            per_value = both.groupby(value, sort=True, as_index=False)[pick].min()
-            kept = per_value.head(k)
+            both = both.sort_values(keys[1:] + [value], kind="mergesort")
+            per_value = both.groupby(keys, sort=False, as_index=False, dropna=False)[pick].min()
+            kept = per_value.sort_values(keys[1:] + [value], kind="mergesort").head(k)
         if kept is not None:
             yield kept
 
-    candidates = src.mapInPandas(bounded_set, schema)
+    candidates = _restore_nans(src.mapInPandas(bounded_set, schema), flags)
     merged = candidates.groupBy(value).agg(F.min(pick).alias(pick))
     return top_k(merged, k, [value], rank).select(rank, value, pick)
 
@@ -118,7 +139,8 @@ def top_k_per_group(
     ``position``.  Equal rows may fill several positions."""
     orders = _as_orders(order)
     keyed, sort_keys, ascending = _with_sort_keys(df, orders)
-    helper = [c for c in keyed.columns if c not in df.columns]
+    keyed, flags = _flag_nans(keyed)
+    helper = [c for c in keyed.columns if c not in df.columns and c not in flags.values()]
     group_cols = list(group)
 
     def local_best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -130,7 +152,7 @@ def top_k_per_group(
         if kept is not None:
             yield kept
 
-    reduced = keyed.mapInPandas(local_best, keyed.schema).drop(*helper)
+    reduced = _restore_nans(keyed.mapInPandas(local_best, keyed.schema), flags).drop(*helper)
     w = Window.partitionBy(*group_cols).orderBy(*[o.spark() for o in orders])
     return reduced.withColumn(position, F.row_number().over(w).cast("int")).where(F.col(position) <= k)
 
@@ -149,6 +171,7 @@ def number_within_groups(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group_cols, order_cols = list(group), list(order)
     ranged = df.repartitionByRange(n, *group_cols, *order_cols).sortWithinPartitions(*group_cols, *order_cols)
+    ranged, flags = _flag_nans(ranged)
     schema = StructType(
         ranged.schema.fields + [StructField("_task", LongType(), False), StructField("_local", LongType(), False)]
     )
@@ -174,7 +197,7 @@ def number_within_groups(
 
     # Written to the shared checkpoint folder: the numbered slices are read
     # twice below and must not be recomputed with a different layout.
-    numbered = ranged.mapInPandas(number_slice, schema).checkpoint()
+    numbered = _restore_nans(ranged.mapInPandas(number_slice, schema), flags).checkpoint()
     sizes = numbered.groupBy("_task", *group_cols).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     # Only a group continuing from earlier tasks needs an offset, and each
