@@ -13,6 +13,7 @@ from keywise.functions.text import (
     tagged_parts,
     token_hits,
     trim_space,
+    word_of,
     words_of,
 )
 
@@ -31,5 +32,6 @@ __all__ = [
     "tagged_parts",
     "token_hits",
     "trim_space",
+    "word_of",
     "words_of",
 ]

@@ -82,8 +82,11 @@ def token_hits(tokens: Column, word: str) -> Column:
     return F.size(F.filter(tokens, lambda t: t == F.lit(word)))
 
 
+def word_of(token: Column) -> Column:
+    """A token without its trailing commas and full stops, lower-cased."""
+    return F.lower(F.rtrim(token, F.lit(",.")))
+
+
 def words_of(tokens: Column) -> Column:
-    """Words: tokens without trailing commas and full stops, lower-cased,
-    empty results dropped."""
-    cleaned = F.transform(tokens, lambda t: F.lower(F.regexp_replace(t, "[,.]+$", "")))
-    return F.filter(cleaned, lambda w: w != "")
+    """Words of an array of tokens, empty results dropped."""
+    return F.filter(F.transform(tokens, word_of), lambda w: w != "")

@@ -13,6 +13,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -27,22 +29,34 @@ def frequent_items(df: DataFrame, item: str, capacity: int = 4096) -> DataFrame:
     undercounts any item by at most ``rows / (capacity + 1)``, so after the
     per-item sum over tasks every estimate is within ``W / (capacity + 1)``
     of the exact count, ``W`` being the number of non-null values.  Every
-    item more frequent than that bound is present in the result.
+    item more frequent than that bound is present in the result.  Each Arrow
+    batch is counted with Arrow's vectorised ``value_counts``.
     """
     src = df.select(F.col(item).alias("item")).where(F.col("item").isNotNull())
-    schema = StructType([StructField("item", src.schema["item"].dataType), StructField("estimate", LongType())])
+    item_type = src.schema["item"].dataType
+    schema = StructType([StructField("item", item_type), StructField("estimate", LongType())])
 
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = pd.Series(dtype="int64")
         for batch in batches:
-            counters = counters.add(batch["item"].value_counts(), fill_value=0)
+            counted = pc.value_counts(batch.column(0))
+            batch_counts = pd.Series(
+                counted.field("counts").to_numpy(zero_copy_only=False),
+                index=counted.field("values").to_pylist(),
+                dtype="int64",
+            )
+            counters = counters.add(batch_counts, fill_value=0)
             if len(counters) > capacity:
                 cut = counters.nlargest(capacity + 1).iloc[-1]
                 counters = counters - cut
                 counters = counters[counters > 0]
-        yield pd.DataFrame({"item": counters.index.astype(object), "estimate": counters.values.astype("int64")})
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(counters.index), type=pa.string() if item_type.typeName() == "string" else None),
+             pa.array(counters.values.astype("int64"), type=pa.int64())],
+            names=["item", "estimate"],
+        )
 
-    summaries = src.mapInPandas(summarise, schema)
+    summaries = src.mapInArrow(summarise, schema)
     return summaries.groupBy("item").agg(F.sum("estimate").alias("estimate")).withColumnRenamed("item", item)
 
 

@@ -4,9 +4,8 @@
   ``orderBy().limit()`` as ``TakeOrderedAndProject``: each task keeps its own
   k best rows, and only those are merged; there is no full sort.
 * ``smallest_distinct``: the k smallest distinct values with one chosen row
-  each.  Each task first keeps its k smallest distinct values (a bounded set
-  per task); a value among the global k smallest is among every task's k
-  smallest where it occurs, so the merge over these small sets is exact.
+  each.  A top-k over rows finds a threshold value, and only rows at or
+  below it are grouped, so no shuffle of all distinct values is needed.
 * ``top_k_per_group``: the k first rows of every group.  A window alone would
   sort each whole group inside one task, which fails when one group holds a
   third of the data.  Each task first keeps its k best rows per group, so the
@@ -108,23 +107,29 @@ def top_k(df: DataFrame, k: int, order: Sequence[Order | str], rank: str = "rank
 
 def smallest_distinct(df: DataFrame, k: int, value: str, pick: str, rank: str = "rank") -> DataFrame:
     """The ``k`` smallest distinct non-null ``value``s, ascending, each with
-    the smallest ``pick`` among its rows, ranked 1..k."""
-    src, flags = _flag_nans(df.select(value, pick).where(F.col(value).isNotNull()))
-    schema = src.schema
-    keys = [value, *flags.values()]
-
-    def bounded_set(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = None
-        for batch in batches:
-            both = batch if kept is None else pd.concat([kept, batch], ignore_index=True)
-            both = both.sort_values(keys[1:] + [value], kind="mergesort")
-            per_value = both.groupby(keys, sort=False, as_index=False, dropna=False)[pick].min()
-            kept = per_value.sort_values(keys[1:] + [value], kind="mergesort").head(k)
-        if kept is not None:
-            yield kept
-
-    candidates = _restore_nans(src.mapInPandas(bounded_set, schema), flags)
-    merged = candidates.groupBy(value).agg(F.min(pick).alias(pick))
+    the smallest ``pick`` among its rows, ranked 1..k.
+
+    Grouping every distinct value would shuffle nearly the whole input.
+    Instead the smallest rows are taken first (``TakeOrderedAndProject``:
+    each task keeps its own few best rows), and the k-th distinct value among
+    them bounds the answer: only rows at or below it are grouped.  If
+    repeated values hide the k-th distinct value, more rows are taken, four
+    times as many each round.
+    """
+    src = df.select(value, pick).where(F.col(value).isNotNull())
+    want = 4 * k
+    while True:
+        # At most ``want`` values reach the driver.
+        head = [r[0] for r in src.select(value).orderBy(value).limit(want).collect()]
+        distinct = []
+        for v in head:
+            if not distinct or not (v == distinct[-1] or (v != v and distinct[-1] != distinct[-1])):
+                distinct.append(v)
+        if len(distinct) >= k or len(head) < want:
+            break
+        want *= 4
+    bounded = src if len(distinct) < k else src.where(F.col(value) <= F.lit(distinct[k - 1]))
+    merged = bounded.groupBy(value).agg(F.min(pick).alias(pick))
     return top_k(merged, k, [value], rank).select(rank, value, pick)
 
 

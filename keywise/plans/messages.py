@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keywise.functions.text import all_pieces, non_empty_tokens, words_of
+from keywise.functions.text import all_pieces, non_empty_tokens, word_of, words_of
 from keywise.operators.sketches import frequent_items
 from keywise.operators.text_stats import text_stats
 from keywise.operators.topk import Order, top_k, top_k_per_group
@@ -45,8 +45,12 @@ def tokenised(lines: DataFrame) -> DataFrame:
 
 
 def sender_words(lines: DataFrame) -> DataFrame:
-    """One row per word occurrence: ``(sender, word)``."""
-    return tokenised(lines).select("sender", F.explode(words_of(F.col("tokens"))).alias("word"))
+    """One row per word occurrence: ``(sender, word)``.  Pieces are exploded
+    first and cleaned one per row, which keeps the work in flat generated
+    code instead of per-row arrays."""
+    pieces = messages(lines).select("sender", F.explode(F.split(F.col("body"), " ", -1)).alias("_piece"))
+    words = pieces.where(F.col("_piece") != "").select("sender", word_of(F.col("_piece")).alias("word"))
+    return words.where(F.col("word") != "")
 
 
 def ingest_messages(lines: DataFrame, path: str) -> SplitTables:

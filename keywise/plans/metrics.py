@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keywise.operators.sketches import quantiles
 from keywise.operators.topk import Order, smallest_distinct, top_k
-from keywise.sources.feeds import lenient_metric_readings, metric_readings
+from keywise.sources.feeds import lenient_metric_readings, metric_readings, valid_metric_readings
 from keywise.sources.tables import read_table
 from keywise.sources.writers import SplitTables, read_delimited, write_delimited, write_split
 from keywise.workspace import new_folder
@@ -26,7 +26,7 @@ QUANTILE_PROBABILITIES = [0.01, 0.25, 0.5, 0.75, 0.99]
 
 def readings(lines: DataFrame) -> DataFrame:
     """Valid readings as ``(name, value)``, repeats kept."""
-    return metric_readings(lines).where("valid").select("name", "value")
+    return valid_metric_readings(lines)
 
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,13 +7,32 @@ quarantine of rejected rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keywise.functions.numbers import parse_decimal
 from keywise.functions.text import field, raw_tagged_parts, split_fields, tagged_parts
 
 
+# A valid metric line: a non-empty first field, one space, a decimal number
+# (sign and exponent allowed), then the end of the line or a space and
+# anything.  The same lines pass as when the line is split at each single
+# space and the first two fields are checked; one regular expression per
+# line is cheaper than a split plus a second pattern.
+METRIC_LINE = r"(?s)^([^ ]+) ([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)(?: .*)?\z"
+
+
+def _metric_name(line: Column) -> Column:
+    return F.regexp_extract(line, METRIC_LINE, 1)
+
+
+def _metric_value(line: Column) -> Column:
+    """The parsed value, null on an invalid line; a number too large for a
+    double (which would read as Infinity) is invalid too."""
+    v = F.regexp_extract(line, METRIC_LINE, 2).try_cast("double")
+    return F.when(F.abs(v) < F.lit(float("inf")), v)
+
+
 def metric_readings(lines: DataFrame, line: str = "line") -> DataFrame:
     """Parse ``name value`` lines split at each single space.
 
@@ -22,17 +41,15 @@ def metric_readings(lines: DataFrame, line: str = "line") -> DataFrame:
     not).  Further fields are ignored.  Adds ``name``, ``value`` (null on
     invalid lines) and ``valid``.
     """
-    fields = split_fields(F.col(line), " ")
-    name = field(fields, 0)
-    value = parse_decimal(field(fields, 1))
-    valid = F.coalesce((F.length(name) > 0) & value.isNotNull(), F.lit(False))
-    return (
-        lines.withColumn("_fields", fields)
-        .withColumn("name", F.when(valid, name))
-        .withColumn("value", F.when(valid, value))
-        .withColumn("valid", valid)
-        .drop("_fields")
-    )
+    value = _metric_value(F.col(line))
+    parsed = lines.withColumn("value", value).withColumn("valid", F.col("value").isNotNull())
+    return parsed.withColumn("name", F.when(F.col("valid"), _metric_name(F.col(line))))
+
+
+def valid_metric_readings(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Only the valid readings, as ``(name, value)``."""
+    parsed = lines.select(_metric_name(F.col(line)).alias("name"), _metric_value(F.col(line)).alias("value"))
+    return parsed.where(F.col("value").isNotNull())
 
 
 def lenient_metric_readings(lines: DataFrame, line: str = "line") -> DataFrame:

@@ -236,3 +236,19 @@ def test_parquet_scan_prunes_columns(spark, sf001):
 
 def test_environment_names_data_folder():
     assert os.environ.get("TEST_DATA_DIR")
+
+
+def test_metric_line_validity_edge_cases(spark):
+    from keywise.sources.feeds import lenient_metric_readings, metric_readings
+
+    # Made-up feed lines for the test.
+    lines = ["a 5", "a 5\n", "a 5 x\ny", "a\t5", "a  5", "b +1.5e3", "c .5", "d 1e400", "e NaN", "", "f -2 extra",
+             " 3", "g 1.2E-05", "7 8"]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = {r.line: (r.valid, r.name, r.value) for r in metric_readings(df).collect()}
+    valid = {k for k, v in got.items() if v[0]}
+    assert valid == {"a 5", "a 5 x\ny", "b +1.5e3", "c .5", "f -2 extra", "g 1.2E-05", "7 8"}
+    assert got["b +1.5e3"][1:] == ("b", 1500.0)
+    assert got["g 1.2E-05"][2] == 1.2e-05
+    lenient = [tuple(r) for r in lenient_metric_readings(df).collect()]
+    assert lenient[3] == ("a\t5", None) and lenient[9] == (None, None) and lenient[11] == (None, 3.0)
