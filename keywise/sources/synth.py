@@ -118,3 +118,171 @@ def text_corpus(
     out = texts.select(sender.alias("sender"), "text")
     line = F.when(F.col("sender").isNotNull(), F.concat("sender", F.lit(" // "), "text")).otherwise(F.col("text"))
     return out.withColumn("line", line)
+
+
+# --------------------------------------------------------------------------
+# Tables of random columns and the skewed workload tables built from them.
+
+LOWER_CASE = "abcdefghijklmnopqrstuvwxyz"
+LETTERS_AND_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+# Invented make/model catalogue used when none is given.
+DEFAULT_CATALOGUE = [
+    ("Arvelo", "Quill 13"),
+    ("Arvelo", "Quill 15"),
+    ("Brenmark", "Slate"),
+    ("Brenmark", "Slate Pro"),
+    ("Corvid", "Nimbus"),
+    ("Dunmere", "Atlas 2"),
+    ("Elstow", "Kite"),
+]
+# Multiplier and offset that spread row ids into identifiers one-to-one.
+_ID_MULTIPLIER = 1_000_003
+_ID_OFFSET = 7_777_777
+
+
+def random_text(seed: int, purpose: str, row: Column, length: int, alphabet: str = LOWER_CASE) -> Column:
+    """``length`` characters drawn uniformly from ``alphabet``."""
+    if length <= 0:
+        return F.lit("")
+    letters = F.lit(alphabet)
+    picks = F.transform(
+        F.sequence(F.lit(1), F.lit(length)),
+        lambda i: F.substr(letters, (F.floor(uniform(seed, purpose, row, i) * len(alphabet)) + 1).cast("int"), F.lit(1)),
+    )
+    return F.array_join(picks, "")
+
+
+def spread_id(row: Column) -> Column:
+    """A distinct identifier per row id (a fixed affine map, so no two rows
+    share one)."""
+    return row * F.lit(_ID_MULTIPLIER) + F.lit(_ID_OFFSET)
+
+
+def code_of(row: Column, width: int = 7, alphabet: str = LETTERS_AND_DIGITS) -> Column:
+    """A ``width``-character code that differs for every row id below
+    ``len(alphabet) ** width``: the spread id written in base ``len(alphabet)``."""
+    base = len(alphabet)
+    value = F.pmod(spread_id(row), F.lit(base**width))
+    letters = F.lit(alphabet)
+    digits = [
+        F.substr(letters, (F.pmod(F.floor(value / F.lit(base**k)), F.lit(base)) + 1).cast("int"), F.lit(1))
+        for k in range(width)
+    ]
+    return F.concat(*digits)
+
+
+def skewed_choice(seed: int, purpose: str, row: Column, n_items: int, skew: float) -> Column:
+    """Index 0 with probability ``skew``, otherwise uniform over all
+    ``n_items`` (so item 0's share is ``skew + (1 - skew) / n_items``)."""
+    pick = F.floor(uniform(seed, purpose + ":item", row) * n_items).cast("int")
+    return F.when(uniform(seed, purpose + ":hot", row) < skew, F.lit(0)).otherwise(pick)
+
+
+def table(spark: SparkSession, n: int, columns: dict[str, tuple], seed: int = 0) -> DataFrame:
+    """``n`` rows (``row`` 0..n-1) with one random column per entry of
+    ``columns``:
+
+    * ``("double", limit)``: uniform in [0, limit)
+    * ``("long", limit)`` / ``("int", limit)``: whole numbers in [0, limit)
+    * ``("int_between", low, high)``: whole numbers in [low, high)
+    * ``("text", length)``: lower-case letters
+    * ``("code", width)``: letters and digits, distinct per row
+    """
+    row = F.col("id")
+    out = [row.alias("row")]
+    for name, spec in columns.items():
+        kind = spec[0]
+        u = uniform(seed, name, row)
+        if kind == "double":
+            col = u * spec[1]
+        elif kind in ("long", "int"):
+            col = F.floor(u * spec[1]).cast("bigint" if kind == "long" else "int")
+        elif kind == "int_between":
+            low, high = spec[1], spec[2]
+            if high <= low:
+                raise ValueError(f"empty range [{low}, {high}) for column {name}")
+            col = (F.lit(low) + F.floor(u * (high - low))).cast("int")
+        elif kind == "text":
+            col = random_text(seed, name, row, spec[1])
+        elif kind == "code":
+            col = code_of(row, spec[1])
+        else:
+            raise ValueError(f"unknown column kind {kind!r}")
+        out.append(col.alias(name))
+    return spark.range(n).select(*out)
+
+
+def _catalogue_pick(seed: int, purpose: str, row: Column, catalogue, skew: float) -> tuple[Column, Column]:
+    index = skewed_choice(seed, purpose, row, len(catalogue), skew)
+    makes = F.array(*[F.lit(m) for m, _ in catalogue])
+    models = F.array(*[F.lit(m) for _, m in catalogue])
+    return F.get(makes, index), F.get(models, index)
+
+
+def laptops(spark: SparkSession, n: int, seed: int = 0, skew: float = 0.5, catalogue=None) -> DataFrame:
+    """Laptops: a distinct 7-character registration, make and model (the
+    first catalogue entry hot with probability ``skew``) and a speed of
+    3.0 to 3.8 GHz in steps of 0.1."""
+    cat = catalogue or DEFAULT_CATALOGUE
+    row = F.col("id")
+    make, model = _catalogue_pick(seed, "laptop", row, cat, skew)
+    speed = (F.lit(30) + F.floor(uniform(seed, "laptop:speed", row) * 9)) / 10.0
+    return spark.range(n).select(
+        code_of(row).alias("registration"), make.alias("make"), model.alias("model"), speed.alias("proc_speed")
+    )
+
+
+def laptop_offers(spark: SparkSession, n: int, seed: int = 0, skew: float = 0.5, catalogue=None) -> DataFrame:
+    """Offers: make and model with the same skew, a speed of 3.0 to 3.8 GHz
+    and a whole price from 500 to 1999."""
+    cat = catalogue or DEFAULT_CATALOGUE
+    row = F.col("id")
+    make, model = _catalogue_pick(seed, "offer", row, cat, skew)
+    speed = (F.lit(30) + F.floor(uniform(seed, "offer:speed", row) * 9)) / 10.0
+    price = (F.lit(500) + F.floor(uniform(seed, "offer:price", row) * 1500)).cast("double")
+    return spark.range(n).select(make.alias("make"), model.alias("model"), speed.alias("proc_speed"), price.alias("sale_price"))
+
+
+def metric_lines(spark: SparkSession, n: int, seed: int = 0, name_length: int = 17, limit: float = 1e6) -> DataFrame:
+    """``name value`` lines: a random lower-case name and a value in
+    [0, limit), printed so it reads back as the same double."""
+    row = F.col("id")
+    name = random_text(seed, "metric:name", row, name_length)
+    value = uniform(seed, "metric:value", row) * limit
+    return spark.range(n).select(F.concat(name, F.lit(" "), value.cast("string")).alias("line"))
+
+
+def exam_tables(
+    spark: SparkSession, n_students: int, n_attempts: int = 5, seed: int = 0, domain: str = "example.com"
+) -> dict[str, DataFrame]:
+    """Three related tables: ``students(student_id, name)``,
+    ``student_emails(student_id, email)`` and ``exam_scores(student_id,
+    score)`` with 1 to ``n_attempts`` distinct scores of 0.0 to 9.9 per
+    student."""
+    row = F.col("id")
+    base = spark.range(n_students).select(
+        spread_id(row).alias("student_id"), random_text(seed, "student:name", row, 17).alias("name"), row.alias("row")
+    )
+    students = base.select("student_id", "name")
+    emails = base.select("student_id", F.concat("name", F.lit("@" + domain)).alias("email"))
+    tries = base.select(
+        "student_id", "row", F.explode(F.sequence(F.lit(1), F.lit(max(1, n_attempts)))).alias("attempt")
+    )
+    score = F.floor(uniform(seed, "student:score", F.col("row"), F.col("attempt")) * 100) / 10.0
+    scores = tries.select("student_id", score.alias("score")).dropDuplicates(["student_id", "score"])
+    return {"students": students, "student_emails": emails, "exam_scores": scores}
+
+
+def encounters(
+    spark: SparkSession, n_people: int, n_values_per_person: int, seed: int = 0, skew: float = 0.0
+) -> DataFrame:
+    """``n_people * n_values_per_person`` readings: ``person_0`` with
+    probability ``skew``, otherwise a person from 1 to ``n_people``; a
+    distance in [0, 10000)."""
+    row = F.col("id")
+    other = F.lit(1) + F.floor(uniform(seed, "person", row) * n_people).cast("int")
+    person = F.when(uniform(seed, "person:hot", row) < skew, F.lit(0)).otherwise(other)
+    value = uniform(seed, "approach", row) * 10000.0
+    return spark.range(n_people * n_values_per_person).select(
+        F.concat(F.lit("person_"), person.cast("string")).alias("person_id"), value.alias("approach_value")
+    )
