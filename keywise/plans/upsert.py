@@ -6,7 +6,7 @@ distinct (score, taken_at) attempts, latest taken_at.
 
 Layout below the store folder::
 
-    pairs/batch=<day>/taken_day=<d>/   distinct attempts first seen in a batch
+    pairs/taken_day=<d>/batch=<day>/   distinct attempts first seen in a batch
     best/v=<day>/                      full table after merging that batch
     _commits/<day>                     marker: the batch is committed
 
@@ -14,12 +14,15 @@ A batch writes only folders named after itself and is committed by its
 marker, written last.  Re-running a batch rewrites the same folders;
 committed batches are skipped, so a restarted job resumes from the first
 uncommitted batch and ends with the same table.  Telling a repeated attempt
-from a new one needs the attempts already seen; they are stored partitioned
-by the day they were taken, so a batch reads only the days it touches.
+from a new one needs the attempts already seen; they are stored by the day
+they were taken, and a batch opens only the folders of the days it can
+touch (from its earliest taken day to its own day).  A batch's attempts are
+selected by a ``received_at`` range that the Parquet reader prunes with.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,13 +62,17 @@ class BestScoreStore:
         return self.spark.read.schema(BEST_SCHEMA).parquet(f"{self.root}/best/v={done[-1]}")
 
     def seen_pairs(self, before: str, first_taken_day: str) -> DataFrame:
-        """Attempts stored by batches earlier than ``before`` taken on or
-        after ``first_taken_day``; both bounds prune partitions."""
-        schema = PAIR_SCHEMA + ", batch string, taken_day string"
-        if not self.committed():
+        """Attempts stored by committed batches earlier than ``before`` and
+        taken from ``first_taken_day`` to ``before``; only those days'
+        folders are listed."""
+        schema = PAIR_SCHEMA + ", taken_day string, batch string"
+        days = pd.date_range(first_taken_day, before).strftime("%Y-%m-%d")
+        folders = [f"{self.root}/pairs/taken_day={d}" for d in days]
+        present = [f for f in folders if self._fs.exists(self._path(f))]
+        if not present:
             return self.spark.createDataFrame([], schema)
-        pairs = self.spark.read.schema(schema).parquet(f"{self.root}/pairs")
-        return pairs.where((F.col("batch") < before) & (F.col("taken_day") >= first_taken_day))
+        pairs = self.spark.read.option("basePath", f"{self.root}/pairs").schema(schema).parquet(*present)
+        return pairs.where(F.col("batch").isin(self.committed()) & (F.col("batch") < before))
 
     def merge(self, batch: str, attempts: DataFrame, first_taken_day: str) -> None:
         """Merge one batch of attempts, none taken before
@@ -77,14 +84,21 @@ class BestScoreStore:
             "taken_day", day_of(F.col("taken_at")).cast("string")
         )
         seen = self.seen_pairs(batch, first_taken_day).drop("batch")
-        new = pairs.join(seen, [ID, "score", "taken_at", "taken_day"], "left_anti")
-        pair_path = f"{self.root}/pairs/batch={batch}"
-        new.write.mode("overwrite").partitionBy("taken_day").parquet(pair_path)
-
+        new = pairs.join(seen, [ID, "score", "taken_at", "taken_day"], "left_anti").withColumn("batch", F.lit(batch))
+        # Replaces only this batch's folders when the batch is re-run.
+        (
+            new.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("taken_day", "batch")
+            .parquet(f"{self.root}/pairs")
+        )
+        written = (
+            self.spark.read.option("basePath", f"{self.root}/pairs")
+            .schema(PAIR_SCHEMA + ", taken_day string, batch string")
+            .parquet(f"{self.root}/pairs/taken_day=*/batch={batch}")
+        )
         added = (
-            self.spark.read.schema(PAIR_SCHEMA + ", taken_day string")
-            .parquet(pair_path)
-            .groupBy(ID)
+            written.groupBy(ID)
             .agg(
                 F.max("score").alias("_best"),
                 F.count(F.lit(1)).alias("_n"),
@@ -114,9 +128,11 @@ def upsert_by_day(spark: SparkSession, scores: DataFrame, root: str) -> DataFram
         .orderBy("d")
         .collect()
     )
-    staged = scores.withColumn("_arrival", arrival)
     for day, first_taken in batches:
-        store.merge(day, staged.where(F.col("_arrival") == day).drop("_arrival"), first_taken)
+        start = F.lit(day).cast("timestamp_ntz")
+        end = F.lit(day).cast("date") + 1
+        in_day = (F.col("received_at") >= start) & (F.col("received_at") < end.cast("timestamp_ntz"))
+        store.merge(day, scores.where(in_day), first_taken)
     return store.table()
 
 
