@@ -12,6 +12,7 @@ from keywise.operators.cogroup import cogroup, cogroup_reduce
 from keywise.operators.keyed import aggregate_join, best_row_per_key, copartition, join_all, max_per_key
 from keywise.operators.layout import save_bucketed
 from keywise.operators.sketches import frequent_items, quantiles
+from keywise.operators.skew import hot_keys, salted_join
 from keywise.operators.text_stats import text_stats
 from keywise.operators.topk import Order, number_within_groups, smallest_distinct, top_k, top_k_per_group
 
@@ -30,6 +31,8 @@ __all__ = [
     "join_all",
     "max_per_key",
     "save_bucketed",
+    "hot_keys",
+    "salted_join",
     "frequent_items",
     "quantiles",
     "text_stats",

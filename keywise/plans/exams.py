@@ -268,24 +268,20 @@ def students_with_several_emails(spark: SparkSession, tables_dir: str) -> DataFr
 
 def orphan_report(students: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows and distinct ids not registered in ``students``, and
-    all rows.  Each table is reduced to one row per id before the join."""
-    known = students.select(ID, F.lit(True).alias("_known"))
-    parts = []
+    all rows.  The tables are stacked and reduced to one row per (table, id)
+    in one grouping, and the registry is joined once."""
+    stacked = None
     for name, df in tables.items():
-        per_id = df.groupBy(ID).agg(F.count(F.lit(1)).alias("_rows"))
-        marked = per_id.join(known, ID, "left")
-        orphan = F.col("_known").isNull()
-        parts.append(
-            marked.agg(
-                F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
-                F.count(F.when(orphan, F.lit(1))).alias("orphan_ids"),
-                F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("total_rows"),
-            ).select(F.lit(name).alias("table_name"), "*")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        part = df.select(F.lit(name).alias("table_name"), ID)
+        stacked = part if stacked is None else stacked.unionByName(part)
+    per_id = stacked.groupBy("table_name", ID).agg(F.count(F.lit(1)).alias("_rows"))
+    marked = per_id.join(students.select(ID, F.lit(True).alias("_known")), ID, "left")
+    orphan = F.col("_known").isNull()
+    return marked.groupBy("table_name").agg(
+        F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
+        F.count(F.when(orphan, F.lit(1))).alias("orphan_ids"),
+        F.sum("_rows").cast("bigint").alias("total_rows"),
+    )
 
 
 def orphan_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:

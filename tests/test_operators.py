@@ -252,3 +252,31 @@ def test_metric_line_validity_edge_cases(spark):
     assert got["g 1.2E-05"][2] == 1.2e-05
     lenient = [tuple(r) for r in lenient_metric_readings(df).collect()]
     assert lenient[3] == ("a\t5", None) and lenient[9] == (None, None) and lenient[11] == (None, 3.0)
+
+
+def test_salted_join_matches_plain_join(spark):
+    from keywise.operators.skew import hot_keys, salted_join
+
+    rng = random.Random(13)
+    left = spark.createDataFrame(
+        [("hot" if rng.random() < 0.6 else f"k{rng.randint(0, 20)}", i) for i in range(3000)] + [(None, -1)],
+        "k string, a int",
+    )
+    right = spark.createDataFrame(
+        [("hot" if rng.random() < 0.3 else f"k{rng.randint(0, 25)}", j) for j in range(400)] + [(None, -2)],
+        "k string, b int",
+    )
+    assert hot_keys(left, ["k"], 4, 1).count() <= 8
+    for how in ("inner", "left"):
+        salted = salted_join(left, right, ["k"], how, partitions=4, min_rows=1)
+        plain = left.join(right, ["k"], how)
+        assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+    plan = salted_join(left, right, ["k"], partitions=4, min_rows=1)._jdf.queryExecution().executedPlan().toString()
+    assert "Cartesian" not in plan
+
+
+def test_band_pairs_with_hot_keys_split(spark):
+    laptops_df, offers = _laptop_frames(spark)
+    split = laptops.band_pairs(laptops_df, offers, min_hot_rows=1)
+    plain = laptops.band_pairs(laptops_df, offers)
+    assert split.count() == plain.count() and split.exceptAll(plain).count() == 0
