@@ -12,10 +12,11 @@ def save_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int)
     the table, so tables saved with the same key type and bucket count share
     one layout: a join or aggregate on ``key`` between them reads matching
     buckets together and needs no exchange.  Rows within a bucket are sorted
-    by the key, which also spares the sort of a sort-merge join.
+    by the key, which also spares the sort of a sort-merge join.  Fails if
+    the table or its folder exists.
     """
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .format("parquet")
         .option("path", path)
         .bucketBy(buckets, key)

@@ -45,15 +45,21 @@ class BestScoreStore:
         self._path = jvm.org.apache.hadoop.fs.Path
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._path(self.root).getFileSystem(conf)
+        self._committed = self._read_commits()
 
-    def committed(self) -> list[str]:
+    def _read_commits(self) -> list[str]:
         folder = self._path(f"{self.root}/_commits")
         if not self._fs.exists(folder):
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(folder))
 
+    def committed(self) -> list[str]:
+        """Committed batches, oldest first (read once, then kept current)."""
+        return list(self._committed)
+
     def commit(self, batch: str) -> None:
         self._fs.create(self._path(f"{self.root}/_commits/{batch}"), True).close()
+        self._committed = sorted(set(self._committed) | {batch})
 
     def table(self) -> DataFrame:
         done = self.committed()

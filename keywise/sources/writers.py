@@ -2,7 +2,8 @@
 one-pass writer that splits parsed rows into a typed table and a quarantine.
 
 All writes are parallel: every task writes its own file, so nothing passes
-through the Spark driver.
+through the Spark driver.  A writer fails if its target exists, unless the
+caller asks for ``replace=True``.
 """
 
 from __future__ import annotations
@@ -16,13 +17,17 @@ from pyspark.sql.types import StructType
 from keywise.functions.text import field, split_fields, tagged_parts
 
 
-def write_delimited(df: DataFrame, path: str, columns: list[str], sep: str = " ") -> None:
+def _mode(replace: bool) -> str:
+    return "overwrite" if replace else "errorifexists"
+
+
+def write_delimited(df: DataFrame, path: str, columns: list[str], sep: str = " ", replace: bool = False) -> None:
     """Write one text line per row, the columns joined by ``sep``.
 
     Doubles are printed in a form that parses back to the same double.
     """
     line = F.concat_ws(sep, *[F.col(c).cast("string") for c in columns])
-    df.select(line.alias("value")).write.mode("overwrite").text(path)
+    df.select(line.alias("value")).write.mode(_mode(replace)).text(path)
 
 
 def read_delimited(
@@ -60,9 +65,9 @@ def read_delimited(
     return out.drop("_ok", "_line")
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
     """Write CSV files with a header line; null becomes an empty field."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode(_mode(replace)).option("header", True).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -71,9 +76,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.option("header", True).schema(schema).csv(path)
 
 
-def write_json(df: DataFrame, path: str) -> None:
-    """Write JSON lines, replacing whatever the target folder held."""
-    df.write.mode("overwrite").format("json").save(path)
+def write_json(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write JSON lines; with ``replace`` whatever the target folder held is
+    replaced."""
+    df.write.mode(_mode(replace)).format("json").save(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -86,10 +92,12 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
     return reader.json(path)
 
 
-def write_tagged(df: DataFrame, path: str, sender: str = "sender", body: str = "body") -> None:
+def write_tagged(
+    df: DataFrame, path: str, sender: str = "sender", body: str = "body", replace: bool = False
+) -> None:
     """Write ``sender // body`` text lines."""
     line = F.concat(F.col(sender), F.lit(" // "), F.col(body))
-    df.select(line.alias("value")).write.mode("overwrite").text(path)
+    df.select(line.alias("value")).write.mode(_mode(replace)).text(path)
 
 
 def read_tagged(spark: SparkSession, path: str) -> DataFrame:
@@ -127,5 +135,5 @@ def write_split(df: DataFrame, valid: Column, path: str) -> SplitTables:
     """
     outcome = F.when(valid, F.lit("valid")).otherwise(F.lit("quarantine"))
     tagged = df.withColumn("outcome", outcome)
-    tagged.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    tagged.write.mode("errorifexists").partitionBy("outcome").parquet(path)
     return SplitTables(path, tagged.schema)

@@ -83,7 +83,7 @@ def test_upsert_resumes_and_replays_without_change(spark):
     # A first run stops half way through the days.
     for day in days[: len(days) // 2]:
         batch = scores.where(F.to_date("received_at").cast("string") == day)
-        store.merge(day, batch, "2000-01-01")
+        store.merge(day, batch, "2025-12-01")
     final = upsert_by_day(spark, scores, root)
     expected = (
         scores.where(F.col("score").isNotNull() & ~F.isnan("score"))
@@ -96,6 +96,6 @@ def test_upsert_resumes_and_replays_without_change(spark):
     )
     assert rows_of(final.collect()) == rows_of(expected.collect())
     # Re-running a committed batch changes nothing.
-    store.merge(days[0], scores, "2000-01-01")
+    store.merge(days[0], scores, "2025-12-01")
     assert rows_of(BestScoreStore(spark, root).table().collect()) == rows_of(expected.collect())
-    assert store.committed() == days
+    assert BestScoreStore(spark, root).committed() == days
