@@ -30,6 +30,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from keywise.workspace import shared_dir
+
 
 @dataclass(frozen=True)
 class Order:
@@ -202,6 +204,7 @@ def number_within_groups(
 
     # Written to the shared checkpoint folder: the numbered slices are read
     # twice below and must not be recomputed with a different layout.
+    shared_dir(spark)
     numbered = _restore_nans(ranged.mapInPandas(number_slice, schema), flags).checkpoint()
     sizes = numbered.groupBy("_task", *group_cols).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)

@@ -413,6 +413,26 @@ def store_bucketed(spark: SparkSession, tables: dict[str, DataFrame], root: str,
     return out
 
 
+def passed_from_buckets(spark: SparkSession, students: DataFrame, scores: DataFrame, root: str, buckets: int = 10):
+    """Store the registry and the attempts bucketed alike by student id, then
+    find the passed students on the stored layout: the per-student maximum
+    and the join read matching buckets together, with no exchange."""
+    suffix = root.rstrip("/").rsplit("-", 1)[-1]
+    stored_students = save_bucketed(students, f"students_by_student_{suffix}", f"{root}/students", ID, buckets)
+    stored_scores = save_bucketed(scores, f"exam_scores_by_student_{suffix}", f"{root}/exam_scores", ID, buckets)
+    return passed(stored_students, stored_scores, plan="preaggregate")
+
+
+def passed_students_copartitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passed students computed on tables stored bucketed by student id."""
+    return passed_from_buckets(
+        spark,
+        read_table(spark, tables_dir, "students"),
+        read_table(spark, tables_dir, "exam_scores"),
+        new_folder(spark, "passed_buckets"),
+    )
+
+
 def copartitioned_exam_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the three exam tables bucketed alike by student id (10 buckets)."""
     names = ["students", "student_emails", "exam_scores"]

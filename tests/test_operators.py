@@ -280,3 +280,24 @@ def test_band_pairs_with_hot_keys_split(spark):
     split = laptops.band_pairs(laptops_df, offers, min_hot_rows=1)
     plain = laptops.band_pairs(laptops_df, offers)
     assert split.count() == plain.count() and split.exceptAll(plain).count() == 0
+
+
+def test_bucketed_tables_join_without_exchange(spark, sf001):
+    import tempfile as _tempfile
+
+    students = spark.read.parquet(f"{sf001}/students.parquet")
+    scores = spark.read.parquet(f"{sf001}/exam_scores.parquet")
+    root = _tempfile.mkdtemp(prefix="buckets-") + "/store-abc"
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        result = exams.passed_from_buckets(spark, students, scores, root)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Exchange" not in plan
+    assert result.count() == exams.passed(students, scores).count()
+
+
+def test_cogroup_shuffles_once(spark, sf001):
+    plan = exams.student_exam_cogroup(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
