@@ -99,3 +99,11 @@ def test_upsert_resumes_and_replays_without_change(spark):
     store.merge(days[0], scores, "2025-12-01")
     assert rows_of(BestScoreStore(spark, root).table().collect()) == rows_of(expected.collect())
     assert BestScoreStore(spark, root).committed() == days
+
+
+def test_streams_with_no_files_give_empty_tables(spark):
+    root = tempfile.mkdtemp(prefix="stream-empty-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    assert streaming.stream_metric_ingest(spark, landing, root).count() == 0
+    assert streaming.stream_sender_text_stats(spark, landing, os.path.join(root, "s"), "ithos").count() == 0
