@@ -2,9 +2,10 @@
 so they run inside whole-stage code generation with no Python in the hot path."""
 
 from keywise.functions.calendar import day_of, week_start
-from keywise.functions.numbers import finite_or_null, nan_to_null, parse_decimal
+from keywise.functions.numbers import finite_or_null, nan_to_null, parse_decimal, threshold_label
 from keywise.functions.speed import speed_tick
 from keywise.functions.text import (
+    capitalize_first,
     field,
     longest_token,
     non_empty_tokens,
@@ -23,6 +24,8 @@ __all__ = [
     "finite_or_null",
     "nan_to_null",
     "parse_decimal",
+    "threshold_label",
+    "capitalize_first",
     "speed_tick",
     "field",
     "longest_token",

@@ -29,3 +29,10 @@ def parse_decimal(text: Column) -> Column:
     """
     parsed = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
     return finite_or_null(parsed)
+
+
+def threshold_label(value: Column, threshold: float, above: str, below: str, inclusive: bool = True) -> Column:
+    """``above`` when the value reaches the threshold (``>=``, or ``>`` when
+    not ``inclusive``), ``below`` otherwise; null stays null."""
+    passes = value >= threshold if inclusive else value > threshold
+    return F.when(passes, F.lit(above)).when(value.isNotNull(), F.lit(below))

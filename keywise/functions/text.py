@@ -90,3 +90,9 @@ def word_of(token: Column) -> Column:
 def words_of(tokens: Column) -> Column:
     """Words of an array of tokens, empty results dropped."""
     return F.filter(F.transform(tokens, word_of), lambda w: w != "")
+
+
+def capitalize_first(text: Column) -> Column:
+    """Upper-case the first character only; the rest is unchanged
+    (``initcap`` would change every word)."""
+    return F.concat(F.upper(F.substring(text, 1, 1)), F.substr(text, F.lit(2)))

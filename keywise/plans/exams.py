@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keywise.functions.calendar import day_of, week_start
-from keywise.functions.numbers import nan_to_null
+from keywise.functions.numbers import nan_to_null, threshold_label
 from keywise.functions.text import trim_space
 from keywise.operators.cogroup import cogroup, cogroup_reduce
 from keywise.operators.keyed import best_row_per_key, copartition, max_per_key
@@ -40,7 +40,7 @@ def counted(scores: DataFrame) -> DataFrame:
 
 def notice_of(best: Column, mark: float = NOTICE_MARK) -> Column:
     """'PASSED' at or above the mark, 'FAILED' below it, null without a score."""
-    return F.when(best >= mark, F.lit("PASSED")).when(best < mark, F.lit("FAILED"))
+    return threshold_label(best, mark, "PASSED", "FAILED", inclusive=True)
 
 
 # --------------------------------------------------------------------------

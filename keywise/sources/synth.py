@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keywise.functions.text import capitalize_first
 from keywise.operators.topk import number_within_groups
 
 # Shortest and longest sentence, in words.
@@ -104,7 +105,7 @@ def text_corpus(
     starts = (F.col("pos") == 1) | F.array_contains("ends", F.col("pos") - 1)
     ends = F.array_contains("ends", F.col("pos"))
     w = F.col("word")
-    capital = F.when(starts, F.concat(F.upper(F.substring(w, 1, 1)), F.substring(w, 2, 1 << 30))).otherwise(w)
+    capital = F.when(starts, capitalize_first(w)).otherwise(w)
     comma = uniform(seed, "comma", F.col("paragraph"), F.col("pos")) < COMMA_RATE
     token = F.concat(capital, F.when(ends, F.lit(".")).when(comma, F.lit(",")).otherwise(F.lit("")))
     tokens = placed.select("paragraph", F.struct("pos", token.alias("token")).alias("t"))

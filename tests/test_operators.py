@@ -301,3 +301,43 @@ def test_bucketed_tables_join_without_exchange(spark, sf001):
 def test_cogroup_shuffles_once(spark, sf001):
     plan = exams.student_exam_cogroup(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_threshold_label_and_capitalisation(spark):
+    from keywise.functions import capitalize_first, threshold_label
+
+    df = spark.createDataFrame([(9.0,), (8.9,), (None,), (9.5,)], "v double")
+    inclusive = [r[0] for r in df.select(threshold_label(F.col("v"), 9.0, "PASSED", "FAILED")).collect()]
+    strict = [r[0] for r in df.select(threshold_label(F.col("v"), 9.0, "PASSED", "FAILED", inclusive=False)).collect()]
+    assert inclusive == ["PASSED", "FAILED", None, "PASSED"]
+    assert strict == ["FAILED", "FAILED", None, "PASSED"]
+    words = spark.createDataFrame([("élan vital",), ("x",), ("",)], "w string")
+    assert [r[0] for r in words.select(capitalize_first(F.col("w"))).collect()] == ["Élan vital", "X", ""]
+
+
+@pytest.mark.parametrize("job", [
+    exams.passed_students, exams.student_report_card, laptops.similar_laptop_prices, laptops.laptop_offer_band_pairs,
+    messages.sender_text_stats, messages.sender_top_words,
+])
+def test_results_do_not_depend_on_partition_count(spark, sf0001, job):
+    from tests.conftest import rows_of
+
+    results = []
+    for partitions in ("3", "11"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            results.append(rows_of(job(spark, sf0001).collect()))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1]
+
+
+def test_ranking_does_not_depend_on_partition_count(spark, sf0001):
+    from keywise.plans import encounters
+    from tests.conftest import rows_of
+
+    present = spark.read.parquet(f"{sf0001}/encounters.parquet").where(F.col("approach_value").isNotNull())
+    a = rows_of(number_within_groups(present, ["person_id"], ["approach_value"], partitions=2).collect())
+    b = rows_of(number_within_groups(present, ["person_id"], ["approach_value"], partitions=9).collect())
+    assert a == b == rows_of(encounters.encounter_ranked_readings(spark, sf0001).select(
+        "person_id", "approach_value", "position").collect())
