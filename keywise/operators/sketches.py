@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 
-def frequent_items(df: DataFrame, item: str, capacity: int = 4096) -> DataFrame:
+def frequent_items(df: DataFrame, item: str, capacity: int = 4096, item_arrays: bool = False) -> DataFrame:
     """Estimated count of the frequent values of ``item`` (nulls ignored).
 
     Each task keeps a Misra-Gries summary of at most ``capacity`` counters:
@@ -30,16 +30,20 @@ def frequent_items(df: DataFrame, item: str, capacity: int = 4096) -> DataFrame:
     per-item sum over tasks every estimate is within ``W / (capacity + 1)``
     of the exact count, ``W`` being the number of non-null values.  Every
     item more frequent than that bound is present in the result.  Each Arrow
-    batch is counted with Arrow's vectorised ``value_counts``.
+    batch is counted with Arrow's vectorised ``value_counts``.  With
+    ``item_arrays`` the column holds arrays of items (for example the words
+    of one message), which are flattened inside Arrow instead of being
+    exploded into rows first.
     """
     src = df.select(F.col(item).alias("item")).where(F.col("item").isNotNull())
-    item_type = src.schema["item"].dataType
+    item_type = src.schema["item"].dataType.elementType if item_arrays else src.schema["item"].dataType
     schema = StructType([StructField("item", item_type), StructField("estimate", LongType())])
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = pd.Series(dtype="int64")
         for batch in batches:
-            counted = pc.value_counts(batch.column(0))
+            column = pc.list_flatten(batch.column(0)) if item_arrays else batch.column(0)
+            counted = pc.value_counts(pc.drop_null(column))
             batch_counts = pd.Series(
                 counted.field("counts").to_numpy(zero_copy_only=False),
                 index=counted.field("values").to_pylist(),

@@ -341,3 +341,12 @@ def test_ranking_does_not_depend_on_partition_count(spark, sf0001):
     b = rows_of(number_within_groups(present, ["person_id"], ["approach_value"], partitions=9).collect())
     assert a == b == rows_of(encounters.encounter_ranked_readings(spark, sf0001).select(
         "person_id", "approach_value", "position").collect())
+
+
+def test_frequent_items_over_arrays_equals_exploded(spark):
+    rows = [(["a", "b", "a"],), (["c", None],), (None,), ([],)]
+    df = spark.createDataFrame(rows, "w array<string>")
+    flat = df.select(F.explode("w").alias("w"))
+    a = sorted(map(tuple, frequent_items(df, "w", 10, item_arrays=True).collect()))
+    b = sorted(map(tuple, frequent_items(flat, "w", 10).collect()))
+    assert a == b == [("a", 2), ("b", 1), ("c", 1)]
