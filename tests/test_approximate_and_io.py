@@ -137,3 +137,13 @@ def test_text_corpus_is_seeded_and_shaped(spark, sf001):
     assert corpus.exceptAll(again).count() == 0
     first = corpus.select("text").first().text
     assert first[0].isupper() and first.endswith(".")
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf0001, capsys):
+    from keywise.__main__ import jobs, main
+
+    assert "passed_students_count" in jobs() and "feed" not in jobs()
+    assert main(["--list"]) == 0
+    assert "sender_text_stats" in capsys.readouterr().out
+    assert main(["passed_students_count", sf0001, "--rows", "1"]) == 0
+    assert "passed" in capsys.readouterr().out
