@@ -107,7 +107,9 @@ def top_k(df: DataFrame, k: int, order: Sequence[Order | str], rank: str = "rank
     return best.withColumn(rank, F.row_number().over(w).cast("int"))
 
 
-def smallest_distinct(df: DataFrame, k: int, value: str, pick: str, rank: str = "rank") -> DataFrame:
+def smallest_distinct(
+    df: DataFrame, k: int, value: str, pick: str, rank: str = "rank", max_head: int = 100_000
+) -> DataFrame:
     """The ``k`` smallest distinct non-null ``value``s, ascending, each with
     the smallest ``pick`` among its rows, ranked 1..k.
 
@@ -116,21 +118,28 @@ def smallest_distinct(df: DataFrame, k: int, value: str, pick: str, rank: str =
     each task keeps its own few best rows), and the k-th distinct value among
     them bounds the answer: only rows at or below it are grouped.  If
     repeated values hide the k-th distinct value, more rows are taken, four
-    times as many each round.
+    times as many each round, up to ``max_head`` values on the Spark driver;
+    past that, every distinct value is grouped, which is exact whatever the
+    repetition.
     """
     src = df.select(value, pick).where(F.col(value).isNotNull())
     want = 4 * k
-    while True:
-        # At most ``want`` values reach the driver.
+    threshold = None
+    while want <= max(max_head, 4 * k):
         head = [r[0] for r in src.select(value).orderBy(value).limit(want).collect()]
         distinct = []
         for v in head:
             if not distinct or not (v == distinct[-1] or (v != v and distinct[-1] != distinct[-1])):
                 distinct.append(v)
-        if len(distinct) >= k or len(head) < want:
+        if len(distinct) >= k:
+            threshold = distinct[k - 1]
+            break
+        if len(head) < want:
             break
         want *= 4
-    bounded = src if len(distinct) < k else src.where(F.col(value) <= F.lit(distinct[k - 1]))
+    # Without a threshold (too many repeats for a small head) every distinct
+    # value is grouped.
+    bounded = src if threshold is None else src.where(F.col(value) <= F.lit(threshold))
     merged = bounded.groupBy(value).agg(F.min(pick).alias(pick))
     return top_k(merged, k, [value], rank).select(rank, value, pick)
 

@@ -350,3 +350,10 @@ def test_frequent_items_over_arrays_equals_exploded(spark):
     a = sorted(map(tuple, frequent_items(df, "w", 10, item_arrays=True).collect()))
     b = sorted(map(tuple, frequent_items(flat, "w", 10).collect()))
     assert a == b == [("a", 2), ("b", 1), ("c", 1)]
+
+
+def test_smallest_distinct_with_heavy_repeats_stays_exact(spark):
+    rows = [("z", 5.0)] * 3000 + [("a", 7.0), ("b", 6.0), ("c", 5.0)]
+    df = spark.createDataFrame(rows, "name string, value double").repartition(4)
+    got = [(r.value, r.name) for r in smallest_distinct(df, 3, "value", "name", max_head=50).orderBy("rank").collect()]
+    assert got == [(5.0, "c"), (6.0, "b"), (7.0, "a")]
