@@ -1,6 +1,7 @@
 """Structured Streaming jobs: checkpointed, restartable, exactly-once output."""
 
 from keywise.streaming.jobs import (
+    compact,
     contacts,
     file_stream,
     latest_per_key,
@@ -13,6 +14,7 @@ from keywise.streaming.jobs import (
 )
 
 __all__ = [
+    "compact",
     "contacts",
     "file_stream",
     "latest_per_key",

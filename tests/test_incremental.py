@@ -107,3 +107,25 @@ def test_streams_with_no_files_give_empty_tables(spark):
     os.makedirs(landing)
     assert streaming.stream_metric_ingest(spark, landing, root).count() == 0
     assert streaming.stream_sender_text_stats(spark, landing, os.path.join(root, "s"), "ithos").count() == 0
+
+
+def test_compaction_keeps_the_newest_rows_and_streaming_continues(spark):
+    from pyspark.sql.types import StructType
+
+    folder = data_dir("sf0.001")
+    scores = spark.read.parquet(f"{folder}/exam_scores.parquet")
+    root = tempfile.mkdtemp(prefix="stream-compact-")
+    landing = os.path.join(root, "landing")
+    cut = F.col("received_at") < F.lit("2026-03-15").cast("timestamp_ntz")
+    _land(scores, landing, [cut])
+    first = streaming.stream_best_scores(spark, f"{landing}/*", EXAM_SCHEMA, root)
+    before = rows_of(first.collect())
+    schema = StructType.fromDDL("student_id bigint, best_score double")
+    last = streaming.compact(spark, f"{root}/table", f"{root}/checkpoint", ["student_id"], schema)
+    assert last is not None
+    assert rows_of(streaming.latest_per_key(spark, f"{root}/table", ["student_id"], schema).collect()) == before
+    _land(scores, landing, [cut, ~cut])
+    final = streaming.stream_best_scores(spark, f"{landing}/*", EXAM_SCHEMA, root)
+    sql = ("SELECT student_id, max(score) FROM exam_scores WHERE score IS NOT NULL AND NOT isnan(score) "
+           "GROUP BY student_id")
+    assert rows_of(final.collect()) == rows_of(duck(folder, sql, ["exam_scores"]))
