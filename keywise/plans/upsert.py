@@ -22,6 +22,8 @@ selected by a ``received_at`` range that the Parquet reader prunes with.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,26 +92,11 @@ class BestScoreStore:
             "taken_day", day_of(F.col("taken_at")).cast("string")
         )
         seen = self.seen_pairs(batch, first_taken_day).drop("batch")
-        new = pairs.join(seen, [ID, "score", "taken_at", "taken_day"], "left_anti").withColumn("batch", F.lit(batch))
-        # Replaces only this batch's folders when the batch is re-run.
-        (
-            new.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("taken_day", "batch")
-            .parquet(f"{self.root}/pairs")
-        )
-        written = (
-            self.spark.read.option("basePath", f"{self.root}/pairs")
-            .schema(PAIR_SCHEMA + ", taken_day string, batch string")
-            .parquet(f"{self.root}/pairs/taken_day=*/batch={batch}")
-        )
-        added = (
-            written.groupBy(ID)
-            .agg(
-                F.max("score").alias("_best"),
-                F.count(F.lit(1)).alias("_n"),
-                F.max("taken_at").alias("_last"),
-            )
+        new = pairs.join(seen, [ID, "score", "taken_at", "taken_day"], "left_anti")
+        added = new.groupBy(ID).agg(
+            F.max("score").alias("_best"),
+            F.count(F.lit(1)).alias("_n"),
+            F.max("taken_at").alias("_last"),
         )
         merged = self.table().join(added, ID, "full").select(
             ID,
@@ -117,7 +104,25 @@ class BestScoreStore:
             (F.coalesce(F.col("attempts"), F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0))).cast("bigint").alias("attempts"),
             F.greatest("last_taken_at", "_last").alias("last_taken_at"),
         )
-        merged.write.mode("overwrite").parquet(f"{self.root}/best/v={batch}")
+
+        def write_pairs() -> None:
+            # Replaces only this batch's folders when the batch is re-run.
+            (
+                new.withColumn("batch", F.lit(batch))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("taken_day", "batch")
+                .parquet(f"{self.root}/pairs")
+            )
+
+        def write_table() -> None:
+            merged.write.mode("overwrite").parquet(f"{self.root}/best/v={batch}")
+
+        # The two writes are independent Spark jobs over the same inputs; they
+        # run side by side, and the batch is committed only after both.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            for done in [pool.submit(write_pairs), pool.submit(write_table)]:
+                done.result()
         self.commit(batch)
 
 
