@@ -150,10 +150,18 @@ def top_k_per_group(
     order: Sequence[Order | str],
     k: int,
     position: str = "position",
+    reduce_in_tasks: bool = True,
 ) -> DataFrame:
     """The first ``k`` rows of each group in ``order``, numbered 1..k in
-    ``position``.  Equal rows may fill several positions."""
+    ``position``.  Equal rows may fill several positions.
+
+    Pass ``reduce_in_tasks=False`` when every group is already small (for
+    example counts per sender and word, bounded by the distinct words), to
+    skip the per-task step and use the window alone."""
     orders = _as_orders(order)
+    if not reduce_in_tasks:
+        w = Window.partitionBy(*group).orderBy(*[o.spark() for o in orders])
+        return df.withColumn(position, F.row_number().over(w).cast("int")).where(F.col(position) <= k)
     keyed, sort_keys, ascending = _with_sort_keys(df, orders)
     keyed, flags = _flag_nans(keyed)
     helper = [c for c in keyed.columns if c not in df.columns and c not in flags.values()]

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keywise.functions.text import all_pieces, non_empty_tokens, word_of, words_of
+from keywise.functions.text import all_pieces, non_empty_tokens, words_of
 from keywise.operators.sketches import frequent_items
 from keywise.operators.text_stats import text_stats
 from keywise.operators.topk import Order, top_k, top_k_per_group
@@ -45,11 +45,13 @@ def tokenised(lines: DataFrame) -> DataFrame:
 
 
 def sender_words(lines: DataFrame) -> DataFrame:
-    """One row per word occurrence: ``(sender, word)``.  Pieces are exploded
-    first and cleaned one per row, which keeps the work in flat generated
-    code instead of per-row arrays."""
-    pieces = messages(lines).select("sender", F.explode(F.split(F.col("body"), " ", -1)).alias("_piece"))
-    words = pieces.where(F.col("_piece") != "").select("sender", word_of(F.col("_piece")).alias("word"))
+    """One row per word occurrence: ``(sender, word)``.  Each body is
+    lower-cased once, its pieces are exploded, and each piece loses its
+    trailing commas and full stops in flat generated code (the same words as
+    ``word_of`` applied to every token)."""
+    lowered = messages(lines).select("sender", F.lower(F.col("body")).alias("_body"))
+    pieces = lowered.select("sender", F.explode(F.split(F.col("_body"), " ", -1)).alias("_piece"))
+    words = pieces.where(F.col("_piece") != "").select("sender", F.rtrim(F.col("_piece"), F.lit(",.")).alias("word"))
     return words.where(F.col("word") != "")
 
 
@@ -109,7 +111,12 @@ def sender_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = sender_words(feed(spark, tables_dir)).groupBy("sender", "word").agg(
         F.count(F.lit(1)).alias("occurrences")
     )
-    best = top_k_per_group(counts, ["sender"], [Order("occurrences", ascending=False), "word"], TOP_WORDS_PER_SENDER)
+    # One row per sender and distinct word: a sender's group is bounded by
+    # the distinct words, not by the size of the feed, so a window suffices.
+    best = top_k_per_group(
+        counts, ["sender"], [Order("occurrences", ascending=False), "word"], TOP_WORDS_PER_SENDER,
+        reduce_in_tasks=False,
+    )
     return best.select("sender", "position", "word", "occurrences")
 
 
