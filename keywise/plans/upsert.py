@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from keywise.functions.calendar import day_of
 from keywise.sources.tables import read_table
-from keywise.workspace import new_folder
+from keywise.workspace import hadoop_fs, new_folder
 
 ID = "student_id"
 PAIR_SCHEMA = "student_id bigint, score double, taken_at timestamp_ntz"
@@ -43,10 +43,8 @@ class BestScoreStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = self._path(self.root).getFileSystem(conf)
+        self._fs, _ = hadoop_fs(spark, self.root)
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._committed = self._read_commits()
 
     def _read_commits(self) -> list[str]:

@@ -37,3 +37,17 @@ def shared_dir(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder below the shared checkpoint folder."""
     return f"{shared_dir(spark)}/keywise-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` and the path object, for
+    the small metadata steps (existence checks, markers) done on the Spark
+    driver."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = hadoop_fs(spark, path)
+    return bool(fs.exists(p))
