@@ -129,3 +129,38 @@ def test_compaction_keeps_the_newest_rows_and_streaming_continues(spark):
     sql = ("SELECT student_id, max(score) FROM exam_scores WHERE score IS NOT NULL AND NOT isnan(score) "
            "GROUP BY student_id")
     assert rows_of(final.collect()) == rows_of(duck(folder, sql, ["exam_scores"]))
+
+
+def test_watermarked_daily_counts_match_a_replay_of_the_rules(spark):
+    import datetime as dt
+
+    folder = data_dir("sf0.001")
+    scores = spark.read.parquet(f"{folder}/exam_scores.parquet")
+    root = tempfile.mkdtemp(prefix="stream-watermark-")
+    landing = os.path.join(root, "landing")
+    week = F.trunc(F.to_date("received_at"), "week")
+    weeks = sorted(r[0] for r in scores.select(week.alias("w")).distinct().collect())
+    _land(scores, landing, [week == F.lit(w) for w in weeks])
+    got = streaming.stream_daily_counts_with_watermark(spark, f"{landing}/*", EXAM_SCHEMA, root, delay="3 days")
+
+    # The same rules replayed batch by batch.  After each batch the watermark
+    # becomes the largest event time seen minus the delay.  A batch emits the
+    # days that the previous batch's watermark has passed, and drops rows of
+    # days that the watermark one batch earlier had already passed (late rows
+    # are judged one batch behind, so that stateful steps can be chained).
+    # A final batch without data emits what the last watermark has passed.
+    delay = dt.timedelta(days=3)
+    rows = scores.select("taken_at", week.alias("w")).collect()
+    counts, marks = {}, []
+    for b, w in enumerate(weeks):
+        batch = [r.taken_at for r in rows if r.w == w]
+        late_mark = marks[b - 2] if b >= 2 else None
+        for t in batch:
+            day_end = dt.datetime.combine(t.date(), dt.time()) + dt.timedelta(days=1)
+            if late_mark is None or day_end > late_mark:
+                counts[t.date()] = counts.get(t.date(), 0) + 1
+        latest = max(batch) - delay
+        marks.append(max(marks[-1], latest) if marks else latest)
+    watermark = marks[-1]
+    expected = {d: n for d, n in counts.items() if dt.datetime.combine(d, dt.time()) + dt.timedelta(days=1) <= watermark}
+    assert {r.day: r.attempts for r in got.collect()} == expected
