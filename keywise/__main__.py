@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a job from --list and the folder holding the tables")
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"keywise {args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"keywise {args.job}").config("spark.ui.enabled", "false").getOrCreate()
     result = available[args.job](spark, args.tables_dir)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
