@@ -89,6 +89,7 @@ def test_comedy_report_golden_rows(spark):
         fh.write('{"Title": "D", "Major_Genre": "Drama", "IMDB_Rating": 9}\n')
         fh.write('{"Title": "E", "Major_Genre": " Comedy", "IMDB_Rating": 9}\n')
         fh.write('{Title: "F", "Major_Genre": "Comedy", "IMDB_Rating": 9}\n')
+        fh.write('{"Title": "G", "Major_Genre": "Comedy", "IMDB_Rating": 9.5, "Release_Da\n')
     rows = movies.comedy_ratings_report(spark, src, os.path.join(root, "out")).collect()
     assert [tuple(r) for r in rows] == [("1941", 8.0, None), ("A", 7.5, "1-Jan-99")]
 
