@@ -1,6 +1,6 @@
 """Approximate answers in bounded memory.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles use
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``) and quantiles use
 Spark's mergeable percentile summaries (``percentile_approx``); both are
 built-in aggregates whose buffers merge map-side, so a hot group costs one
 small buffer per task.  Frequent items use the Misra-Gries summary, which

@@ -334,13 +334,19 @@ def weekly_pass_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# HyperLogLog sketch size for student counts: 2 ** 14 registers, about 0.8%
+# relative standard error.
+STUDENT_SKETCH_LG_K = 14
+
+
 def approx_attempting_students(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct students with an attempt per exam week, plus a
-    whole-table row with a null week (one rollup over HyperLogLog++
-    sketches, 1% relative standard deviation)."""
+    whole-table row with a null week: one rollup over HyperLogLog sketches
+    (about 0.8% relative standard error), merged map-side."""
     scores = read_table(spark, tables_dir, "exam_scores")
     weeks = scores.select(week_start(F.col("taken_at")).alias("week_start"), ID)
-    return weeks.rollup("week_start").agg(F.approx_count_distinct(ID, 0.01).alias("students"))
+    sketch = F.hll_sketch_agg(ID, STUDENT_SKETCH_LG_K)
+    return weeks.rollup("week_start").agg(F.hll_sketch_estimate(sketch).alias("students"))
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:

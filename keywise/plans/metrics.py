@@ -91,10 +91,16 @@ def duplicate_metric_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_line.where(F.col("occurrences") > 1)
 
 
+# HyperLogLog sketch size: 2 ** 16 registers, about 0.4% relative standard error.
+DISTINCT_SKETCH_LG_K = 16
+
+
 def approx_distinct_metric_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate number of distinct names among valid lines
-    (HyperLogLog++, 0.5% relative standard deviation)."""
-    return readings(feed(spark, tables_dir)).agg(F.approx_count_distinct("name", 0.005).alias("names"))
+    """Approximate number of distinct names among valid lines, from
+    HyperLogLog sketches merged across tasks (about 0.4% relative standard
+    error)."""
+    sketch = F.hll_sketch_agg("name", DISTINCT_SKETCH_LG_K)
+    return readings(feed(spark, tables_dir)).agg(F.hll_sketch_estimate(sketch).alias("names"))
 
 
 def approx_metric_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
