@@ -192,9 +192,16 @@ def number_within_groups(
     (non-null group and order values expected).  No group has to fit in
     one task."""
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group_cols, order_cols = list(group), list(order)
-    ranged = df.repartitionByRange(n, *group_cols, *order_cols).sortWithinPartitions(*group_cols, *order_cols)
+    # Without a fixed count, adaptive execution may merge neighbouring range
+    # partitions; merged partitions stay contiguous ranges, so the numbering
+    # below holds either way.
+    by_range = (
+        df.repartitionByRange(partitions, *group_cols, *order_cols)
+        if partitions
+        else df.repartitionByRange(*group_cols, *order_cols)
+    )
+    ranged = by_range.sortWithinPartitions(*group_cols, *order_cols)
     ranged, flags = _flag_nans(ranged)
     schema = StructType(
         ranged.schema.fields + [StructField("_task", LongType(), False), StructField("_local", LongType(), False)]
