@@ -18,7 +18,7 @@ from keywise.operators.sketches import frequent_items
 from keywise.operators.text_stats import text_stats
 from keywise.operators.topk import Order, top_k, top_k_per_group
 from keywise.sources.feeds import message_parts, raw_message_parts
-from keywise.sources.tables import read_table
+from keywise.sources.tables import read_table, spread
 from keywise.sources.writers import SplitTables, read_tagged, write_split, write_tagged
 from keywise.workspace import new_folder
 
@@ -31,7 +31,7 @@ TOP_WORDS_PER_SENDER = 3
 
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "message_lines")
+    return spread(read_table(spark, tables_dir, "message_lines"))
 
 
 def messages(lines: DataFrame) -> DataFrame:
@@ -120,18 +120,27 @@ def sender_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return best.select("sender", "position", "word", "occurrences")
 
 
+def line_words(lines: DataFrame) -> DataFrame:
+    """One row per message with its ``words`` array, built with native array
+    functions only: the body is lower-cased, trailing commas and full stops
+    are cut from every piece by one pattern, and empty pieces are removed."""
+    cleaned = F.regexp_replace(F.lower(F.col("body")), r"[,.]+(?= |\z)", "")
+    return messages(lines).select(F.array_remove(F.split(cleaned, " ", -1), "").alias("words"))
+
+
 def vocabulary_use(vocabulary: DataFrame, lines: DataFrame) -> DataFrame:
     """For each listed word: occurrences in all bodies and the number of
-    message rows containing it, 0 when unused.  Each message contributes one
-    row per distinct word, carrying its count in that message."""
-    words = tokenised(lines).select(words_of(F.col("tokens")).alias("words"))
-    per_line = words.select(
-        F.col("words"), F.explode(F.array_distinct("words")).alias("word")
-    ).select("word", F.size(F.filter("words", lambda w: w == F.col("word"))).alias("_n"))
-    used = per_line.groupBy("word").agg(
-        F.sum("_n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("lines")
+    message rows containing it, 0 when unused.  Occurrences come from the
+    flat word rows; line hits from each message's distinct words.  Both are
+    reduced per word map-side, then joined to the word list."""
+    occurrences = sender_words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
+    hits = (
+        line_words(lines)
+        .select(F.explode(F.array_distinct("words")).alias("word"))
+        .groupBy("word")
+        .agg(F.count(F.lit(1)).alias("lines"))
     )
-    joined = vocabulary.select("word").join(used, "word", "left")
+    joined = vocabulary.select("word").join(occurrences, "word", "left").join(hits, "word", "left")
     return joined.select(
         "word",
         F.coalesce(F.col("occurrences"), F.lit(0)).cast("bigint").alias("occurrences"),

@@ -8,7 +8,7 @@ from keywise.sources.feeds import (
     movie_catalogue,
     raw_message_parts,
 )
-from keywise.sources.tables import read_table
+from keywise.sources.tables import read_table, spread
 from keywise.sources.writers import (
     read_csv,
     read_delimited,
@@ -29,6 +29,7 @@ __all__ = [
     "movie_catalogue",
     "raw_message_parts",
     "read_table",
+    "spread",
     "read_csv",
     "read_delimited",
     "read_json",
