@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from keywise.operators.sketches import quantiles
 from keywise.operators.topk import Order, smallest_distinct, top_k
 from keywise.sources.feeds import lenient_metric_readings, metric_readings, valid_metric_readings
-from keywise.sources.tables import read_table, spread
+from keywise.sources.tables import read_table
 from keywise.sources.writers import SplitTables, read_delimited, write_delimited, write_split
 from keywise.workspace import new_folder
 
@@ -30,7 +30,9 @@ def readings(lines: DataFrame) -> DataFrame:
 
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "metric_lines"))
+    # One pattern per line is too little work to repay spreading a small
+    # feed over more tasks first (unlike the message feed).
+    return read_table(spark, tables_dir, "metric_lines")
 
 
 def ingest_metrics(lines: DataFrame, path: str) -> SplitTables:
