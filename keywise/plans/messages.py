@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keywise.functions.text import all_pieces, non_empty_tokens, words_of
+from keywise.functions.text import all_pieces, non_empty_tokens
 from keywise.operators.sketches import frequent_items
 from keywise.operators.text_stats import text_stats
 from keywise.operators.topk import Order, top_k, top_k_per_group
