@@ -6,7 +6,7 @@ distinct (score, taken_at) attempts, latest taken_at.
 
 Layout below the store folder::
 
-    pairs/taken_day=<d>/batch=<day>/   distinct attempts first seen in a batch
+    pairs/taken_week=<monday>/batch=<day>/   distinct attempts first seen in a batch
     best/v=<day>/                      full table after merging that batch
     _commits/<day>                     marker: the batch is committed
 
@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keywise.functions.calendar import day_of
+from keywise.functions.calendar import day_of, week_start
 from keywise.sources.tables import read_table
 from keywise.workspace import hadoop_fs, new_folder
 
@@ -69,11 +69,12 @@ class BestScoreStore:
 
     def seen_pairs(self, before: str, first_taken_day: str) -> DataFrame:
         """Attempts stored by committed batches earlier than ``before`` and
-        taken from ``first_taken_day`` to ``before``; only those days'
-        folders are listed."""
-        schema = PAIR_SCHEMA + ", taken_day string, batch string"
-        days = pd.date_range(first_taken_day, before).strftime("%Y-%m-%d")
-        folders = [f"{self.root}/pairs/taken_day={d}" for d in days]
+        taken in the weeks from ``first_taken_day`` to ``before``; only those
+        weeks' folders are listed."""
+        schema = PAIR_SCHEMA + ", taken_week string, batch string"
+        start = pd.Timestamp(first_taken_day)
+        mondays = pd.date_range(start - pd.Timedelta(days=start.weekday()), before, freq="7D")
+        folders = [f"{self.root}/pairs/taken_week={d}" for d in mondays.strftime("%Y-%m-%d")]
         present = [f for f in folders if self._fs.exists(self._path(f))]
         if not present:
             return self.spark.createDataFrame([], schema)
@@ -87,10 +88,10 @@ class BestScoreStore:
             return
         counted = attempts.where(F.col("score").isNotNull() & ~F.isnan("score"))
         pairs = counted.select(ID, "score", "taken_at").distinct().withColumn(
-            "taken_day", day_of(F.col("taken_at")).cast("string")
+            "taken_week", week_start(F.col("taken_at")).cast("string")
         )
         seen = self.seen_pairs(batch, first_taken_day).drop("batch")
-        new = pairs.join(seen, [ID, "score", "taken_at", "taken_day"], "left_anti")
+        new = pairs.join(seen, [ID, "score", "taken_at", "taken_week"], "left_anti")
         added = new.groupBy(ID).agg(
             F.max("score").alias("_best"),
             F.count(F.lit(1)).alias("_n"),
@@ -109,7 +110,7 @@ class BestScoreStore:
                 new.withColumn("batch", F.lit(batch))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("taken_day", "batch")
+                .partitionBy("taken_week", "batch")
                 .parquet(f"{self.root}/pairs")
             )
 
