@@ -148,3 +148,13 @@ def test_command_line_lists_and_runs_jobs(spark, sf0001, capsys):
     assert "sender_text_stats" in capsys.readouterr().out
     assert main(["passed_students_count", sf0001, "--rows", "1"]) == 0
     assert "passed" in capsys.readouterr().out
+
+
+def test_command_line_writes_output_once(spark, sf0001, tmp_path):
+    from keywise.__main__ import main
+
+    out = str(tmp_path / "passed")
+    assert main(["passed_students", sf0001, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == exams.passed_students(spark, sf0001).count()
+    with pytest.raises(Exception):
+        main(["passed_students", sf0001, "--output", out])
