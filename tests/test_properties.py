@@ -63,3 +63,18 @@ def test_ticks_round_half_up_from_shortest_text(spark, speeds):
     got = {r.i: r.t for r in df.select("i", speed_tick(F.col("v")).alias("t")).collect()}
     want = {i: int(Decimal(repr(x)).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP) * 10) for i, x in enumerate(speeds)}
     assert got == want
+
+
+speed = st.integers(min_value=290, max_value=400).map(lambda n: n / 100)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(speed, min_size=1, max_size=40), st.lists(speed, min_size=1, max_size=40))
+def test_raw_band_join_matches_brute_force(spark, left_speeds, right_speeds):
+    from keywise.operators.band import raw_band_join
+
+    left = spark.createDataFrame([(i, "k", v) for i, v in enumerate(left_speeds)], "i int, key string, v double")
+    right = spark.createDataFrame([(j, "k", v) for j, v in enumerate(right_speeds)], "j int, key string, v double")
+    got = {(r.i, r.r_j) for r in raw_band_join(left, right, ["key"], "v", "v", 0.1).collect()}
+    want = {(i, j) for i, a in enumerate(left_speeds) for j, b in enumerate(right_speeds) if abs(a - b) <= 0.1}
+    assert got == want
