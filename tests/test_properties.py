@@ -78,3 +78,18 @@ def test_raw_band_join_matches_brute_force(spark, left_speeds, right_speeds):
     got = {(r.i, r.r_j) for r in raw_band_join(left, right, ["key"], "v", "v", 0.1).collect()}
     want = {(i, j) for i, a in enumerate(left_speeds) for j, b in enumerate(right_speeds) if abs(a - b) <= 0.1}
     assert got == want
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["a", "b", "c", "d"]), st.integers(0, 12).map(float)), min_size=1, max_size=120),
+    st.sampled_from([12, 40, 100_000]),
+)
+def test_smallest_distinct_matches_brute_force(spark, rows, max_head):
+    from keywise.operators.topk import smallest_distinct
+
+    df = spark.createDataFrame(rows, "name string, value double")
+    got = [(r.rank, r.value, r.name) for r in smallest_distinct(df, 3, "value", "name", max_head=max_head).collect()]
+    values = sorted({v for _, v in rows})[:3]
+    want = [(i + 1, v, min(n for n, x in rows if x == v)) for i, v in enumerate(values)]
+    assert sorted(got) == want
