@@ -93,3 +93,24 @@ def test_smallest_distinct_matches_brute_force(spark, rows, max_head):
     values = sorted({v for _, v in rows})[:3]
     want = [(i + 1, v, min(n for n, x in rows if x == v)) for i, v in enumerate(values)]
     assert sorted(got) == want
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["hot", "hot", "hot", "x", "y"]), st.one_of(st.none(), st.just(float("nan")), st.floats(0, 9))),
+        min_size=1,
+        max_size=200,
+    )
+)
+def test_top_k_per_group_reduction_changes_nothing(spark, rows):
+    from keywise.operators.topk import Order, top_k_per_group
+
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    order = [Order("v", ascending=False)]
+
+    def result(reduce):
+        out = top_k_per_group(df, ["g"], order, 3, reduce_in_tasks=reduce).collect()
+        return sorted((r.g, r.position, "NaN" if r.v is not None and math.isnan(r.v) else r.v) for r in out)
+
+    assert result(True) == result(False)
