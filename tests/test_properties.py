@@ -114,3 +114,37 @@ def test_top_k_per_group_reduction_changes_nothing(spark, rows):
         return sorted((r.g, r.position, "NaN" if r.v is not None and math.isnan(r.v) else r.v) for r in out)
 
     assert result(True) == result(False)
+
+
+key = st.one_of(st.none(), st.integers(0, 5))
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    st.lists(st.tuples(key, st.one_of(st.none(), st.sampled_from(["a", "b", "B", "é"]))), max_size=30),
+    st.lists(st.tuples(key, st.one_of(st.none(), st.just(float("nan")), st.floats(-5, 5))), max_size=30),
+)
+def test_cogroup_matches_brute_force(spark, names, scores):
+    from keywise.operators.cogroup import cogroup
+
+    left = spark.createDataFrame(names or [(0, None)], "k int, n string")
+    right = spark.createDataFrame(scores or [(0, None)], "k int, s double")
+    names = names or [(0, None)]
+    scores = scores or [(0, None)]
+    got = {
+        r.k: (tuple(r.n), tuple("NaN" if math.isnan(x) else x for x in r.s))
+        for r in cogroup({"n": (left, "n"), "s": (right, "s")}, "k").collect()
+    }
+
+    def order(x):
+        return (1, 0.0) if math.isnan(x) else (0, x)
+
+    keys = {k for k, _ in names} | {k for k, _ in scores}
+    want = {
+        k: (
+            tuple(sorted(v for kk, v in names if kk == k and v is not None)),
+            tuple("NaN" if math.isnan(x) else x for x in sorted((v for kk, v in scores if kk == k and v is not None), key=order)),
+        )
+        for k in keys
+    }
+    assert got == want
