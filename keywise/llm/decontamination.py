@@ -219,4 +219,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, length: int = 10, k
     of rows that share one, all go if one is hit; those with a null key stay."""
     hit = find_passages(docs, benchmark, length, key, **columns).where("n_hit > 0").select(F.col(key).alias("_hit")).distinct()
     hit = stored(hit, "contaminated")  # small enough to broadcast, or not: the planner sees its size
-    return docs.join(hit, docs[key] == F.col("_hit"), "left_anti")
+    return docs.join(hit, docs[key] == hit["_hit"], "left_anti")

@@ -91,4 +91,4 @@ def mark_duplicates(docs: DataFrame, keep: str = "largest", key: str = "doc_id",
 def drop_duplicates(docs: DataFrame, keep: str = "largest", key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that stay; keys must be distinct."""
     kept = mark_duplicates(docs, keep, key, text).where("kept").select(F.col(key).alias("_kept"))
-    return docs.join(kept, docs[key] == F.col("_kept"), "left_semi")
+    return docs.join(kept, docs[key] == kept["_kept"], "left_semi")

@@ -112,7 +112,8 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", **settings) -> DataFra
     """The mix itself: ``docs`` with each row repeated as often as it is taken.
 
     Rows are matched by key, so keys must be distinct and not null."""
-    copies = mix_sources(docs, key=key, **settings).where("copies > 0")
-    copies = copies.select(F.col(key).alias("_key"), "copies")
-    repeated = docs.join(copies, docs[key] == F.col("_key")).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*[docs[c] for c in docs.columns])
+    copies = mix_sources(docs, key=key, **settings).where("copies > 0").select(F.col(key).alias("_key"), "copies")
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    joined = docs.toDF(*names).join(copies, F.col(names[docs.columns.index(key)]) == F.col("_key"))
+    repeated = joined.select(*names, F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return repeated.select(*names).toDF(*docs.columns)

@@ -328,4 +328,4 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", **settings) -> Da
     """One document of each component.  Rows are matched by key; those with a null key stay."""
     gone = link_near_duplicates(docs, key=key, **settings).where(~F.col("kept")).select(F.col(key).alias("_gone"))
     gone = stored(gone, "near-duplicates")  # small enough to broadcast, or not: the planner sees its size
-    return docs.join(gone, docs[key] == F.col("_gone"), "left_anti")
+    return docs.join(gone, docs[key] == gone["_gone"], "left_anti")

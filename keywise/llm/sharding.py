@@ -106,7 +106,8 @@ def shard_by_curve(
 
 def write_shards(docs: DataFrame, path: str, key: str = "doc_id", **settings) -> None:
     """Write whole documents as one folder ``shard=N`` of Parquet per shard,
-    in curve order.  Keys must be distinct and not null."""
+    in curve order.  Keys must be distinct and not null, and the documents
+    must have no columns ``shard`` and ``slot`` of their own."""
     plan = shard_by_curve(docs, key=key, **settings).select(F.col(key).alias("_key"), "shard", "slot")
-    placed = docs.join(plan, docs[key] == F.col("_key")).drop("_key")
+    placed = docs.join(plan, docs[key] == plan["_key"]).select(*[docs[c] for c in docs.columns], "shard", "slot")
     placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
