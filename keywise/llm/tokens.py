@@ -29,7 +29,7 @@ from keywise.llm.words import WHITE_SPACE, Words, words_in_pieces
 
 _LANES = 64
 _BLOCK_IDS = 1 << 16
-_KNOWN_WORDS = 1 << 22
+_KNOWN_WORDS = 1 << 20
 
 #: Letters (1) and punctuation (2) between which a word is cut before it is
 #: looked up.  An apostrophe may start a contraction, so it stays with both.
@@ -93,8 +93,8 @@ class WordEncoder:
         """Start with an empty table.  A word's place in it is given by the
         last bits of its hash; a new word takes the place of an older one."""
         self.known = np.zeros(_KNOWN_WORDS, np.uint64)
-        self.starts = np.zeros(_KNOWN_WORDS, np.int64)
-        self.sizes = np.zeros(_KNOWN_WORDS, np.int64)
+        self.starts = np.zeros(_KNOWN_WORDS, np.uint32)
+        self.sizes = np.zeros(_KNOWN_WORDS, np.uint32)
         self.ids, self.used = np.zeros(4 * _KNOWN_WORDS, np.uint32), 0
 
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +112,7 @@ class WordEncoder:
     def _look_up(self, w: Words, raw: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Where each word's ids start in ``self.ids``, and how many it has."""
         place = (w.hashes & np.uint64(_KNOWN_WORDS - 1)).astype(np.int64)
-        starts, sizes = self.starts[place], self.sizes[place]
+        starts, sizes = self.starts[place].astype(np.int64), self.sizes[place].astype(np.int64)
         missed = np.flatnonzero(self.known[place] != w.hashes)
         if len(missed):
             hashes, where, each = np.unique(w.hashes[missed], return_index=True, return_inverse=True)
