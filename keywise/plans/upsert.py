@@ -11,9 +11,10 @@ Layout below the store folder::
     _commits/<day>                     marker: the batch is committed
 
 A batch writes only folders named after itself and is committed by its
-marker, written last.  Re-running a batch rewrites the same folders;
-committed batches are skipped, so a restarted job resumes from the first
-uncommitted batch and ends with the same table.  Telling a repeated attempt
+marker, written last.  The newest day may still be filling, so the next run
+merges it once more, as batch ``<day>+1`` and so on; that batch replaces the
+earlier ones of its day.  Days before it are sealed.  Re-running a batch
+rewrites the same folders, so a restarted job ends with the same table.  Telling a repeated attempt
 from a new one needs the attempts already seen; they are stored by the day
 they were taken, and a batch opens only the folders of the days it can
 touch (from its earliest taken day to its own day).  A batch's attempts are
@@ -37,6 +38,11 @@ PAIR_SCHEMA = "student_id bigint, score double, taken_at timestamp_ntz"
 BEST_SCHEMA = "student_id bigint, best_score double, attempts bigint, last_taken_at timestamp_ntz"
 
 
+def _day_and_run(batch: str) -> tuple[str, int]:
+    day, _, run = batch.partition("+")
+    return day, int(run or 0)
+
+
 class BestScoreStore:
     """The stored table and its commit log in one folder."""
 
@@ -51,18 +57,27 @@ class BestScoreStore:
         folder = self._path(f"{self.root}/_commits")
         if not self._fs.exists(folder):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(folder))
+        return sorted((status.getPath().getName() for status in self._fs.listStatus(folder)), key=_day_and_run)
 
     def committed(self) -> list[str]:
-        """Committed batches, oldest first (read once, then kept current)."""
-        return list(self._committed)
+        """The last committed batch of each day, oldest first (read once,
+        then kept current)."""
+        return list({_day_and_run(batch)[0]: batch for batch in self._committed}.values())
+
+    def reopened(self) -> str | None:
+        """The name under which the newest committed day is merged again."""
+        if not self._committed:
+            return None
+        day, run = _day_and_run(self._committed[-1])
+        return f"{day}+{run + 1}"
 
     def commit(self, batch: str) -> None:
         self._fs.create(self._path(f"{self.root}/_commits/{batch}"), True).close()
-        self._committed = sorted(set(self._committed) | {batch})
+        self._committed = sorted(set(self._committed) | {batch}, key=_day_and_run)
 
-    def table(self) -> DataFrame:
-        done = self.committed()
+    def table(self, before: str | None = None) -> DataFrame:
+        """The stored table, or what it was before the day ``before``."""
+        done = [b for b in self.committed() if before is None or _day_and_run(b)[0] < before]
         if not done:
             return self.spark.createDataFrame([], BEST_SCHEMA)
         return self.spark.read.schema(BEST_SCHEMA).parquet(f"{self.root}/best/v={done[-1]}")
@@ -73,13 +88,14 @@ class BestScoreStore:
         weeks' folders are listed."""
         schema = PAIR_SCHEMA + ", taken_week string, batch string"
         start = pd.Timestamp(first_taken_day)
-        mondays = pd.date_range(start - pd.Timedelta(days=start.weekday()), before, freq="7D")
+        day = _day_and_run(before)[0]
+        mondays = pd.date_range(start - pd.Timedelta(days=start.weekday()), day, freq="7D")
         folders = [f"{self.root}/pairs/taken_week={d}" for d in mondays.strftime("%Y-%m-%d")]
         present = [f for f in folders if self._fs.exists(self._path(f))]
         if not present:
             return self.spark.createDataFrame([], schema)
         pairs = self.spark.read.option("basePath", f"{self.root}/pairs").schema(schema).parquet(*present)
-        return pairs.where(F.col("batch").isin(self.committed()) & (F.col("batch") < before))
+        return pairs.where(F.col("batch").isin([b for b in self.committed() if _day_and_run(b)[0] < day]))
 
     def merge(self, batch: str, attempts: DataFrame, first_taken_day: str) -> None:
         """Merge one batch of attempts, none taken before
@@ -97,7 +113,7 @@ class BestScoreStore:
             F.count(F.lit(1)).alias("_n"),
             F.max("taken_at").alias("_last"),
         )
-        merged = self.table().join(added, ID, "full").select(
+        merged = self.table(_day_and_run(batch)[0]).join(added, ID, "full").select(
             ID,
             F.greatest("best_score", "_best").alias("best_score"),
             (F.coalesce(F.col("attempts"), F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0))).cast("bigint").alias("attempts"),
@@ -127,9 +143,10 @@ class BestScoreStore:
 
 def upsert_by_day(spark: SparkSession, scores: DataFrame, root: str) -> DataFrame:
     """Merge attempts into the store at ``root`` one ``received_at`` day at
-    a time, oldest first, resuming after the last committed day.  Returns
-    the stored table."""
+    a time, oldest first, resuming with the last committed day, which may have
+    got more rows since.  Returns the stored table."""
     store = BestScoreStore(spark, root)
+    again = store.reopened()
     arrival = day_of(F.col("received_at")).cast("string")
     # One row per arrival day: the list of batches is small and ordered.
     batches = (
@@ -142,7 +159,8 @@ def upsert_by_day(spark: SparkSession, scores: DataFrame, root: str) -> DataFram
         start = F.lit(day).cast("timestamp_ntz")
         end = F.lit(day).cast("date") + 1
         in_day = (F.col("received_at") >= start) & (F.col("received_at") < end.cast("timestamp_ntz"))
-        store.merge(day, scores.where(in_day), first_taken)
+        reopened = again is not None and day == _day_and_run(again)[0]
+        store.merge(again if reopened else day, scores.where(in_day), first_taken)
     return store.table()
 
 

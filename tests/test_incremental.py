@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -98,7 +99,20 @@ def test_upsert_resumes_and_replays_without_change(spark):
     # Re-running a committed batch changes nothing.
     store.merge(days[0], scores, "2025-12-01")
     assert rows_of(BestScoreStore(spark, root).table().collect()) == rows_of(expected.collect())
-    assert BestScoreStore(spark, root).committed() == days
+    assert [b[:10] for b in BestScoreStore(spark, root).committed()] == days
+
+
+def test_upsert_takes_rows_that_arrive_later_on_the_newest_day(spark):
+    schema = "student_id long, score double, taken_at timestamp_ntz, received_at timestamp_ntz"
+    moment = lambda text: datetime.fromisoformat(f"2026-02-{text}")
+    morning = [(1, 4.0, moment("01 08:00"), moment("01 09:00")), (1, 5.0, moment("02 08:00"), moment("02 09:00"))]
+    evening = [(1, 9.5, moment("02 18:00"), moment("02 19:00")), (2, 3.0, moment("02 18:00"), moment("02 19:00"))]
+    root = tempfile.mkdtemp(prefix="upsert-")
+    upsert_by_day(spark, spark.createDataFrame(morning, schema), root)
+    for rows in (morning + evening, morning + evening, morning + evening + [(2, 4.0, moment("03 08:00"), moment("03 09:00"))]):
+        table = upsert_by_day(spark, spark.createDataFrame(rows, schema), root)
+        best = {r.student_id: (r.best_score, r.attempts) for r in table.collect()}
+        assert best == {1: (9.5, 3), 2: (4.0, 2) if len(rows) > 4 else (3.0, 1)}
 
 
 def test_streams_with_no_files_give_empty_tables(spark):
