@@ -88,25 +88,25 @@ MOVIE_FIELDS = [
     ("running_time_min", "Running_Time_min", "int"),
 ]
 
-_CORRUPT = "_corrupt_record"
-
-
 def movie_catalogue(records: DataFrame, record: str = "record") -> DataFrame:
-    """Parse one JSON object per row with a fixed schema.
+    """Parse one JSON object per row into the catalogue columns and ``valid``.
 
-    A JSON number in a text field keeps its text (``1941`` gives ``'1941'``)
-    and whole numbers are accepted as doubles.  Records that do not parse as a
-    JSON object (unquoted names, truncation, single quotes) get
-    ``valid = false``.  Adds the catalogue columns and ``valid``.
+    A record is valid when it is exactly one JSON object, whatever its fields
+    hold.  Text columns keep the text of a JSON number (``1941`` gives
+    ``'1941'``); number columns are null where the field is not a number.
     """
-    schema = ", ".join(f"{src} {typ}" for _, src, typ in MOVIE_FIELDS) + f", {_CORRUPT} string"
-    parsed = F.from_json(
-        F.col(record),
-        schema,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"},
-    )
+    # In an array with a closing 0, text after the object cannot go unseen.
+    parsed = F.try_parse_json(F.concat(F.lit("["), F.col(record), F.lit(",0]")))
     with_parsed = records.withColumn("_parsed", parsed)
-    valid = F.col("_parsed").isNotNull() & F.col(f"_parsed.{_CORRUPT}").isNull()
-    columns = {out: F.when(valid, F.col(f"_parsed.{src}")) for out, src, _ in MOVIE_FIELDS}
-    columns["valid"] = F.coalesce(valid, F.lit(False))
+
+    def at(path: str, kind: str) -> Column:
+        return F.try_variant_get("_parsed", path, kind)
+
+    valid = F.schema_of_variant(at("$[0]", "variant")).startswith("OBJECT") & (at("$[1]", "int") == 0) & at("$[2]", "variant").isNull()
+    columns = {"valid": F.coalesce(valid, F.lit(False))}
+    for out, source, kind in MOVIE_FIELDS:
+        value = at(f"$[0].{source}", kind)
+        if kind != "string":
+            value = F.when(F.schema_of_variant(at(f"$[0].{source}", "variant")).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value)
+        columns[out] = F.when(valid, value)
     return with_parsed.withColumns(columns).drop("_parsed")
