@@ -1,67 +1,25 @@
 """Approximate answers in bounded memory.
 
-Distinct counts use HyperLogLog sketches (``hll_sketch_agg``) and quantiles use
-Spark's mergeable percentile summaries (``percentile_approx``); both are
-built-in aggregates whose buffers merge map-side, so a hot group costs one
-small buffer per task.  Frequent items use the Misra-Gries summary, which
-Spark does not ship: each task keeps at most ``capacity`` counters, and the
-task summaries are merged by a plain sum per item.
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``), frequent items
+``approx_top_k`` and quantiles ``percentile_approx``.  All are built-in
+aggregates whose buffers merge map-side, so a hot group costs one small buffer
+per task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-
-def frequent_items(df: DataFrame, item: str, capacity: int = 4096, item_arrays: bool = False) -> DataFrame:
-    """Estimated count of the frequent values of ``item`` (nulls ignored).
 
-    Each task keeps a Misra-Gries summary of at most ``capacity`` counters:
-    when it overflows, the (capacity + 1)-th largest count is subtracted from
-    every counter and counters at or below zero are dropped.  A task
-    undercounts any item by at most ``rows / (capacity + 1)``, so after the
-    per-item sum over tasks every estimate is within ``W / (capacity + 1)``
-    of the exact count, ``W`` being the number of non-null values.  Every
-    item more frequent than that bound is present in the result.  Each Arrow
-    batch is counted with Arrow's vectorised ``value_counts``.  With
-    ``item_arrays`` the column holds arrays of items (for example the words
-    of one message), which are flattened inside Arrow instead of being
-    exploded into rows first.
-    """
-    src = df.select(F.col(item).alias("item")).where(F.col("item").isNotNull())
-    item_type = src.schema["item"].dataType.elementType if item_arrays else src.schema["item"].dataType
-    schema = StructType([StructField("item", item_type), StructField("estimate", LongType())])
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            column = pc.list_flatten(batch.column(0)) if item_arrays else batch.column(0)
-            counted = pc.value_counts(pc.drop_null(column))
-            batch_counts = pd.Series(
-                counted.field("counts").to_numpy(zero_copy_only=False),
-                index=counted.field("values").to_pylist(),
-                dtype="int64",
-            )
-            counters = counters.add(batch_counts, fill_value=0)
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(counters.index), type=pa.string() if item_type.typeName() == "string" else None),
-             pa.array(counters.values.astype("int64"), type=pa.int64())],
-            names=["item", "estimate"],
-        )
+def frequent_items(df: DataFrame, item: str, k: int, capacity: int = 10_000) -> DataFrame:
+    """``(item, estimate)`` for the ``k`` most frequent non-null values.
 
-    summaries = src.mapInArrow(summarise, schema)
-    return summaries.groupBy("item").agg(F.sum("estimate").alias("estimate")).withColumnRenamed("item", item)
+    The sketch keeps ``capacity`` counters; with no more distinct values than
+    three quarters of that the counts are exact."""
+    present = df.where(F.col(item).isNotNull())
+    top = present.agg(F.call_function("approx_top_k", F.col(item), F.lit(k), F.lit(capacity)).alias("top")).select(F.explode("top").alias("top"))
+    return top.select(F.col("top.item").alias(item), F.col("top.count").alias("estimate"))
 
 
 def quantiles(df: DataFrame, value: str, probabilities: list[float], accuracy: int = 10000) -> DataFrame:

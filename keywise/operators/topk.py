@@ -4,20 +4,17 @@
   ``orderBy().limit()`` as ``TakeOrderedAndProject``: each task keeps its own
   k best rows, and only those are merged; there is no full sort.
 * ``smallest_distinct``: the k smallest distinct values with one chosen row
-  each.  A top-k over rows finds a threshold value, and only rows at or
-  below it are grouped, so no shuffle of all distinct values is needed.
-* ``top_k_per_group``: the k first rows of every group.  A window alone would
-  sort each whole group inside one task, which fails when one group holds a
-  third of the data.  Each task first keeps its k best rows per group, so the
-  window only sees ``k * tasks`` rows per group.
+  each, from the k smallest values of every slice of the rows.
+* ``top_k_per_group``: the k first rows of every group.  Spark keeps k rows
+  per group in each task before the shuffle (``WindowGroupLimit``), so a hot
+  group costs no more than ``k`` rows per task.
 * ``number_within_groups``: positions 1, 2, 3 ... of every row within its
   group.  Rows are range-partitioned on (group, order), so a hot group spans
   many tasks; each task numbers its slice, and a table of per-task offsets -
   at most one row per task - shifts the numbers into place.
 
-The per-task stages run as Arrow-batched pandas functions over the rows Spark
-has already partitioned; they hold at most k rows per group (or the current
-batch) in memory.
+The numbering of slices runs as Arrow-batched pandas functions over the rows
+Spark has already partitioned; they hold one batch in memory.
 """
 
 from __future__ import annotations
@@ -56,28 +53,6 @@ def _as_orders(order: Sequence[Order | str]) -> list[Order]:
     return [o if isinstance(o, Order) else Order(o) for o in order]
 
 
-def _with_sort_keys(df: DataFrame, orders: list[Order]) -> tuple[DataFrame, list[str], list[bool]]:
-    """Add helper columns so pandas sorts exactly as Spark does: a null flag
-    per key (placing nulls), and a NaN flag for floating keys (Spark orders
-    NaN above every number; pandas would mix NaN with nulls)."""
-    keys: list[str] = []
-    ascending: list[bool] = []
-    for i, o in enumerate(orders):
-        c = F.col(o.column)
-        null_flag = f"_null{i}"
-        df = df.withColumn(null_flag, c.isNull())
-        keys.append(null_flag)
-        ascending.append(o.nulls_go_last())
-        if df.schema[o.column].dataType.typeName() in ("double", "float"):
-            nan_flag = f"_nan{i}"
-            df = df.withColumn(nan_flag, F.coalesce(F.isnan(c), F.lit(False)))
-            keys.append(nan_flag)
-            ascending.append(o.ascending)
-        keys.append(o.column)
-        ascending.append(o.ascending)
-    return df, keys, ascending
-
-
 def _flag_nans(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     """Mark NaN in floating columns before a pandas stage: Arrow turns NaN
     into null on the way back, so the flags are needed to restore them."""
@@ -107,78 +82,31 @@ def top_k(df: DataFrame, k: int, order: Sequence[Order | str], rank: str = "rank
     return best.withColumn(rank, F.row_number().over(w).cast("int"))
 
 
-def smallest_distinct(
-    df: DataFrame, k: int, value: str, pick: str, rank: str = "rank", max_head: int = 100_000
-) -> DataFrame:
+def smallest_distinct(df: DataFrame, k: int, value: str, pick: str, rank: str = "rank") -> DataFrame:
     """The ``k`` smallest distinct non-null ``value``s, ascending, each with
     the smallest ``pick`` among its rows, ranked 1..k.
 
-    Grouping every distinct value would shuffle nearly the whole input.
-    Instead the smallest rows are taken first (``TakeOrderedAndProject``:
-    each task keeps its own few best rows), and the k-th distinct value among
-    them bounds the answer: only rows at or below it are grouped.  If
-    repeated values hide the k-th distinct value, more rows are taken, four
-    times as many each round, up to ``max_head`` values on the Spark driver;
-    past that, every distinct value is grouped, which is exact whatever the
-    repetition.
+    The rows are cut into slices, and only the ``k`` smallest values of each
+    are grouped: a value among the smallest of all is among those of every
+    slice that holds it.  Slices mix the ``pick`` with the reading task, so
+    that repeats of one row spread over several.
     """
+    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     src = df.select(value, pick).where(F.col(value).isNotNull())
-    want = 4 * k
-    threshold = None
-    while want <= max(max_head, 4 * k):
-        head = [r[0] for r in src.select(value).orderBy(value).limit(want).collect()]
-        distinct = []
-        for v in head:
-            if not distinct or not (v == distinct[-1] or (v != v and distinct[-1] != distinct[-1])):
-                distinct.append(v)
-        if len(distinct) >= k:
-            threshold = distinct[k - 1]
-            break
-        if len(head) < want:
-            break
-        want *= 4
-    # Without a threshold (too many repeats for a small head) every distinct
-    # value is grouped.
-    bounded = src if threshold is None else src.where(F.col(value) <= F.lit(threshold))
-    merged = bounded.groupBy(value).agg(F.min(pick).alias(pick))
+    sliced = src.withColumn("_slice", F.pmod(F.hash(pick, F.spark_partition_id()), F.lit(slices)))
+    w = Window.partitionBy("_slice").orderBy(value)
+    lowest = sliced.withColumn("_place", F.dense_rank().over(w)).where(F.col("_place") <= k)
+    merged = lowest.groupBy(value).agg(F.min(pick).alias(pick))
     return top_k(merged, k, [value], rank).select(rank, value, pick)
 
 
 def top_k_per_group(
-    df: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Order | str],
-    k: int,
-    position: str = "position",
-    reduce_in_tasks: bool = True,
+    df: DataFrame, group: Sequence[str], order: Sequence[Order | str], k: int, position: str = "position"
 ) -> DataFrame:
     """The first ``k`` rows of each group in ``order``, numbered 1..k in
-    ``position``.  Equal rows may fill several positions.
-
-    Pass ``reduce_in_tasks=False`` when every group is already small (for
-    example counts per sender and word, bounded by the distinct words), to
-    skip the per-task step and use the window alone."""
-    orders = _as_orders(order)
-    if not reduce_in_tasks:
-        w = Window.partitionBy(*group).orderBy(*[o.spark() for o in orders])
-        return df.withColumn(position, F.row_number().over(w).cast("int")).where(F.col(position) <= k)
-    keyed, sort_keys, ascending = _with_sort_keys(df, orders)
-    keyed, flags = _flag_nans(keyed)
-    helper = [c for c in keyed.columns if c not in df.columns and c not in flags.values()]
-    group_cols = list(group)
-
-    def local_best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = None
-        for batch in batches:
-            both = batch if kept is None else pd.concat([kept, batch], ignore_index=True)
-            both = both.sort_values(sort_keys, ascending=ascending, kind="mergesort")
-            kept = both.groupby(group_cols, dropna=False, sort=False).head(k)
-        if kept is not None:
-            yield kept
-
-    reduced = _restore_nans(keyed.mapInPandas(local_best, keyed.schema), flags).drop(*helper)
-    w = Window.partitionBy(*group_cols).orderBy(*[o.spark() for o in orders])
-    return reduced.withColumn(position, F.row_number().over(w).cast("int")).where(F.col(position) <= k)
+    ``position``.  Equal rows may fill several positions."""
+    w = Window.partitionBy(*group).orderBy(*[o.spark() for o in _as_orders(order)])
+    return df.withColumn(position, F.row_number().over(w).cast("int")).where(F.col(position) <= k)
 
 
 def number_within_groups(

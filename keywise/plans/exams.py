@@ -277,11 +277,14 @@ def orphan_report(students: DataFrame, tables: dict[str, DataFrame]) -> DataFram
     per_id = stacked.groupBy("table_name", ID).agg(F.count(F.lit(1)).alias("_rows"))
     marked = per_id.join(students.select(ID, F.lit(True).alias("_known")), ID, "left")
     orphan = F.col("_known").isNull()
-    return marked.groupBy("table_name").agg(
-        F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
+    counted = marked.groupBy("table_name").agg(
+        F.sum(F.when(orphan, F.col("_rows"))).cast("bigint").alias("orphan_rows"),
         F.count(F.when(orphan, F.lit(1))).alias("orphan_ids"),
         F.sum("_rows").cast("bigint").alias("total_rows"),
     )
+    # An empty table has its row too.
+    names = students.sparkSession.createDataFrame([(name,) for name in tables], "table_name string")
+    return names.join(counted, "table_name", "left").na.fill(0)
 
 
 def orphan_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -385,12 +388,11 @@ def clean_scores(students: DataFrame, scores: DataFrame, path: str):
     known = students.select(ID, F.lit(True).alias("_known"))
     marked = scores.join(known, ID, "left")
     reason = rejection_reason(marked, F.col("_known"))
-    # Valid rows share a null row tag, so identical valid rows collapse;
-    # every rejected row keeps its own tag and survives the de-duplication.
-    tagged = marked.select(
-        ID, "score", "taken_at", "received_at", reason.alias("reason")
-    ).withColumn("_row", F.when(F.col("reason").isNotNull(), F.monotonically_increasing_id()))
-    deduped = tagged.dropDuplicates([ID, "score", "taken_at", "received_at", "reason", "_row"]).drop("_row")
+    # Equal rows are counted, and only rejected ones are repeated again.
+    columns = [ID, "score", "taken_at", "received_at"]
+    counted = marked.select(*columns, reason.alias("reason")).groupBy(*columns, "reason").agg(F.count(F.lit(1)).alias("_n"))
+    copies = F.when(F.col("reason").isNull(), F.lit(1)).otherwise(F.col("_n"))
+    deduped = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).select(*columns, "reason")
     return write_split(deduped, F.col("reason").isNull(), path)
 
 

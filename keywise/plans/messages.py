@@ -18,7 +18,7 @@ from keywise.operators.sketches import frequent_items
 from keywise.operators.text_stats import text_stats
 from keywise.operators.topk import Order, top_k, top_k_per_group
 from keywise.sources.feeds import message_parts, raw_message_parts
-from keywise.sources.tables import read_table, spread
+from keywise.sources.tables import read_table
 from keywise.sources.writers import SplitTables, read_tagged, write_split, write_tagged
 from keywise.workspace import new_folder
 
@@ -31,7 +31,7 @@ TOP_WORDS_PER_SENDER = 3
 
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "message_lines"))
+    return read_table(spark, tables_dir, "message_lines")
 
 
 def messages(lines: DataFrame) -> DataFrame:
@@ -115,7 +115,6 @@ def sender_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     # the distinct words, not by the size of the feed, so a window suffices.
     best = top_k_per_group(
         counts, ["sender"], [Order("occurrences", ascending=False), "word"], TOP_WORDS_PER_SENDER,
-        reduce_in_tasks=False,
     )
     return best.select("sender", "position", "word", "occurrences")
 
@@ -169,9 +168,9 @@ def sender_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 20 most frequent words with estimated counts, from Misra-Gries
-    summaries of bounded size merged across tasks."""
-    estimates = frequent_items(sender_words(feed(spark, tables_dir)), "word", capacity=4096)
+    """The 20 most frequent words with estimated counts, from one
+    bounded sketch per task."""
+    estimates = frequent_items(sender_words(feed(spark, tables_dir)), "word", TOP_WORDS)
     ranked = top_k(estimates, TOP_WORDS, [Order("estimate", ascending=False), "word"])
     return ranked.select("word", F.col("estimate").alias("occurrences"))
 

@@ -12,18 +12,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     query that uses it into the Parquet scan.
     """
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has task
-    slots over all of them, before CPU-heavy parsing.
-
-    A feed stored as one small file (one row group) is read by a single task,
-    and everything up to the first shuffle would run there.  Large inputs
-    arrive in many splits and pass through unchanged, so the extra round-robin
-    shuffle is paid only by inputs small enough for it to be cheap.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df

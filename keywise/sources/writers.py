@@ -65,15 +65,19 @@ def read_delimited(
     return out.drop("_ok", "_line")
 
 
+_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
-    """Write CSV files with a header line; null becomes an empty field."""
-    df.write.mode(_mode(replace)).option("header", True).csv(path)
+    """Write CSV files with a header line.  Null becomes an empty field, empty
+    text a quoted one; text keeps its spaces, quotes and line breaks."""
+    df.write.mode(_mode(replace)).options(**_CSV, emptyValue='""', quoteAll=False).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read CSV files with a header line using a fixed schema; an empty
-    field reads as null."""
-    return spark.read.option("header", True).schema(schema).csv(path)
+    field reads as null, a quoted empty one as empty text."""
+    return spark.read.options(**_CSV, nullValue="\u0000", emptyValue="", multiLine=True).schema(schema).csv(path)
 
 
 def write_json(df: DataFrame, path: str, replace: bool = False) -> None:

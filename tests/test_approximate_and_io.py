@@ -158,3 +158,40 @@ def test_command_line_writes_output_once(spark, sf0001, tmp_path):
     assert spark.read.parquet(out).count() == exams.passed_students(spark, sf0001).count()
     with pytest.raises(Exception):
         main(["passed_students", sf0001, "--output", out])
+
+
+def test_csv_keeps_text_as_it_is(spark, tmp_path):
+    """Padding, empty text, quotes and line breaks, all made up for the test."""
+    from keywise.sources.writers import read_csv, write_csv
+
+    rows = [(" padded ", 1.0), ("", 2.0), (None, 3.0), ('say "hi", you', None), ("two\nlines", 4.0), ("a\rb", 5.0), ("c\r\nd\\", 6.0), ("#x", 7.0)]
+    df = spark.createDataFrame(rows, "id string, v double")
+    write_csv(df, str(tmp_path / "out"))
+    assert sorted(map(tuple, read_csv(spark, str(tmp_path / "out"), "id string, v double").collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_reports_on_empty_tables(spark):
+    from keywise.plans import exams, laptops
+
+    ids = spark.createDataFrame([(1,), (2,)], "student_id long")
+    got = exams.orphan_report(ids.where("student_id = 1"), {"mail": ids.limit(0), "scores": ids}).collect()
+    assert sorted(map(tuple, got)) == [("mail", 0, 0, 0), ("scores", 1, 1, 2)]
+    cars = spark.createDataFrame([("m", "x")], "make string, model string")
+    row = laptops.key_skew(cars.limit(0), cars).first()
+    assert (row.laptops, row.laptop_share, row.offer_share) == (0, None, 1.0)
+
+
+def test_movie_records_are_judged_apart_from_their_fields(spark):
+    """Records made up for the test."""
+    from keywise.sources.feeds import movie_catalogue
+
+    good = {
+        '{"Title":"a","IMDB_Rating":"N/A","US_Gross":1.5E7}': ("a", None, 15_000_000),
+        '{"Title":1941,"IMDB_Rating":7,"US_Gross":"Unknown"}': ("1941", 7.0, None),
+        ' {"IMDB_Rating":7.5} ': (None, 7.5, None),
+        "{}": (None, None, None),
+    }
+    bad = ['{"Title":"a"} xyz', '{"Title":"a"}{"Title":"b"}', '{"Title":"a"},{"Title":"b"}', '[{"Title":"a"}]', "{'Title':1}", '{"Title":"a"', "7", "", None]
+    rows = movie_catalogue(spark.createDataFrame([(r,) for r in [*good, *bad]], "record string")).collect()
+    assert {r.record: (r.title, r.imdb_rating, r.us_gross) for r in rows if r.valid} == good
+    assert sum(not r.valid for r in rows) == len(bad)

@@ -148,18 +148,15 @@ def test_number_within_groups_spans_tasks(spark):
         assert [v for _, v in items] == sorted(v for q, v in rows if q == person)
 
 
-def test_frequent_items_error_is_bounded(spark):
+def test_frequent_items_of_a_vocabulary_larger_than_the_sketch(spark):
     rng = random.Random(11)
-    words = [f"w{min(int(rng.expovariate(0.05)), 400)}" for _ in range(20000)]
-    df = spark.createDataFrame([(w,) for w in words], "word string").repartition(4)
-    capacity = 50
-    est = {r.word: r.estimate for r in frequent_items(df, "word", capacity).collect()}
+    words = [f"w{min(int(rng.expovariate(0.05)), 30)}" if i % 2 else f"rare{i}" for i in range(20000)]
+    df = spark.createDataFrame([(w,) for w in [*words, None]], "word string").repartition(4)
     exact = Counter(words)
-    bound = len(words) / (capacity + 1)
-    for w, n in exact.items():
-        assert abs(est.get(w, 0) - n) <= bound
-        if n > bound:
-            assert w in est
+    got = frequent_items(df, "word", 10, 1024).collect()
+    assert len(got) == 10
+    assert all(abs(r.estimate - exact[r.word]) <= 4 * len(words) / 1024 for r in got)
+    assert {w for w, n in exact.most_common(10) if n > exact.most_common(11)[10][1] + 80} <= {r.word for r in got}
 
 
 def test_read_delimited_error_modes(spark, tmp_path):
@@ -266,20 +263,31 @@ def test_salted_join_matches_plain_join(spark):
         [("hot" if rng.random() < 0.3 else f"k{rng.randint(0, 25)}", j) for j in range(400)] + [(None, -2)],
         "k string, b int",
     )
-    assert hot_keys(left, ["k"], 4, 1).count() <= 8
+    assert 1 <= hot_keys(left, right, ["k"], 4).count() <= 8
     for how in ("inner", "left"):
-        salted = salted_join(left, right, ["k"], how, partitions=4, min_rows=1)
+        salted = salted_join(left, right, ["k"], how, partitions=4)
         plain = left.join(right, ["k"], how)
         assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
-    plan = salted_join(left, right, ["k"], partitions=4, min_rows=1)._jdf.queryExecution().executedPlan().toString()
+    plan = salted_join(left, right, ["k"], partitions=4)._jdf.queryExecution().executedPlan().toString()
     assert "Cartesian" not in plan
 
 
-def test_band_pairs_with_hot_keys_split(spark):
-    laptops_df, offers = _laptop_frames(spark)
-    split = laptops.band_pairs(laptops_df, offers, min_hot_rows=1)
-    plain = laptops.band_pairs(laptops_df, offers)
-    assert split.count() == plain.count() and split.exceptAll(plain).count() == 0
+def test_largest_key_of_a_pair_join_is_spread(spark):
+    """Both sides of a key are cut, whichever is larger."""
+    from keywise.operators.skew import hot_keys, salted_join
+
+    many, few = spark.range(2000).selectExpr("'hot' k", "id a"), spark.range(20).selectExpr("'hot' k", "id b")
+    for left, right in ((many, few), (few.withColumnRenamed("b", "a"), many.withColumnRenamed("a", "b"))):
+        row = hot_keys(left, right, ["k"], 8).first()
+        assert row._a * row._b >= 16
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        try:
+            per_task = salted_join(left, right, ["k"], partitions=8).groupBy(F.spark_partition_id()).count().collect()
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+            spark.conf.unset("spark.sql.adaptive.enabled")
+        assert sum(r["count"] for r in per_task) == 40_000 and max(r["count"] for r in per_task) < 20_000
 
 
 def test_bucketed_tables_join_without_exchange(spark, sf001):
@@ -343,17 +351,8 @@ def test_ranking_does_not_depend_on_partition_count(spark, sf0001):
         "person_id", "approach_value", "position").collect())
 
 
-def test_frequent_items_over_arrays_equals_exploded(spark):
-    rows = [(["a", "b", "a"],), (["c", None],), (None,), ([],)]
-    df = spark.createDataFrame(rows, "w array<string>")
-    flat = df.select(F.explode("w").alias("w"))
-    a = sorted(map(tuple, frequent_items(df, "w", 10, item_arrays=True).collect()))
-    b = sorted(map(tuple, frequent_items(flat, "w", 10).collect()))
-    assert a == b == [("a", 2), ("b", 1), ("c", 1)]
-
-
 def test_smallest_distinct_with_heavy_repeats_stays_exact(spark):
     rows = [("z", 5.0)] * 3000 + [("a", 7.0), ("b", 6.0), ("c", 5.0)]
     df = spark.createDataFrame(rows, "name string, value double").repartition(4)
-    got = [(r.value, r.name) for r in smallest_distinct(df, 3, "value", "name", max_head=50).orderBy("rank").collect()]
+    got = [(r.value, r.name) for r in smallest_distinct(df, 3, "value", "name").orderBy("rank").collect()]
     assert got == [(5.0, "c"), (6.0, "b"), (7.0, "a")]

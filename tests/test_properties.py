@@ -83,13 +83,12 @@ def test_raw_band_join_matches_brute_force(spark, left_speeds, right_speeds):
 @settings(max_examples=10, deadline=None)
 @given(
     st.lists(st.tuples(st.sampled_from(["a", "b", "c", "d"]), st.integers(0, 12).map(float)), min_size=1, max_size=120),
-    st.sampled_from([12, 40, 100_000]),
 )
-def test_smallest_distinct_matches_brute_force(spark, rows, max_head):
+def test_smallest_distinct_matches_brute_force(spark, rows):
     from keywise.operators.topk import smallest_distinct
 
     df = spark.createDataFrame(rows, "name string, value double")
-    got = [(r.rank, r.value, r.name) for r in smallest_distinct(df, 3, "value", "name", max_head=max_head).collect()]
+    got = [(r.rank, r.value, r.name) for r in smallest_distinct(df, 3, "value", "name").collect()]
     values = sorted({v for _, v in rows})[:3]
     want = [(i + 1, v, min(n for n, x in rows if x == v)) for i, v in enumerate(values)]
     assert sorted(got) == want
@@ -103,17 +102,20 @@ def test_smallest_distinct_matches_brute_force(spark, rows, max_head):
         max_size=200,
     )
 )
-def test_top_k_per_group_reduction_changes_nothing(spark, rows):
+def test_top_k_per_group_matches_brute_force(spark, rows):
     from keywise.operators.topk import Order, top_k_per_group
 
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
     order = [Order("v", ascending=False)]
 
-    def result(reduce):
-        out = top_k_per_group(df, ["g"], order, 3, reduce_in_tasks=reduce).collect()
-        return sorted((r.g, r.position, "NaN" if r.v is not None and math.isnan(r.v) else r.v) for r in out)
-
-    assert result(True) == result(False)
+    got = sorted((r.g, r.position, repr(r.v)) for r in top_k_per_group(df, ["g"], order, 3).collect())
+    # Largest first: NaN above every number, null last.
+    rank = {True: lambda v: (0, 0.0), False: lambda v: (2, 0.0) if v is None else (1, -v)}
+    want = []
+    for g in {g for g, _ in rows}:
+        values = sorted((v for x, v in rows if x == g), key=lambda v: rank[v is not None and math.isnan(v)](v))
+        want += [(g, i + 1, repr(v)) for i, v in enumerate(values[:3])]
+    assert [(g, i, v.replace("-0.0", "0.0")) for g, i, v in got] == sorted((g, i, v.replace("-0.0", "0.0")) for g, i, v in want)
 
 
 key = st.one_of(st.none(), st.integers(0, 5))
