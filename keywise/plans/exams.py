@@ -11,6 +11,10 @@ are taken as given with no range check.
 
 from __future__ import annotations
 
+import logging
+import time
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +28,8 @@ from keywise.sources.tables import read_table
 from keywise.sources.writers import write_split
 from keywise.workspace import new_folder
 
+logger = logging.getLogger(__name__)
+
 ID = "student_id"
 # Best score at or above which a notice says PASSED (9.0 itself passes).
 NOTICE_MARK = 9.0
@@ -99,6 +105,30 @@ def passed_students(spark: SparkSession, tables_dir: str) -> DataFrame:
     return passed(read_table(spark, tables_dir, "students"), read_table(spark, tables_dir, "exam_scores"))
 
 
+#: Name of each plan, with the arguments of ``passed``.
+PASS_PLANS = {
+    "join_first": {"plan": "join_first"},
+    "preaggregate": {"plan": "preaggregate"},
+    "prefilter": {"plan": "prefilter"},
+    "copartitioned": {"plan": "join_first", "partitions": 10},
+    "combined": {"plan": "prefilter", "partitions": 10},
+}
+
+
+def passed_students_by_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pass list by each of five plans, run one after the other; the
+    time each took is logged."""
+    path, result = new_folder(spark, "passed_by_plan"), None
+    for name, settings in PASS_PLANS.items():
+        rows = passed(read_table(spark, tables_dir, "students"), read_table(spark, tables_dir, "exam_scores"), **settings)
+        start = time.perf_counter()
+        rows.select(F.lit(name).alias("plan"), "*").write.parquet(f"{path}/{name}")
+        logger.info("plan %s took %.2f s", name, time.perf_counter() - start)
+        written = spark.read.parquet(f"{path}/{name}")
+        result = written if result is None else result.unionByName(written)
+    return result
+
+
 def passed_students_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many registered students have a best exam score above 9.0."""
     return count_passed(read_table(spark, tables_dir, "students"), read_table(spark, tables_dir, "exam_scores"))
@@ -410,7 +440,7 @@ def clean_exam_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_bucketed(spark: SparkSession, tables: dict[str, DataFrame], root: str, buckets: int = 10) -> DataFrame:
     """Store each table unchanged, bucketed by student id into ``buckets``
     buckets with one shared layout, and report the stored row counts."""
-    suffix = root.rstrip("/").rsplit("-", 1)[-1]
+    suffix = uuid.uuid4().hex[:12]
     counts = []
     for name, df in tables.items():
         stored = save_bucketed(df, f"{name}_by_student_{suffix}", f"{root}/{name}", ID, buckets)
@@ -425,7 +455,7 @@ def passed_from_buckets(spark: SparkSession, students: DataFrame, scores: DataFr
     """Store the registry and the attempts bucketed alike by student id, then
     find the passed students on the stored layout: the per-student maximum
     and the join read matching buckets together, with no exchange."""
-    suffix = root.rstrip("/").rsplit("-", 1)[-1]
+    suffix = uuid.uuid4().hex[:12]
     stored_students = save_bucketed(students, f"students_by_student_{suffix}", f"{root}/students", ID, buckets)
     stored_scores = save_bucketed(scores, f"exam_scores_by_student_{suffix}", f"{root}/exam_scores", ID, buckets)
     return passed(stored_students, stored_scores, plan="preaggregate")
@@ -466,6 +496,12 @@ WITH best AS ({BEST_PER_STUDENT_SQL})
 SELECT s.student_id, s.name, b.best AS best_score FROM students s JOIN best b USING (student_id) WHERE b.best > 9.0
 """
 
+PASSED_BY_PLAN_SQL = f"""
+WITH passed AS ({PASSED_STUDENTS_SQL})
+SELECT plan, passed.* FROM passed
+CROSS JOIN (VALUES ('join_first'), ('preaggregate'), ('prefilter'), ('copartitioned'), ('combined')) AS plans(plan)
+"""
+
 NOTICES_ALL_SOURCES_SQL = f"""
 WITH best AS ({BEST_PER_STUDENT_SQL})
 SELECT e.student_id, e.email, CASE WHEN b.best >= 9.0 THEN 'PASSED' ELSE 'FAILED' END AS notice

@@ -53,7 +53,7 @@ def read_delimited(
     ok = F.lit(True)
     for r, t in zip(raw, typed):
         ok = ok & r.isNotNull() & t.isNotNull()
-    lines = spark.read.text(path).withColumnRenamed("value", "_line")
+    lines = spark.read.text(path, lineSep="\n").withColumnRenamed("value", "_line")
     out = lines.select(*[t.alias(f.name) for t, f in zip(typed, schema.fields)], ok.alias("_ok"), "_line")
     if on_error == "fail":
         out = out.withColumn(
@@ -108,7 +108,7 @@ def read_tagged(spark: SparkSession, path: str) -> DataFrame:
     """Read ``sender // body`` lines and split them at the first ``//``,
     both parts trimmed; lines without a tag or sender are left out."""
     parts = tagged_parts(F.col("value"))
-    lines = spark.read.text(path)
+    lines = spark.read.text(path, lineSep="\n")
     return lines.where(parts.valid).select(parts.sender.alias("sender"), parts.body.alias("body"))
 
 
