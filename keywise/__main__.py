@@ -15,9 +15,9 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from keywise.plans import encounters, exams, laptops, messages, metrics, movies, upsert
+from keywise.plans import encounters, exam_history, exams, laptops, messages, metrics, movies, upsert
 
-MODULES = [exams, upsert, laptops, metrics, messages, movies, encounters]
+MODULES = [exams, exam_history, upsert, laptops, metrics, messages, movies, encounters]
 
 
 def jobs() -> dict[str, Callable]:

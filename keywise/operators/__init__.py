@@ -9,12 +9,13 @@ from keywise.operators.band import (
     raw_band_join,
 )
 from keywise.operators.cogroup import cogroup, cogroup_reduce
+from keywise.operators.graph import components
 from keywise.operators.keyed import aggregate_join, best_row_per_key, copartition, join_all, max_per_key
 from keywise.operators.layout import save_bucketed
 from keywise.operators.sketches import frequent_items, quantiles
 from keywise.operators.skew import hot_keys, salted_join
 from keywise.operators.text_stats import text_stats
-from keywise.operators.topk import Order, number_within_groups, smallest_distinct, top_k, top_k_per_group
+from keywise.operators.topk import Order, number_within_groups, running_totals, smallest_distinct, top_k, top_k_per_group
 
 __all__ = [
     "band_cells",
@@ -25,6 +26,7 @@ __all__ = [
     "raw_band_join",
     "cogroup",
     "cogroup_reduce",
+    "components",
     "aggregate_join",
     "best_row_per_key",
     "copartition",
@@ -38,6 +40,7 @@ __all__ = [
     "text_stats",
     "Order",
     "number_within_groups",
+    "running_totals",
     "smallest_distinct",
     "top_k",
     "top_k_per_group",

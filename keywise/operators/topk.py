@@ -8,24 +8,19 @@
 * ``top_k_per_group``: the k first rows of every group.  Spark keeps k rows
   per group in each task before the shuffle (``WindowGroupLimit``), so a hot
   group costs no more than ``k`` rows per task.
-* ``number_within_groups``: positions 1, 2, 3 ... of every row within its
-  group.  Rows are range-partitioned on (group, order), so a hot group spans
-  many tasks; each task numbers its slice, and a table of per-task offsets -
-  at most one row per task - shifts the numbers into place.
-
-The numbering of slices runs as Arrow-batched pandas functions over the rows
-Spark has already partitioned; they hold one batch in memory.
+* ``running_totals`` and ``number_within_groups``: sums over the rows ahead of
+  each row in its group, and positions 1, 2, 3 ...  Rows are range-partitioned
+  on (group, order), so a hot group is cut into many slices; every slice is
+  summed by itself and shifted by the total of the slices before it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from keywise.workspace import shared_dir
 
@@ -53,25 +48,6 @@ def _as_orders(order: Sequence[Order | str]) -> list[Order]:
     return [o if isinstance(o, Order) else Order(o) for o in order]
 
 
-def _flag_nans(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
-    """Mark NaN in floating columns before a pandas stage: Arrow turns NaN
-    into null on the way back, so the flags are needed to restore them."""
-    flags: dict[str, str] = {}
-    for f in df.schema.fields:
-        if f.dataType.typeName() in ("double", "float"):
-            flag = f"_isnan_{f.name}"
-            df = df.withColumn(flag, F.coalesce(F.isnan(F.col(f.name)), F.lit(False)))
-            flags[f.name] = flag
-    return df, flags
-
-
-def _restore_nans(df: DataFrame, flags: dict[str, str]) -> DataFrame:
-    for name, flag in flags.items():
-        nan = F.lit(float("nan")).cast(df.schema[name].dataType)
-        df = df.withColumn(name, F.when(F.col(flag), nan).otherwise(F.col(name))).drop(flag)
-    return df
-
-
 def top_k(df: DataFrame, k: int, order: Sequence[Order | str], rank: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with ``rank`` 1..k.  List enough
     order columns for a total order, or ties are broken arbitrarily."""
@@ -109,6 +85,41 @@ def top_k_per_group(
     return df.withColumn(position, F.row_number().over(w).cast("int")).where(F.col(position) <= k)
 
 
+def running_totals(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    amount: Column,
+    before: str = "before",
+    total: str = "total",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add the sum of ``amount`` over the rows ahead of each row in its group,
+    in ascending ``order``, and over the whole group (non-null group and order
+    values expected).  No group has to fit in one task."""
+    group_cols, order_cols = list(group), list(order)
+    by = [*group_cols, *order_cols]
+    ranged = df.repartitionByRange(partitions, *by) if partitions else df.repartitionByRange(*by)
+    # Written to the shared checkpoint folder: the slices are read twice below
+    # and must not be cut differently the second time.
+    shared_dir(df.sparkSession)
+    slices = ranged.withColumns({"_slice": F.spark_partition_id(), "_amount": amount}).checkpoint()
+    whole = Window.partitionBy(*group_cols)
+    earlier = whole.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # A group has at most one row per slice here.
+    sums = slices.groupBy("_slice", *group_cols).agg(F.sum("_amount").alias("_sum"))
+    sums = sums.select(
+        "_slice",
+        *group_cols,
+        F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_earlier"),
+        F.sum("_sum").over(whole).alias(total),
+    )
+    ahead = Window.partitionBy("_slice", *group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    local = slices.withColumn("_local", F.coalesce(F.sum("_amount").over(ahead), F.lit(0)))
+    placed = local.join(sums, ["_slice", *group_cols])
+    return placed.select(*df.columns, (F.col("_local") + F.col("_earlier")).alias(before), total)
+
+
 def number_within_groups(
     df: DataFrame,
     group: Sequence[str],
@@ -119,54 +130,5 @@ def number_within_groups(
     """Number every row 1, 2, 3 ... within its group, in ascending ``order``
     (non-null group and order values expected).  No group has to fit in
     one task."""
-    spark = df.sparkSession
-    group_cols, order_cols = list(group), list(order)
-    # Without a fixed count, adaptive execution may merge neighbouring range
-    # partitions; merged partitions stay contiguous ranges, so the numbering
-    # below holds either way.
-    by_range = (
-        df.repartitionByRange(partitions, *group_cols, *order_cols)
-        if partitions
-        else df.repartitionByRange(*group_cols, *order_cols)
-    )
-    ranged = by_range.sortWithinPartitions(*group_cols, *order_cols)
-    ranged, flags = _flag_nans(ranged)
-    schema = StructType(
-        ranged.schema.fields + [StructField("_task", LongType(), False), StructField("_local", LongType(), False)]
-    )
-
-    def number_slice(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        task = TaskContext.get().partitionId()
-        last_key, last_count = None, 0
-        for batch in batches:
-            if batch.empty:
-                continue
-            local = batch.groupby(group_cols, sort=False).cumcount() + 1
-            if last_key is not None:
-                same = pd.Series(True, index=batch.index)
-                for col, v in zip(group_cols, last_key):
-                    same &= batch[col] == v
-                local = local + same.astype("int64") * last_count
-            last_row = batch.iloc[-1]
-            last_key = tuple(last_row[c] for c in group_cols)
-            last_count = int(local.iloc[-1])
-            yield batch.assign(_task=task, _local=local.astype("int64"))
-
-    # Written to the shared checkpoint folder: the numbered slices are read
-    # twice below and must not be recomputed with a different layout.
-    shared_dir(spark)
-    numbered = _restore_nans(ranged.mapInPandas(number_slice, schema), flags).checkpoint()
-    sizes = numbered.groupBy("_task", *group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group_cols).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    # Only a group continuing from earlier tasks needs an offset, and each
-    # task starts with at most one such group: at most one row per task.
-    offsets = (
-        sizes.withColumn("_offset", F.sum("_n").over(before))
-        .where(F.col("_offset") > 0)
-        .select("_task", *group_cols, "_offset")
-    )
-    placed = numbered.join(F.broadcast(offsets), ["_task", *group_cols], "left")
-    pos = (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).alias(position)
-    return placed.select(*df.columns, pos)
+    placed = running_totals(df, group, order, F.lit(1), "_before", "_rows", partitions)
+    return placed.select(*df.columns, (F.col("_before") + 1).alias(position))

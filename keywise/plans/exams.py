@@ -212,13 +212,9 @@ def student_exam_cogroup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_attempts(scores: DataFrame) -> DataFrame:
-    """Attempts with identical repeated rows counted once.
-
-    Hash-partitioning by the id first satisfies both the de-duplication
-    (keyed by all columns) and any per-id aggregate after it, so the two
-    share one shuffle.
-    """
-    return scores.repartition(ID).dropDuplicates()
+    """Attempts with identical repeated rows counted once.  The rows are
+    spread by all columns, so no student's attempts meet in one task."""
+    return scores.dropDuplicates()
 
 
 def report_cards(students: DataFrame, emails: DataFrame, scores: DataFrame) -> DataFrame:

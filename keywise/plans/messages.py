@@ -161,9 +161,8 @@ def longest_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sender_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per sender and each sender's share of all message lines."""
-    msgs = messages(feed(spark, tables_dir))
-    per_sender = msgs.groupBy("sender").agg(F.count(F.lit(1)).alias("lines"))
-    total = msgs.select(F.count(F.lit(1))).scalar()
+    per_sender = messages(feed(spark, tables_dir)).groupBy("sender").agg(F.count(F.lit(1)).alias("lines"))
+    total = per_sender.select(F.sum("lines")).scalar()
     return per_sender.select("sender", "lines", (F.col("lines") / total).alias("share"))
 
 

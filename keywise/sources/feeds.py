@@ -7,6 +7,8 @@ quarantine of rejected rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,8 +90,12 @@ MOVIE_FIELDS = [
     ("running_time_min", "Running_Time_min", "int"),
 ]
 
-def movie_catalogue(records: DataFrame, record: str = "record") -> DataFrame:
-    """Parse one JSON object per row into the catalogue columns and ``valid``.
+
+def movie_catalogue(
+    records: DataFrame, record: str = "record", fields: Sequence[tuple[str, str, str]] = MOVIE_FIELDS
+) -> DataFrame:
+    """Parse one JSON object per row into the columns ``fields`` (name, JSON
+    field, type) and ``valid``.
 
     A record is valid when it is exactly one JSON object, whatever its fields
     hold.  Text columns keep the text of a JSON number (``1941`` gives
@@ -104,7 +110,7 @@ def movie_catalogue(records: DataFrame, record: str = "record") -> DataFrame:
 
     valid = F.schema_of_variant(at("$[0]", "variant")).startswith("OBJECT") & (at("$[1]", "int") == 0) & at("$[2]", "variant").isNull()
     columns = {"valid": F.coalesce(valid, F.lit(False))}
-    for out, source, kind in MOVIE_FIELDS:
+    for out, source, kind in fields:
         value = at(f"$[0].{source}", kind)
         if kind != "string":
             value = F.when(F.schema_of_variant(at(f"$[0].{source}", "variant")).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value)

@@ -1,27 +1,29 @@
 """Structured Streaming jobs: checkpointed, restartable, exactly-once output."""
 
 from keywise.streaming.jobs import (
-    compact,
+    KeyedTable,
+    compare_compaction,
     contacts,
     file_stream,
-    latest_per_key,
     stream_best_scores,
     stream_daily_attempt_counts,
     stream_daily_counts_with_watermark,
     stream_exam_notices,
     stream_metric_ingest,
     stream_sender_text_stats,
+    update_best_scores,
 )
 
 __all__ = [
-    "compact",
+    "KeyedTable",
+    "compare_compaction",
     "contacts",
     "file_stream",
-    "latest_per_key",
     "stream_best_scores",
     "stream_daily_attempt_counts",
     "stream_daily_counts_with_watermark",
     "stream_exam_notices",
     "stream_metric_ingest",
     "stream_sender_text_stats",
+    "update_best_scores",
 ]

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from keywise import streaming
-from keywise.plans import messages, metrics
+from keywise.plans import exam_history, messages, metrics
 from keywise.plans.upsert import BestScoreStore, upsert_by_day
 from tests.conftest import data_dir, duck, rows_of
 
@@ -123,26 +123,86 @@ def test_streams_with_no_files_give_empty_tables(spark):
     assert streaming.stream_sender_text_stats(spark, landing, os.path.join(root, "s"), "ithos").count() == 0
 
 
-def test_compaction_keeps_the_newest_rows_and_streaming_continues(spark):
-    from pyspark.sql.types import StructType
+def _best(scores):
+    return rows_of(scores.where(~F.isnan("score")).groupBy("student_id").agg(F.max("score")).where("max(score) IS NOT NULL").collect())
 
-    folder = data_dir("sf0.001")
-    scores = spark.read.parquet(f"{folder}/exam_scores.parquet")
+
+def test_compaction_leaves_one_batch_and_streaming_continues(spark):
+    scores = spark.read.parquet(f"{data_dir('sf0.001')}/exam_scores.parquet")
     root = tempfile.mkdtemp(prefix="stream-compact-")
     landing = os.path.join(root, "landing")
+    early = F.col("received_at") < F.lit("2026-02-15").cast("timestamp_ntz")
     cut = F.col("received_at") < F.lit("2026-03-15").cast("timestamp_ntz")
-    _land(scores, landing, [cut])
-    first = streaming.stream_best_scores(spark, f"{landing}/*", EXAM_SCHEMA, root)
-    before = rows_of(first.collect())
-    schema = StructType.fromDDL("student_id bigint, best_score double")
-    last = streaming.compact(spark, f"{root}/table", f"{root}/checkpoint", ["student_id"], schema)
-    assert last is not None
-    assert rows_of(streaming.latest_per_key(spark, f"{root}/table", ["student_id"], schema).collect()) == before
-    _land(scores, landing, [cut, ~cut])
-    final = streaming.stream_best_scores(spark, f"{landing}/*", EXAM_SCHEMA, root)
-    sql = ("SELECT student_id, max(score) FROM exam_scores WHERE score IS NOT NULL AND NOT isnan(score) "
-           "GROUP BY student_id")
-    assert rows_of(final.collect()) == rows_of(duck(folder, sql, ["exam_scores"]))
+    _land(scores, landing, [early, cut & ~early])
+    table = streaming.update_best_scores(spark, f"{landing}/*", EXAM_SCHEMA, root)
+    assert len([f for f in os.listdir(table.path) if f.startswith("batch=")]) >= 2
+    # A compaction that stopped early left a snapshot without its marker.
+    spark.range(3).write.parquet(f"{root}/snapshots/9-stopped")
+    compared = streaming.compare_compaction(table, "best_score").collect()
+    assert rows_of((r.student_id, r.score_before) for r in compared) == _best(scores.where(cut))
+    assert all(r.score_before == r.score_after for r in compared)
+    assert not [f for f in os.listdir(table.path) if f.startswith("batch=")]
+    assert table.compact() == table.compact()
+    _land(scores, landing, [early, cut & ~early, ~cut])
+    assert rows_of(streaming.stream_best_scores(spark, f"{landing}/*", EXAM_SCHEMA, root).collect()) == _best(scores)
+
+
+def test_a_batch_written_but_not_committed_is_unseen_and_then_replayed_once(spark):
+    scores = spark.read.parquet(f"{data_dir('sf0.001')}/exam_scores.parquet")
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/metric_lines.parquet")
+    root = tempfile.mkdtemp(prefix="stream-replay-")
+    early = F.col("received_at") < F.lit("2026-03-15").cast("timestamp_ntz")
+    _land(scores, f"{root}/scores", [early, ~early])
+    lines.repartition(2).write.parquet(f"{root}/lines")
+
+    def uncommit(checkpoint):
+        last = max(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit())
+        for name in (f"{last}", f".{last}.crc"):
+            if os.path.exists(f"{checkpoint}/commits/{name}"):
+                os.remove(f"{checkpoint}/commits/{name}")
+
+    table = streaming.update_best_scores(spark, f"{root}/scores/*", EXAM_SCHEMA, f"{root}/best")
+    uncommit(table.checkpoint)
+    assert rows_of(table.read().collect()) == _best(scores.where(early))
+    again = streaming.stream_best_scores(spark, f"{root}/scores/*", EXAM_SCHEMA, f"{root}/best")
+    assert rows_of(again.collect()) == _best(scores)
+
+    readings = rows_of(streaming.stream_metric_ingest(spark, f"{root}/lines", f"{root}/metrics").collect())
+    uncommit(f"{root}/metrics/checkpoint")
+    assert rows_of(streaming.stream_metric_ingest(spark, f"{root}/lines", f"{root}/metrics").collect()) == readings
+
+
+def test_notice_log_takes_only_newly_due_notices(spark):
+    scores = spark.read.parquet(f"{data_dir('sf0.001')}/exam_scores.parquet")
+    students = spark.read.parquet(f"{data_dir('sf0.001')}/students.parquet")
+    emails = spark.read.parquet(f"{data_dir('sf0.001')}/student_emails.parquet")
+    log = os.path.join(tempfile.mkdtemp(prefix="notices-"), "log")
+    early = scores.where(F.col("received_at") < F.lit("2026-03-15").cast("timestamp_ntz"))
+    first = rows_of(exam_history.log_due_notices(students, emails, early, log).collect())
+    second = rows_of(exam_history.log_due_notices(students, emails, scores, log).collect())
+    assert len(second) > len(first) and set(first) < set(second)
+    assert second == rows_of(exam_history.due_notices(students, emails, scores).select("student_id", "notice", "due_at", "email").collect())
+    assert rows_of(exam_history.log_due_notices(students, emails, scores, log).collect()) == second
+
+
+def test_archive_takes_a_week_again_and_leaves_other_days_alone(spark):
+    moment = lambda text: datetime.fromisoformat(f"2026-02-{text}")
+    rows = [
+        (1, 4.0, moment("02 08:00"), moment("02 09:00")),
+        (1, 4.0, moment("02 08:00"), moment("02 09:00")),
+        (2, float("nan"), moment("03 08:00"), moment("04 09:00")),
+        (3, None, moment("03 08:00"), moment("10 09:00")),
+    ]
+    late = (4, 9.0, moment("01 08:00"), moment("04 10:00"))
+    archive = os.path.join(tempfile.mkdtemp(prefix="archive-"), "attempts")
+    files = lambda: {os.path.join(d, f) for d, _, names in os.walk(archive) for f in names if f.endswith(".parquet")}
+    assert exam_history.archive_by_exam_day(spark.createDataFrame(rows, EXAM_SCHEMA), archive).count() == 3
+    before = files()
+    assert exam_history.archive_by_exam_day(spark.createDataFrame(rows, EXAM_SCHEMA), archive).count() == 3
+    assert files() == before
+    again = exam_history.archive_by_exam_day(spark.createDataFrame([*rows, late], EXAM_SCHEMA), archive)
+    assert rows_of(again.select("student_id").collect()) == [(1,), (2,), (3,), (4,)]
+    assert before < files() and all("exam_day=2026-02-01" in f for f in files() - before)
 
 
 def test_watermarked_daily_counts_match_a_replay_of_the_rules(spark):
