@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keywise.llm import decontamination, mixing, near_dedup, tokens, toxicity
 from keywise.llm.queries import END_OF_DOCUMENT
-from keywise.llm.storage import stored
 from keywise.sources.tables import read_table
-from keywise.workspace import new_folder
+from keywise.workspace import new_folder, stored
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -14,8 +14,6 @@ from keywise.functions.text import (
     tagged_parts,
     token_hits,
     trim_space,
-    word_of,
-    words_of,
 )
 
 __all__ = [
@@ -35,6 +33,4 @@ __all__ = [
     "tagged_parts",
     "token_hits",
     "trim_space",
-    "word_of",
-    "words_of",
 ]

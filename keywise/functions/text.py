@@ -82,16 +82,6 @@ def token_hits(tokens: Column, word: str) -> Column:
     return F.size(F.filter(tokens, lambda t: t == F.lit(word)))
 
 
-def word_of(token: Column) -> Column:
-    """A token without its trailing commas and full stops, lower-cased."""
-    return F.lower(F.rtrim(token, F.lit(",.")))
-
-
-def words_of(tokens: Column) -> Column:
-    """Words of an array of tokens, empty results dropped."""
-    return F.filter(F.transform(tokens, word_of), lambda w: w != "")
-
-
 def capitalize_first(text: Column) -> Column:
     """Upper-case the first character only; the rest is unchanged
     (``initcap`` would change every word)."""

@@ -51,32 +51,6 @@ def best_row_per_key(
     )
 
 
-def aggregate_join(
-    fact: DataFrame,
-    dim: DataFrame,
-    on: str | Sequence[str],
-    aggs: Sequence[Column],
-    having: Column | None = None,
-    how: str = "inner",
-) -> DataFrame:
-    """Reduce ``fact`` per key, optionally keep keys passing ``having``, then
-    join ``dim``.  The join sees one row per key instead of every fact row."""
-    keys = [on] if isinstance(on, str) else list(on)
-    reduced = fact.groupBy(*keys).agg(*aggs)
-    if having is not None:
-        reduced = reduced.where(having)
-    return reduced.join(dim, keys, how)
-
-
-def join_all(frames: Sequence[DataFrame], on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Chain equi-joins of several inputs on one key; with ``inner`` a key
-    missing from any input is dropped and repeated keys multiply."""
-    result = frames[0]
-    for other in frames[1:]:
-        result = result.join(other, on, how)
-    return result
-
-
 def copartition(frames: Sequence[DataFrame], on: str | Sequence[str], partitions: int) -> list[DataFrame]:
     """Hash-partition every input alike on ``on`` so that joins and
     aggregates on that key that follow need no further shuffle."""

@@ -47,8 +47,7 @@ def tokenised(lines: DataFrame) -> DataFrame:
 def sender_words(lines: DataFrame) -> DataFrame:
     """One row per word occurrence: ``(sender, word)``.  Each body is
     lower-cased once, its pieces are exploded, and each piece loses its
-    trailing commas and full stops in flat generated code (the same words as
-    ``word_of`` applied to every token)."""
+    trailing commas and full stops in flat generated code."""
     lowered = messages(lines).select("sender", F.lower(F.col("body")).alias("_body"))
     pieces = lowered.select("sender", F.explode(F.split(F.col("_body"), " ", -1)).alias("_piece"))
     words = pieces.where(F.col("_piece") != "").select("sender", F.rtrim(F.col("_piece"), F.lit(",.")).alias("word"))

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from keywise.functions.speed import speed_tick
 from keywise.operators.band import band_join
+from keywise.operators.graph import components
 from keywise.operators.sketches import frequent_items
-from keywise.operators.topk import Order, number_within_groups, smallest_distinct, top_k, top_k_per_group
+from keywise.operators.topk import Order, number_within_groups, running_totals, smallest_distinct, top_k, top_k_per_group
 from keywise.plans import exams, laptops, messages
 from keywise.sources.writers import read_delimited
 
@@ -356,3 +357,20 @@ def test_smallest_distinct_with_heavy_repeats_stays_exact(spark):
     df = spark.createDataFrame(rows, "name string, value double").repartition(4)
     got = [(r.value, r.name) for r in smallest_distinct(df, 3, "value", "name").orderBy("rank").collect()]
     assert got == [(5.0, "c"), (6.0, "b"), (7.0, "a")]
+
+
+def test_components_of_a_chain(spark):
+    links = [(i, i + 1) for i in range(1, 40)] + [(100, 90), (95, 90)]
+    got = components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert {r.node: r.root for r in got} == {i: 1 for i in range(1, 41)} | {90: 90, 95: 90, 100: 90}
+
+
+def test_running_totals_of_a_group_cut_into_many_slices(spark):
+    rng = random.Random(3)
+    rows = [("hot" if i % 3 else f"g{i % 5}", i * 7 % 601, rng.randrange(9)) for i in range(600)]
+    df = spark.createDataFrame(rows, "g string, at int, n int")
+    got = running_totals(df, ["g"], ["at"], F.col("n"), partitions=7).collect()
+    expected = {
+        (g, at, n, sum(m for h, b, m in rows if h == g and b < at), sum(m for h, _, m in rows if h == g)) for g, at, n in rows
+    }
+    assert len(got) == len(rows) and {tuple(r) for r in got} == expected
