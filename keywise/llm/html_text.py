@@ -19,8 +19,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keywise.llm.storage import join_lookup, stored
+from keywise.llm.storage import join_lookup
 from keywise.llm.urls import split_url
+from keywise.workspace import stored
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)"""

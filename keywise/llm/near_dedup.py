@@ -25,8 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keywise.llm.storage import join_lookup, stored
+from keywise.llm.storage import join_lookup
 from keywise.llm.words import WHITE_SPACE, mix, shingle_sets
+from keywise.operators.graph import components
+from keywise.workspace import stored
 
 _TOKENS = 64
 _SMALL_NODE = 1000
@@ -182,32 +184,6 @@ def loose_links(classes: DataFrame, trees: int, least: int) -> DataFrame:
     return links.unionByName(crowded.select(F.col("set_key").alias("a"), F.col("least").alias("b")).where("a != b"))
 
 
-def components(links: DataFrame) -> DataFrame:
-    """``(node, root)`` for every node of the undirected ``links`` (a, b): the
-    smallest node that links lead to.
-
-    Each round points all neighbours of a node at the smallest of them, first
-    the larger ones, then the smaller ones; chains shrink by half or more.
-    """
-    edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links")
-    before = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % (1 << 40))).first()
-        if state == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
-            )
-        before = state
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        larger = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        larger = larger.where("a != b").distinct()
-        lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
-        smaller = larger.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        smaller = smaller.unionByName(lowest.select("a", F.col("low").alias("b")))
-        edges = stored(smaller.where("a != b").distinct(), "links")
-
-
 def _wanted_bits(keys: DataFrame) -> np.ndarray:
     """A fixed-size filter of set keys: one bit for the remainder of each."""
     place = F.pmod("set_key", F.lit(_FILTER_BITS)) + 1

@@ -1,5 +1,5 @@
-"""Steps shared by the operations: results kept in the shared folder, global
-order without a global task, and joins that broadcast only what is small."""
+"""Steps shared by the operations: global order without a global task, and
+joins that broadcast only what is small."""
 
 from __future__ import annotations
 
@@ -8,21 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keywise.workspace import new_folder
+from keywise.workspace import stored
 
 #: Rows of a lookup table that may be sent to every executor.
 BROADCAST_ROWS = 200_000
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet below the cluster's shared folder and read it
-    back: the plan above it is not run again, and losing an executor loses
-    none of it."""
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def join_lookup(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join with ``lookup`` (stored, unique keys).  It is broadcast only
     after its rows have been counted; a larger one is joined by shuffling."""

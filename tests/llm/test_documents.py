@@ -112,12 +112,6 @@ def test_crowded_nodes_and_large_clusters(spark, monkeypatch):
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == brute_components(rows, 2, 80)
 
 
-def test_components_of_a_chain(spark):
-    links = [(i, i + 1) for i in range(1, 40)] + [(100, 90), (95, 90)]
-    got = near_dedup.components(spark.createDataFrame(links, "a long, b long")).collect()
-    assert {r.node: r.root for r in got} == {i: 1 for i in range(1, 41)} | {90: 90, 95: 90, 100: 90}
-
-
 def test_dropping_duplicates_keeps_columns(spark):
     docs = documents(spark, [(1, "a b c d e f", "s"), (2, "A b c d e f", "s"), (3, "something else entirely", "s")])
     for kept, ids in ((near_dedup.drop_near_duplicates(docs), [1, 3]), (exact_dedup.drop_duplicates(docs), [2, 3])):
