@@ -7,18 +7,25 @@ distinct (score, taken_at) attempts, latest taken_at.
 Layout below the store folder::
 
     pairs/taken_week=<monday>/batch=<day>/   distinct attempts first seen in a batch
-    best/v=<day>/                      full table after merging that batch
+    best/batch=<day>/                  new rows of the students a batch changed
+    whole/<day>                        marker: that batch wrote all students
     _commits/<day>                     marker: the batch is committed
 
+Readers take each student's newest row since the last batch that wrote all
+students, which every 32nd does.  So a batch costs what it changes, and a
+reader never opens more than 32 batches.
+
 A batch writes only folders named after itself and is committed by its
 marker, written last.  The newest day may still be filling, so the next run
 merges it once more, as batch ``<day>+1`` and so on; that batch replaces the
 earlier ones of its day.  Days before it are sealed.  Re-running a batch
-rewrites the same folders, so a restarted job ends with the same table.  Telling a repeated attempt
-from a new one needs the attempts already seen; they are stored by the day
-they were taken, and a batch opens only the folders of the days it can
-touch (from its earliest taken day to its own day).  A batch's attempts are
-selected by a ``received_at`` range that the Parquet reader prunes with.
+rewrites the same folders, so a restarted job ends with the same table.
+
+Telling a repeated attempt from a new one needs the attempts already seen;
+they are stored by the week they were taken, and a batch opens only the
+folders of the weeks it can touch (from its earliest taken day to its own
+day).  A batch's attempts are selected by a ``received_at`` range that the
+Parquet reader prunes with.
 """
 
 from __future__ import annotations
@@ -36,6 +43,8 @@ from keywise.workspace import hadoop_fs, new_folder
 ID = "student_id"
 PAIR_SCHEMA = "student_id bigint, score double, taken_at timestamp_ntz"
 BEST_SCHEMA = "student_id bigint, best_score double, attempts bigint, last_taken_at timestamp_ntz"
+# Every so many batches, one writes all students.
+WHOLE_EVERY = 32
 
 
 def _day_and_run(batch: str) -> tuple[str, int]:
@@ -51,13 +60,14 @@ class BestScoreStore:
         self.root = root.rstrip("/")
         self._fs, _ = hadoop_fs(spark, self.root)
         self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        self._committed = self._read_commits()
+        self._committed = sorted(self._markers("_commits"), key=_day_and_run)
+        self._whole = set(self._markers("whole"))
 
-    def _read_commits(self) -> list[str]:
-        folder = self._path(f"{self.root}/_commits")
+    def _markers(self, kind: str) -> list[str]:
+        folder = self._path(f"{self.root}/{kind}")
         if not self._fs.exists(folder):
             return []
-        return sorted((status.getPath().getName() for status in self._fs.listStatus(folder)), key=_day_and_run)
+        return [status.getPath().getName() for status in self._fs.listStatus(folder)]
 
     def committed(self) -> list[str]:
         """The last committed batch of each day, oldest first (read once,
@@ -75,12 +85,22 @@ class BestScoreStore:
         self._fs.create(self._path(f"{self.root}/_commits/{batch}"), True).close()
         self._committed = sorted(set(self._committed) | {batch}, key=_day_and_run)
 
+    def _since_whole(self, before: str | None = None) -> list[str]:
+        """Committed batches of days before ``before``, from the last one that
+        wrote all students."""
+        done = [b for b in self.committed() if before is None or _day_and_run(b)[0] < before]
+        return done[max((i for i, b in enumerate(done) if b in self._whole), default=0) :]
+
     def table(self, before: str | None = None) -> DataFrame:
         """The stored table, or what it was before the day ``before``."""
-        done = [b for b in self.committed() if before is None or _day_and_run(b)[0] < before]
-        if not done:
+        batches = self._since_whole(before)
+        if not batches:
             return self.spark.createDataFrame([], BEST_SCHEMA)
-        return self.spark.read.schema(BEST_SCHEMA).parquet(f"{self.root}/best/v={done[-1]}")
+        folders = [f"{self.root}/best/batch={b}" for b in batches]
+        rows = self.spark.read.schema(BEST_SCHEMA + ", batch string").option("basePath", f"{self.root}/best").parquet(*folders)
+        values = ["best_score", "attempts", "last_taken_at"]
+        newest = rows.groupBy(ID).agg(F.max_by(F.struct(*values), "batch").alias("_row"))
+        return newest.select(ID, *[F.col(f"_row.{v}").alias(v) for v in values])
 
     def seen_pairs(self, before: str, first_taken_day: str) -> DataFrame:
         """Attempts stored by committed batches earlier than ``before`` and
@@ -113,7 +133,9 @@ class BestScoreStore:
             F.count(F.lit(1)).alias("_n"),
             F.max("taken_at").alias("_last"),
         )
-        merged = self.table(_day_and_run(batch)[0]).join(added, ID, "full").select(
+        day = _day_and_run(batch)[0]
+        whole = len(self._since_whole(day)) >= WHOLE_EVERY
+        merged = added.join(self.table(day), ID, "full" if whole else "left").select(
             ID,
             F.greatest("best_score", "_best").alias("best_score"),
             (F.coalesce(F.col("attempts"), F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0))).cast("bigint").alias("attempts"),
@@ -131,13 +153,16 @@ class BestScoreStore:
             )
 
         def write_table() -> None:
-            merged.write.mode("overwrite").parquet(f"{self.root}/best/v={batch}")
+            merged.write.mode("overwrite").parquet(f"{self.root}/best/batch={batch}")
 
         # The two writes are independent Spark jobs over the same inputs; they
         # run side by side, and the batch is committed only after both.
         with ThreadPoolExecutor(max_workers=2) as pool:
             for done in [pool.submit(write_pairs), pool.submit(write_table)]:
                 done.result()
+        if whole:
+            self._fs.create(self._path(f"{self.root}/whole/{batch}"), True).close()
+            self._whole.add(batch)
         self.commit(batch)
 
 

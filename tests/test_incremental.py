@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from keywise import streaming
-from keywise.plans import exam_history, messages, metrics
+from keywise.plans import exam_history, messages, metrics, upsert
 from keywise.plans.upsert import BestScoreStore, upsert_by_day
 from tests.conftest import data_dir, duck, rows_of
 
@@ -73,7 +73,8 @@ def test_sender_stats_stream_matches_batch(spark):
     assert rows_of(got.collect()) == rows_of(messages.sender_stats(lines).collect())
 
 
-def test_upsert_resumes_and_replays_without_change(spark):
+def test_upsert_resumes_and_replays_without_change(spark, monkeypatch):
+    monkeypatch.setattr(upsert, "WHOLE_EVERY", 4)
     folder = data_dir("sf0.001")
     scores = spark.read.parquet(f"{folder}/exam_scores.parquet").where(
         F.col("received_at") < F.lit("2026-02-05").cast("timestamp_ntz")
