@@ -9,7 +9,9 @@
    Pairs that look similar tie classes into loose clusters.
 3. A loose cluster holds every class that could be linked with another of its
    members.  The full sets of its classes are brought together and compared
-   exactly; a cluster too large for one task is compared in pairs of blocks.
+   exactly.  A cluster too large for one task is cut into blocks, which share
+   a few pilot sets; most of a family of near copies becomes one component
+   there, and only sets outside it are compared with the whole cluster.
 4. Links make components, and a component keeps its smallest document.
 
 A pair at similarity 0.8 goes unnoticed in step 2 with a probability of about
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keywise.llm.storage import join_lookup
@@ -35,6 +37,8 @@ _SMALL_NODE = 1000
 _DEPTH = 6
 #: A task compares at most so many sets and about so many shingles at once.
 _BLOCK_SETS, _BLOCK_SHINGLES = 2048, 2_000_000
+#: One in so many sets of a block's worth is compared with every block.
+_PILOTS = 8
 _FILTER_BITS = 1 << 26
 
 _draw = np.random.default_rng(80_231)
@@ -143,9 +147,10 @@ def _groups(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[pa.Tab
 _LINKS = "a long, b long"
 
 
-def _links(keys: np.ndarray, label: np.ndarray) -> pa.RecordBatch:
-    """Each member of a component with the component's first member."""
-    own = label != np.arange(len(label))
+def _links(keys: np.ndarray, label: np.ndarray, before: np.ndarray | None = None) -> pa.RecordBatch:
+    """Each member of a component with the component's first member, where
+    the labels ``before`` do not say so already."""
+    own = label != (np.arange(len(label)) if before is None else before)
     return pa.RecordBatch.from_arrays([pa.array(keys[own]), pa.array(keys[label[own]])], ["a", "b"])
 
 
@@ -214,13 +219,14 @@ def full_sets(docs: DataFrame, keys: DataFrame, length: int, text: str) -> DataF
     return docs.select(docs[text].alias("text")).mapInArrow(collect, "set_key long, shingles binary")
 
 
-def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Component number of each set under 100 * intersection >= percent * union."""
+def similar_sets(sets: list[np.ndarray], percent: int, known: np.ndarray) -> np.ndarray:
+    """Component number of each set under 100 * intersection >= percent * union.
+    Sets with the same number in ``known`` are in one component already."""
     sizes = np.array([len(s) for s in sets])
     first = np.cumsum(sizes) - sizes
     _, shingles = np.unique(np.concatenate(sets), return_inverse=True)
     marked = np.zeros(shingles.max() + 1, np.int32)
-    label = np.arange(len(sets))
+    label = known.copy()
     for i in range(len(sets) - 1):
         small, large = np.minimum(sizes, sizes[i]), np.maximum(sizes, sizes[i])
         if not ((label[i + 1 :] != label[i]) & (100 * small >= percent * large)[i + 1 :]).any():
@@ -236,29 +242,63 @@ def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return label
 
 
-def exact_links(docs: DataFrame, classes: DataFrame, clusters: DataFrame, length: int, percent: int, text: str) -> DataFrame:
-    """Links of the loose ``clusters`` (node, root) that hold on the full sets."""
-    members = stored(clusters.join(classes.select("set_key", "n_shingles"), clusters["node"] == F.col("set_key")).drop("node"), "members")
-    blocks = F.ceil(F.greatest(F.count("*") / _BLOCK_SETS, F.sum("n_shingles") / _BLOCK_SHINGLES))
-    placed = members.join(members.groupBy("root").agg(blocks.cast("int").alias("blocks")), "root")
-    own = F.pmod(F.xxhash64("set_key"), "blocks").cast("int")
-    placed = placed.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    # With several blocks, a block alone is compared along with each of the others.
-    placed = placed.where("blocks = 1 or own != other").select(
-        "set_key", "root", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")
-    )
+def compare_sets(docs: DataFrame, placed: DataFrame, length: int, percent: int, text: str) -> DataFrame:
+    """Links that hold on the full sets within each group (root, x, y) of
+    ``placed``, whose rows also have a set_key and the component (part) known so far."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches, ["root", "x", "y"]):
             keys, where = np.unique(group["set_key"].to_numpy(), return_index=True)
-            if len(keys) > 1:
-                sets = [np.frombuffer(s, np.uint64) for s in group["shingles"].take(pa.array(where)).to_pylist()]
-                yield _links(keys, similar_sets(sets, percent))
-
-    together = placed.join(full_sets(docs, members, length, text), "set_key")
+            _, part, members = np.unique(group["part"].to_numpy()[where], return_inverse=True, return_counts=True)
+            if len(members) > 1:
+                # The largest component comes last: its sets need no comparison with each other.
+                order = np.lexsort((part, members[part]))
+                _, first, part = np.unique(part[order], return_index=True, return_inverse=True)
+                sets = [np.frombuffer(s, np.uint64) for s in group["shingles"].take(pa.array(where[order])).to_pylist()]
+                yield _links(keys[order], similar_sets(sets, percent, first[part]), first[part])
+
+    together = placed.join(full_sets(docs, placed, length, text), "set_key")
     return together.repartition("root", "x", "y").sortWithinPartitions("root", "x", "y").mapInArrow(compare, _LINKS)
 
 
+def exact_links(docs: DataFrame, classes: DataFrame, clusters: DataFrame, length: int, percent: int, text: str) -> DataFrame:
+    """Links of the loose ``clusters`` (node, root) that hold on the full sets."""
+    members = stored(clusters.join(classes.select("set_key", "n_shingles"), clusters["node"] == F.col("set_key")).drop("node"), "members")
+
+    def in_blocks(rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of blocks of each row's cluster and the row's own block."""
+        blocks = F.ceil(F.greatest(F.count("*") / _BLOCK_SETS, F.sum("n_shingles") / _BLOCK_SHINGLES)).cast("int")
+        counted = rows.join(rows.groupBy("root").agg(blocks.alias(name)), "root")
+        return counted.withColumn(f"own_{name}", F.pmod(F.xxhash64("set_key"), name).cast("int"))
+
+    def every(name: str) -> Column:
+        return F.sequence(F.lit(0), F.col(name) - 1)
+
+    # Every block alone, with the same pilots: an eighth of a block.
+    members = in_blocks(members, "blocks")
+    pilot = F.pmod(F.xxhash64("set_key", F.lit(1)), F.col("blocks") * _PILOTS) == 0
+    alone = F.explode(F.when(pilot, every("blocks")).otherwise(F.array("own_blocks")))
+    placed = members.select("set_key", "root", F.col("set_key").alias("part"), alone.alias("x"), F.lit(0).alias("y"))
+    links = stored(compare_sets(docs, stored(placed, "blocks"), length, percent, text), "set-links")
+
+    # In a cluster of several blocks, those outside its largest component meet all others.
+    crowded = stored(members.where("blocks > 1"), "crowded")
+    if crowded.isEmpty():
+        return links
+    parts = components(links.join(crowded.select(F.col("set_key").alias("a")), "a", "left_semi")).withColumnRenamed("node", "set_key")
+    crowded = crowded.join(parts.withColumnRenamed("root", "part"), "set_key", "left").withColumn("part", F.coalesce("part", "set_key"))
+    crowded = stored(crowded, "parts")
+    sizes = crowded.groupBy("root", "part").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("root").agg(F.max(F.struct("n", "part"))["part"].alias("largest"))
+    outside = stored(in_blocks(crowded.join(largest, "root").where("part != largest").drop("largest"), "others"), "outside")
+    if outside.isEmpty():
+        return links
+    rest = outside.select("set_key", "root", "part", F.col("own_others").alias("x"), F.explode(every("blocks")).alias("y"))
+    whole = crowded.join(outside.select("root", "others").distinct(), "root")
+    whole = whole.select("set_key", "root", "part", F.explode(every("others")).alias("x"), F.col("own_blocks").alias("y"))
+    return links.unionByName(compare_sets(docs, stored(rest.unionByName(whole), "block-pairs"), length, percent, text))
+
+
 def link_near_duplicates(
     docs: DataFrame,
     length: int = 5,

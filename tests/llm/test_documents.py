@@ -101,13 +101,15 @@ def test_near_duplicates(spark, corpus, length):
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == brute_components(corpus, length, 80)
 
 
-def test_crowded_nodes_and_large_clusters(spark, monkeypatch):
-    """One family of near copies beyond the limits of a node and of a block."""
+@pytest.mark.parametrize("changed", [0.01, 0.03, 0.05])
+def test_crowded_nodes_and_large_clusters(spark, monkeypatch, changed):
+    """One family of near copies beyond the limits of a node and of a block:
+    nearly all linked, in one large and many small components, or hardly linked."""
     monkeypatch.setattr(near_dedup, "_SMALL_NODE", 8)
     monkeypatch.setattr(near_dedup, "_BLOCK_SETS", 10)
     rng = random.Random(1)
     base = [f"w{i}" for i in range(60)]
-    rows = [(i, " ".join(w if rng.random() > 0.05 else f"x{rng.random()}" for w in base), "s") for i in range(70)]
+    rows = [(i, " ".join(w if rng.random() > changed else f"x{rng.random()}" for w in base), "s") for i in range(70)]
     got = near_dedup.link_near_duplicates(documents(spark, rows), length=2).collect()
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == brute_components(rows, 2, 80)
 
