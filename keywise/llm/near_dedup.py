@@ -15,7 +15,8 @@
 4. Links make components, and a component keeps its smallest document.
 
 A pair at similarity 0.8 goes unnoticed in step 2 with a probability of about
-one in ten thousand, more similar pairs less often.
+one in ten thousand, however many sets share their nodes, and more similar
+pairs less often.
 """
 
 from __future__ import annotations
@@ -34,7 +35,9 @@ from keywise.workspace import stored
 
 _TOKENS = 64
 _SMALL_NODE = 1000
-_DEPTH = 6
+#: Tokens by which a node branches, from the root of each tree down.  Two sets
+#: at similarity 0.8 part on every way to the last level once in ten thousand.
+_WIDTHS = (2, 4, 3, 1, 1, 1)
 #: A task compares at most so many sets and about so many shingles at once.
 _BLOCK_SETS, _BLOCK_SHINGLES = 2048, 2_000_000
 #: One in so many sets of a block's worth is compared with every block.
@@ -171,9 +174,9 @@ def compare_sketches(nodes: DataFrame, least: int) -> DataFrame:
 
 def loose_links(classes: DataFrame, trees: int, least: int) -> DataFrame:
     """Links between classes (set_key, tokens) that may be similar."""
-    nodes = branch(classes.withColumn("node", F.lit(0).cast("long")), trees, 2)
+    nodes = branch(classes.withColumn("node", F.lit(0).cast("long")), trees, _WIDTHS[0])
     links = None
-    for depth in range(1, _DEPTH + 1):
+    for depth in range(1, len(_WIDTHS) + 1):
         nodes = stored(nodes, "nodes")
         sizes = nodes.groupBy("node").agg(F.count("*").alias("members"), F.min("set_key").alias("least"))
         large = stored(sizes.where(F.col("members") > _SMALL_NODE), "large-nodes")
@@ -183,8 +186,8 @@ def loose_links(classes: DataFrame, trees: int, least: int) -> DataFrame:
         if large.isEmpty():
             return links
         crowded = sized.where("members is not null")
-        if depth < _DEPTH:
-            nodes = branch(crowded.select("node", "set_key").join(classes, "set_key"), 1, 2 if depth == 1 else 1)
+        if depth < len(_WIDTHS):
+            nodes = branch(crowded.select("node", "set_key").join(classes, "set_key"), 1, _WIDTHS[depth])
     # Many sets that share this many tokens are one family: link them all with one.
     return links.unionByName(crowded.select(F.col("set_key").alias("a"), F.col("least").alias("b")).where("a != b"))
 

@@ -114,6 +114,20 @@ def test_crowded_nodes_and_large_clusters(spark, monkeypatch, changed):
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == brute_components(rows, 2, 80)
 
 
+def test_similar_sets_meet_below_crowded_nodes(spark, monkeypatch):
+    """Pairs that agree in 51 of 64 tokens, with every shared node too large to compare."""
+    monkeypatch.setattr(near_dedup, "_SMALL_NODE", 1)
+    rng, rows = np.random.default_rng(5), []
+    for i in range(2000):
+        tokens = rng.integers(0, 2**32, 64, dtype=np.uint32)
+        rows.append((2 * i, tokens.tobytes()))
+        tokens[rng.permutation(64)[:13]] = rng.integers(0, 2**32, 13, dtype=np.uint32)
+        rows.append((2 * i + 1, tokens.tobytes()))
+    links = near_dedup.loose_links(spark.createDataFrame(rows, "set_key long, tokens binary"), 4, 40)
+    met = {r.b // 2 for r in links.distinct().collect() if r.a // 2 == r.b // 2}
+    assert len(met) >= 1998
+
+
 def test_dropping_duplicates_keeps_columns(spark):
     docs = documents(spark, [(1, "a b c d e f", "s"), (2, "A b c d e f", "s"), (3, "something else entirely", "s")])
     for kept, ids in ((near_dedup.drop_near_duplicates(docs), [1, 3]), (exact_dedup.drop_duplicates(docs), [2, 3])):
