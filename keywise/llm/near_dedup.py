@@ -43,6 +43,7 @@ _BLOCK_SETS, _BLOCK_SHINGLES = 2048, 2_000_000
 #: One in so many sets of a block's worth is compared with every block.
 _PILOTS = 8
 _FILTER_BITS = 1 << 26
+_RECENT_SETS = 1 << 16
 
 _draw = np.random.default_rng(80_231)
 _FACTORS = _draw.integers(0, 2**32, _TOKENS, dtype=np.uint32) | np.uint32(1)
@@ -203,23 +204,25 @@ def _wanted_bits(keys: DataFrame) -> np.ndarray:
 
 
 def full_sets(docs: DataFrame, keys: DataFrame, length: int, text: str) -> DataFrame:
-    """``(set_key, shingles)`` of the classes in ``keys``, from the texts."""
+    """``(set_key, shingles)`` of the classes in ``keys``, one row for each, from the texts."""
     wanted = docs.sparkSession.sparkContext.broadcast(_wanted_bits(keys))  # 8 MB at any scale
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, last = wanted.value, None
+        bits = wanted.value
+        sent: dict[int, int] = {}  # a task sends most copies once; the others meet their twins below
         for batch in batches:
             keys, sets = [], []
             for own in shingle_sets(batch["text"], WHITE_SPACE, length):
                 key = set_key(own)
                 place = key % _FILTER_BITS
-                if len(own) and key != last and bits[place >> 3] >> (place & 7) & 1:
+                if len(own) and sent.get(key % _RECENT_SETS) != key and bits[place >> 3] >> (place & 7) & 1:
                     keys.append(key)
                     sets.append(own.tobytes())
-                    last = key
+                    sent[key % _RECENT_SETS] = key
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(sets, pa.binary())], ["set_key", "shingles"])
 
-    return docs.select(docs[text].alias("text")).mapInArrow(collect, "set_key long, shingles binary")
+    sets = docs.select(docs[text].alias("text")).mapInArrow(collect, "set_key long, shingles binary")
+    return sets.dropDuplicates(["set_key"])
 
 
 def similar_sets(sets: list[np.ndarray], percent: int, known: np.ndarray) -> np.ndarray:

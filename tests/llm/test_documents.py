@@ -128,6 +128,12 @@ def test_similar_sets_meet_below_crowded_nodes(spark, monkeypatch):
     assert len(met) >= 1998
 
 
+def test_copies_send_their_set_once(spark):
+    docs = documents(spark, [(i, f"text number {i % 2} in many copies", "s") for i in range(60)])
+    keys = near_dedup.set_profiles(docs, 2, "doc_id", "text").select("set_key").distinct()
+    assert near_dedup.full_sets(docs, keys, 2, "text").count() == 2
+
+
 def test_dropping_duplicates_keeps_columns(spark):
     docs = documents(spark, [(1, "a b c d e f", "s"), (2, "A b c d e f", "s"), (3, "something else entirely", "s")])
     for kept, ids in ((near_dedup.drop_near_duplicates(docs), [1, 3]), (exact_dedup.drop_duplicates(docs), [2, 3])):
