@@ -6,6 +6,11 @@ outside links and known page furniture, and the page votes for the path of
 its best one, written as tags and classes without numbers.  The path with most
 votes on a host is then read on all of its pages, so a page with a short
 article and a long advert still gives its article.
+
+Furniture is known by its tag or by words in its names, and such words also
+name wrappers of whole pages (``content-sidebar-wrap``).  So furniture stays in
+the paths as marked steps, and where a marked wrapper holds the page's main
+text, the page votes for a path inside it.
 """
 
 from __future__ import annotations
@@ -39,6 +44,7 @@ INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp small span"
     " strike strong sub sup time tt u var wbr".split()
 )
+VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in an element's class, id or role that mark it as page furniture.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus"
@@ -49,8 +55,8 @@ FURNITURE_NAMES = frozenset(
 
 def blocks(html: str) -> Iterator[tuple[str, str, int]]:
     """``(container path, text, characters in links)`` of a page's text blocks
-    outside page furniture, in page order."""
-    open_tags: list[tuple[str, str | None]] = []  # a path of None: inside furniture
+    in page order.  Steps of the path that are page furniture begin with ``!``."""
+    open_tags: list[tuple[str, str]] = []
     parts: list[str] = []
     linked, link_start, size, at = 0, None, 0, 0
 
@@ -63,7 +69,7 @@ def blocks(html: str) -> Iterator[tuple[str, str, int]]:
         linked = size = 0
 
     for m in _TAG.finditer(html):
-        if (not open_tags or open_tags[-1][1] is not None) and m.start() > at:
+        if m.start() > at:
             parts.append(html[at : m.start()])
             size += m.start() - at
             if link_start is not None:
@@ -75,14 +81,16 @@ def blocks(html: str) -> Iterator[tuple[str, str, int]]:
         closing = bool(m["end"] or m["end2"])
         if tag == "a":
             link_start = None if closing else at
-        if tag in INLINE_TAGS and not (open_tags and open_tags[-1][1] is None):
-            if closing or not m["attributes"] or not _furniture(m["attributes"]):
-                if not closing or all(t != tag for t, _ in open_tags):
-                    continue
         if tag == "br":
             parts.append(" ")
             continue
+        names = m["attributes"] or ""
+        is_open = any(t == tag for t, _ in open_tags)
+        if tag in INLINE_TAGS and not is_open and (closing or tag in VOID_TAGS or not names or not _furniture(names)):
+            continue
         yield from block()
+        if tag in VOID_TAGS:
+            continue
         if closing:
             for i in range(len(open_tags) - 1, -1, -1):
                 if open_tags[i][0] == tag:
@@ -92,16 +100,15 @@ def blocks(html: str) -> Iterator[tuple[str, str, int]]:
         if tag == "body":
             open_tags.clear()
         above = open_tags[-1][1] if open_tags else ""
-        names = m["attributes"] or ""
-        if above is None:
-            if tag == open_tags[-1][0]:
-                open_tags.append((tag, None))
-        elif tag in FURNITURE_TAGS or tag not in ("html", "body", "main", "article") and _furniture(names):
-            open_tags.append((tag, None))
+        # An article may be named after its topic, but among furniture it can be a comment.
+        by_name = tag not in ("html", "body", "main") and (tag != "article" or "/!" in above)
+        if tag in FURNITURE_TAGS or by_name and _furniture(names):
+            open_tags.append((tag, f"{above}/!{_general(tag, names)}"))
         elif tag in CONTAINERS:
             open_tags.append((tag, f"{above}/{_general(tag, names)}"))
-    if not open_tags or open_tags[-1][1] is not None:
-        parts.append(html[at:])
+        elif is_open:
+            open_tags.append((tag, above))
+    parts.append(html[at:])
     yield from block()
 
 
@@ -120,12 +127,45 @@ def _general(tag: str, attributes: str) -> str:
     return ".".join([tag, *sorted(set(names))])
 
 
+def _main_zone(page: list[tuple[str, str, int]]) -> str:
+    """The marked wrapper that holds the page's main text; mostly there is none (``""``).
+
+    That takes an article or ``main`` with more unlinked text than there is
+    outside furniture, where no other article is, or ten times that text in
+    containers of any kind.  Long comments below a short text have neither.
+    """
+    inside: dict[str, int] = defaultdict(int)
+    articles: dict[str, int] = defaultdict(int)
+    for path, text, linked in page:
+        zone, steps = _split(path)
+        if not zone or steps and not _FIXED.search(zone):
+            inside[zone] += len(text) - linked
+            if _ARTICLE.search(steps):
+                articles[zone] += len(text) - linked
+    plain = inside.pop("", 0)
+    found = [z for z, n in inside.items() if n > 10 * plain or articles[z] > plain and not articles[""]]
+    return max(found, key=lambda z: (inside[z], z), default="")
+
+
+_ARTICLE = re.compile(r"/(?:article|main)(?![^./])")
+_FIXED = re.compile(r"/!(?:aside|button|dialog|footer|header|menu|nav|select)(?![^./])")
+
+
+def _split(path: str) -> tuple[str, str]:
+    """A path up to its last marked step, and the steps below that."""
+    mark = path.rfind("/!")
+    end = path.find("/", mark + 1) if mark >= 0 else 0
+    return (path, "") if end < 0 else (path[:end], path[end:])
+
+
 def best_path(page: list[tuple[str, str, int]]) -> tuple[str | None, int]:
     """The container path with most unlinked text; half of a container's text
     also counts for the one around it.  None for a page without text."""
+    zone = _main_zone(page)
     scores: dict[str, float] = defaultdict(float)
     for path, text, linked in page:
-        weight = float(len(text) - linked)
+        own, path = _split(path)
+        weight = float(len(text) - linked) if own == zone else 0.0
         while weight >= 1:
             scores[path] += weight
             if not path:
@@ -134,12 +174,14 @@ def best_path(page: list[tuple[str, str, int]]) -> tuple[str | None, int]:
     if not scores:
         return None, 0
     path = max(scores, key=lambda p: (scores[p], p))
-    return path, int(scores[path])
+    return zone + path, int(scores[path])
 
 
 def text_under(page: list[tuple[str, str, int]], path: str | None) -> str:
-    """The blocks in the containers at ``path``, one per line."""
-    return "\n".join(text for p, text, _ in page if path is not None and (p == path or p.startswith(path + "/")))
+    """The blocks in the containers at ``path`` outside furniture in them, one per line."""
+    if path is None:
+        return ""
+    return "\n".join(text for p, text, _ in page if (p == path or p.startswith(path + "/")) and "/!" not in p[len(path) :])
 
 
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:

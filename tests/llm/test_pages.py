@@ -54,3 +54,26 @@ def test_main_text_follows_the_host(spark):
     assert (got[5].text, got[6].text, got[7].text) == ("", "", "plain words é")
     assert all(r.n_chars == len(r.text) for r in got.values())
     assert html_text.extract_main_text(pages.limit(0)).count() == 0
+
+
+STORY = "<p>" + "A sentence of the story that the page was made for. " * 5
+
+
+@pytest.mark.parametrize(
+    "body",
+    [
+        '<div class="content-sidebar-wrap"><div class="entry">{}</div><div class="sidebar"><p>Other things</div></div>',
+        '<form action="/"><nav>Menu</nav><div class="entry">{}</div></form>',
+        '<p>Site of stories</p><div class="has-sidebar"><article>{}</article></div>',
+        '<div class="entry"><img class="banner" src="x"><hr class="ad">{}</div>',
+    ],
+)
+def test_text_in_marked_wrappers_and_after_void_elements(body):
+    found = list(html_text.blocks(page(body.format(STORY))))
+    assert html_text.text_under(found, html_text.best_path(found)[0]) == STORY[3:].strip()
+
+
+def test_long_comments_are_not_the_main_text():
+    comments = '<div id="comments"><article class="comment"><div>{0}</div></article><div class="comment"><div>{0}</div></div></div>'
+    found = list(html_text.blocks(page(f'<div class="entry">{STORY}</div>' + comments.format(STORY * 4))))
+    assert html_text.text_under(found, html_text.best_path(found)[0]) == STORY[3:].strip()
