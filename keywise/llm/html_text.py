@@ -158,14 +158,39 @@ def _split(path: str) -> tuple[str, str]:
     return (path, "") if end < 0 else (path[:end], path[end:])
 
 
+def _whole(path: str, texts: dict[str, int]) -> str:
+    """The article or ``main`` around ``path``.  Where there is none, the
+    outermost container below the body that adds a quarter or more to the
+    unlinked ``texts`` (by path), or anything to a quote, section or table."""
+    for tag in ("article", "main"):
+        if m := re.search(rf"/{tag}(?![^./])", path):
+            end = path.find("/", m.end())
+            return path if end < 0 else path[:end]
+
+    def under(top: str) -> int:
+        return sum(n for p, n in texts.items() if p == top or p.startswith(top + "/"))
+
+    above = path.rpartition("/")[0]
+    while above and not re.search(r"/body(?:\.[^/]*)?$", above):
+        held = under(path)
+        added = under(above) - held
+        if 4 * added >= held or added and re.search(r"/(?:blockquote|center|section|table)(?:\.[^/]*)?$", path):
+            path = above
+        above = above.rpartition("/")[0]
+    return path
+
+
 def best_path(page: list[tuple[str, str, int]]) -> tuple[str | None, int]:
-    """The container path with most unlinked text; half of a container's text
-    also counts for the one around it.  None for a page without text."""
+    """The container path with most unlinked text, or that of the whole it is
+    a part of; half of a container's text also counts for the one around it.
+    None for a page without text."""
     zone = _main_zone(page)
     scores: dict[str, float] = defaultdict(float)
+    texts: dict[str, int] = defaultdict(int)
     for path, text, linked in page:
         own, path = _split(path)
         weight = float(len(text) - linked) if own == zone else 0.0
+        texts[path] += int(weight)
         while weight >= 1:
             scores[path] += weight
             if not path:
@@ -174,7 +199,7 @@ def best_path(page: list[tuple[str, str, int]]) -> tuple[str | None, int]:
     if not scores:
         return None, 0
     path = max(scores, key=lambda p: (scores[p], p))
-    return zone + path, int(scores[path])
+    return zone + _whole(path, texts), int(scores[path])
 
 
 def text_under(page: list[tuple[str, str, int]], path: str | None) -> str:

@@ -77,3 +77,18 @@ def test_long_comments_are_not_the_main_text():
     comments = '<div id="comments"><article class="comment"><div>{0}</div></article><div class="comment"><div>{0}</div></div></div>'
     found = list(html_text.blocks(page(f'<div class="entry">{STORY}</div>' + comments.format(STORY * 4))))
     assert html_text.text_under(found, html_text.best_path(found)[0]) == STORY[3:].strip()
+
+
+@pytest.mark.parametrize(
+    "body",
+    [
+        '<article><section class="intro">{0}</section><section class="body">{0}{0}</section></article>',
+        '<main><p>First words<blockquote>{0}</blockquote></main>',
+        '<div class="post"><div class="intro">{0}</div><div class="body">{0}{0}</div></div>',
+        '<div class="post"><p>First words<table><tr><td>{0}</table></div>',
+    ],
+)
+def test_all_parts_of_an_article_are_read(body):
+    found = list(html_text.blocks(page(body.format(STORY) + '<div class="box"><p>Another thing</div>')))
+    text = html_text.text_under(found, html_text.best_path(found)[0])
+    assert text == "\n".join(t for _, t, _ in found if t != "Another thing")
