@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keywise.llm.storage import ROW, numbered
 from keywise.workspace import stored
 
 _CELLS = 1 << 16
@@ -63,6 +64,7 @@ def mix_sources(
     key: str = "doc_id",
     text: str = "text",
     source: str = "source",
+    row: str | None = None,
 ) -> DataFrame:
     """One row per document: ``key``, source, size, source_size, target, copies, taken.
 
@@ -70,11 +72,16 @@ def mix_sources(
     many words that is.  Within a source, the documents with one more copy
     are the first in a seeded random order that fill the target, so the words
     taken miss it by at most half a document.  Rows that agree in key, source
-    and size get the same number of copies.  A null source is a source of its
-    own, and an empty document adds no words.
+    and size get the same number of copies, unless ``row`` names a column that
+    numbers the rows: then each counts by itself, and the result has that
+    column too.  A null source is a source of its own, and an empty document
+    adds no words.
     """
-    rows = docs.select(docs[key].alias("key"), docs[source].alias("source"), word_count(docs[text]).alias("size"))
-    order = F.xxhash64(F.lit(seed), "key", "size")
+    number = [docs[row].alias("_row")] if row else []
+    # Hashes pass over nulls: only rows without a key are ordered by their text.
+    unnamed = [F.when(docs[key].isNull(), F.xxhash64(docs[text])).alias("_unnamed")] if row else []
+    rows = docs.select(docs[key].alias("key"), docs[source].alias("source"), word_count(docs[text]).alias("size"), *number, *unnamed)
+    order = F.xxhash64(F.lit(seed), "key", "size", *(["_unnamed"] if row else []))
     rows = stored(rows.select("*", order.alias("_order"), F.pmod(order, F.lit(_CELLS)).alias("_cell")), "sizes")
 
     # A source's random order is cut into cells.  Totals per cell give each
@@ -94,9 +101,8 @@ def mix_sources(
     )
     placed = placed.join(targets, F.col("_in").eqNullSafe(F.col("_source")))
 
-    upto = F.sum("size").over(
-        Window.partitionBy("source", "_cell").orderBy("_order", "key").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    in_cell = Window.partitionBy("source", "_cell").orderBy("_order", "key", *(["_row"] if row else []))
+    upto = F.sum("size").over(in_cell.rangeBetween(Window.unboundedPreceding, Window.currentRow))
     mixed = rows.withColumn("_upto", upto).join(
         placed, F.col("source").eqNullSafe(F.col("_in")) & (F.col("_cell") == F.col("_at"))
     )
@@ -104,16 +110,17 @@ def mix_sources(
     copies = (F.col("_whole") + once_more.cast("int")).cast("long")
     return mixed.select(
         F.col("key").alias(key), "source", "size", "source_size", "target",
-        copies.alias("copies"), (copies * F.col("size")).alias("taken"),
+        copies.alias("copies"), (copies * F.col("size")).alias("taken"), *([F.col("_row").alias(row)] if row else []),
     )
 
 
 def mixed_documents(docs: DataFrame, key: str = "doc_id", **settings) -> DataFrame:
     """The mix itself: ``docs`` with each row repeated as often as it is taken.
 
-    Rows are matched by key, so keys must be distinct and not null."""
-    copies = mix_sources(docs, key=key, **settings).where("copies > 0").select(F.col(key).alias("_key"), "copies")
+    Keys may repeat or be null: rows are matched by a number of their own."""
+    rows = numbered(docs)
+    copies = mix_sources(rows, key=key, row=ROW, **settings).where("copies > 0").select(F.col(ROW).alias("_key"), "copies")
     names = [f"c{i}" for i in range(len(docs.columns))]
-    joined = docs.toDF(*names).join(copies, F.col(names[docs.columns.index(key)]) == F.col("_key"))
+    joined = rows.toDF(*names, ROW).join(copies, F.col(ROW) == F.col("_key"))
     repeated = joined.select(*names, F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select(*names).toDF(*docs.columns)

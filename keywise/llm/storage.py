@@ -14,6 +14,15 @@ from keywise.workspace import stored
 BROADCAST_ROWS = 200_000
 
 
+#: The column that ``numbered`` adds.
+ROW = "_row_number"
+
+
+def numbered(df: DataFrame) -> DataFrame:
+    """Store ``df`` with a distinct number for each row, which stays the same however often it is read."""
+    return stored(df.select("*", F.monotonically_increasing_id().alias(ROW)), "numbered")
+
+
 def join_lookup(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join with ``lookup`` (stored, unique keys).  It is broadcast only
     after its rows have been counted; a larger one is joined by shuffling."""

@@ -177,6 +177,18 @@ def test_mixed_documents_repeat_rows(spark):
     assert Counter(r.doc_id for r in mixed.collect()) == Counter({k: n for k, n in plan.items() if n})
 
 
+def test_repeated_and_missing_keys(spark):
+    rows = [(7, "one text that has its row twice", "s0")] * 2 + [(None, "a text without any key at all", "s1")] * 2 + [(8, "A text without any key at all", "s1")]
+    left = near_dedup.drop_near_duplicates(documents(spark, rows)).collect()
+    assert sorted(r.doc_id for r in left) == [7, 8]
+
+    rows = [(7, "a b c", "s0")] * 20 + [(None, f"d e f{i}", "s1") for i in range(20)] + [(i, "g h i", "s2") for i in range(100, 120)]
+    docs = documents(spark, rows)
+    target = {r.source: r.target for r in mixing.mix_sources(docs).collect()}
+    taken = Counter(r.source for r in mixing.mixed_documents(docs).collect())
+    assert all(abs(3 * taken[s] - t) <= 1.5 for s, t in target.items())
+
+
 def test_hilbert_neighbours_differ_in_one_step():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     place = sharding.hilbert_index(cells, 3)
