@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keywise.llm import decontamination, exact_dedup, html_text, mixing, near_dedup, quality, sharding, tokens, toxicity, urls
+from keywise.llm import decontamination, exact_dedup, html_text, mixing, near_dedup, phrases, quality, sharding, tokens, toxicity, urls
 from keywise.sources.tables import read_table
 from keywise.workspace import new_folder
 
@@ -86,3 +86,8 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of up to four words that most look like one expression, by language."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))

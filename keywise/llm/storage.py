@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from keywise.workspace import stored
 
 #: Rows of a lookup table that may be sent to every executor.
 BROADCAST_ROWS = 200_000
+_FILTER_BITS = 1 << 26
 
 
 #: The column that ``numbered`` adds.
@@ -31,6 +33,23 @@ def join_lookup(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFr
     return df.join(lookup, list(keys), "left")
 
 
+def key_filter(keys: DataFrame, key: str) -> np.ndarray:
+    """A filter of the long column ``key`` in 8 MB, however many keys there
+    are: one bit for the remainder of each (see ``in_filter``)."""
+    place = F.pmod(key, F.lit(_FILTER_BITS)) + 1
+    rows = keys.groupBy(F.bitmap_bucket_number(place)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place))).collect()
+    bits = np.zeros(_FILTER_BITS // 8, np.uint8)
+    for bucket, part in rows:
+        bits[(bucket - 1) * len(part) : bucket * len(part)] = np.frombuffer(part, np.uint8)
+    return bits
+
+
+def in_filter(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which 64-bit ``keys`` may be in the filter: all that are, and few others while it is sparse."""
+    place = keys.astype(np.uint64) & np.uint64(_FILTER_BITS - 1)
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
 def totals_before(rows: DataFrame, part: str, amount: Column) -> tuple[DataFrame, int]:
     """``(part, before)``: the total ``amount`` in all lower-numbered parts of
     ``rows``, and the grand total.  Parts are partitions of a finished write,

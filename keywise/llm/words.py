@@ -41,7 +41,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=4)
-def _powers(base: int, log_size: int) -> np.ndarray:
+def powers(base: int, log_size: int) -> np.ndarray:
     out = np.full(1 << log_size, base, dtype=np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
@@ -66,7 +66,7 @@ class Words:
     def beginnings(self, size: int) -> np.ndarray:
         """Hashes of the first ``size`` bytes of each word; 0 for shorter words."""
         ends = np.minimum(self.starts + size, self.ends)
-        found = mix((self.sums[ends] - self.sums[self.starts]) * _powers(_INVERSE, max(20, len(self.data).bit_length()))[self.starts])
+        found = mix((self.sums[ends] - self.sums[self.starts]) * powers(_INVERSE, max(20, len(self.data).bit_length()))[self.starts])
         return np.where(self.ends - self.starts >= size, found + np.uint64(size), np.uint64(0))
 
 
@@ -98,8 +98,8 @@ def hash_words(
     ends = np.flatnonzero(w > after[1:]) + 1
     size = max(20, int(n).bit_length())
     sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum((_FOLDED_VALUES if fold else _BYTE_VALUES)[data] * _powers(_BASE, size)[:n], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _powers(_INVERSE, size)[starts])
+    np.cumsum((_FOLDED_VALUES if fold else _BYTE_VALUES)[data] * powers(_BASE, size)[:n], out=sums[1:])
+    hashes = mix((sums[ends] - sums[starts]) * powers(_INVERSE, size)[starts])
     return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets), offsets, sums)
 
 
