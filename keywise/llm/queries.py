@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keywise.llm import decontamination, exact_dedup, html_text, mixing, near_dedup, phrases, quality, sharding, tokens, toxicity, urls
+from keywise.llm import decontamination, exact_dedup, html_text, mixing, near_dedup, pair_index, phrases, quality, sharding, tokens, toxicity, urls
 from keywise.sources.tables import read_table
 from keywise.workspace import new_folder
 
@@ -91,3 +91,13 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The phrases of up to four words that most look like one expression, by language."""
     return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def encoded_and_decoded(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's token ids, and the text they stand for, as digests."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoded = pair_index.encode_texts(read_table(spark, tables_dir, "documents"), tokenizer)
+    return pair_index.decode_ids(encoded, tokenizer).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
