@@ -26,9 +26,14 @@ from tokenizers import Tokenizer
 from keywise.llm.words import WHITE_SPACE, words_in_pieces
 
 #: Runs of texts (about a megabyte each) whose words are merged together.
-_PIECES_AT_ONCE = 16
+_PIECES_AT_ONCE = 8
 #: Letters (1) and punctuation (2) are looked up apart.  An apostrophe may start a contraction, so it stays with both.
 _KINDS = np.array([0 if b > 127 or chr(b).isdigit() or b == 39 else 1 if chr(b).isalpha() else 2 for b in range(256)], np.uint8)
+#: Words that a task remembers with their ids.
+_KNOWN_WORDS = 1 << 20
+#: The characters by which byte-level tokenizers write the bytes 0 to 255.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
 
 
 class PairEncoder:
@@ -41,7 +46,7 @@ class PairEncoder:
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        parsed = json.loads(definition)
+        parsed = json.loads(definition)  # read again here, because the library does not show a tokenizer's rules
         model, vocabulary = parsed["model"], parsed["model"]["vocab"]
         if parsed["decoder"] is not None or model["type"] != "BPE" or parsed["post_processor"] is not None:
             raise ValueError("expected a BPE tokenizer without decoder and post-processor")
@@ -66,6 +71,7 @@ class PairEncoder:
         single = [chr(c) for c in range(512)]
         self.symbols = np.array([vocabulary.get(c, -1) for c in single])
         self.last_symbols = np.array([vocabulary.get(c + suffix, -1) for c in single])
+        self._forget()
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the rule for each pair of symbols; -1 where there is none."""
@@ -101,8 +107,10 @@ class PairEncoder:
             index[rank] = places.tolist()
         while heap:
             rank = heappop(heap)
-            at = np.unique(np.array(index.pop(rank)))
-            at = at[(ids[at] == self.left[rank]) & (ids[after[at]] == self.right[rank])]
+            at = np.sort(np.array(index.pop(rank)))
+            valid = (ids[at] == self.left[rank]) & (ids[after[at]] == self.right[rank])
+            valid[1:] &= at[1:] != at[:-1]
+            at = at[valid]
             if self.left[rank] == self.right[rank] and len(at) > 1:
                 # In a run of equal symbols, the first two merge, then the next two.
                 chained = np.concatenate([[False], after[at[:-1]] == at[1:]])
@@ -113,7 +121,7 @@ class PairEncoder:
                 ids[at], ids[absorbed] = self.merged[rank], -1
                 after[at] = after[absorbed]
                 before[after[at]] = at
-                add(np.unique(np.concatenate([before[at], at])))
+                add(np.concatenate([before[at], at]))
         return ids[:end]
 
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -121,11 +129,13 @@ class PairEncoder:
         pieces, owner = [], []
         normalize, split = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
         for i, word in enumerate(words):
-            if word.isalpha():  # ASCII letters only
-                pieces.append(word.decode().lower())
+            text = word.decode()
+            low = text.lower()
+            if low.isalpha() and max(low) < "\u0250":  # Latin letters need none of the library's normalising and splitting
+                pieces.append(low if low.isascii() else low.encode().decode("latin-1").translate(_BYTE_CHARACTERS))
                 owner.append(i)
             else:
-                for piece, _ in split(normalize(word.decode())):
+                for piece, _ in split(normalize(text)):
                     pieces.append(piece)
                     owner.append(i)
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
@@ -139,6 +149,24 @@ class PairEncoder:
         alive = ids >= 0
         return ids[alive].astype(np.uint32), np.bincount(np.repeat(np.array(owner), sizes)[alive], minlength=len(words))
 
+    def _forget(self) -> None:
+        self.known, self.firsts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        """Encode the words that are not known yet; ``known`` stays sorted."""
+        if len(self.known) > _KNOWN_WORDS:
+            self._forget()
+        hashes, where = np.unique(hashes, return_index=True)
+        new = ~np.isin(hashes, self.known, assume_unique=True)
+        ids, sizes = self.encode_words([words[i] for i in where[new].tolist()])
+        firsts = len(self.ids) + np.cumsum(sizes) - sizes
+        known = np.concatenate([self.known, hashes[new]])
+        order = np.argsort(known)
+        self.known = known[order]
+        self.firsts, self.sizes = np.concatenate([self.firsts, firsts])[order], np.concatenate([self.sizes, sizes])[order]
+        self.ids = np.concatenate([self.ids, ids])
+
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
         """``(first, ids)`` for runs of consecutive texts."""
         special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
@@ -146,22 +174,21 @@ class PairEncoder:
         held, hashes, words, begin = [], [], [], 0
         for _, last, w in words_in_pieces(texts, WHITE_SPACE, kinds=_KINDS):
             raw = w.data.tobytes()
-            own, where = np.unique(w.hashes, return_index=True)
+            own, where, each = np.unique(w.hashes, return_index=True, return_inverse=True)
             hashes.append(own)
             words += [raw[a:b] for a, b in zip(w.starts[where].tolist(), w.ends[where].tolist())]
             marked = {}
             if any(m in raw for m in marks):
                 all_texts = [raw[a:b] for a, b in zip(w.offsets[:-1].tolist(), w.offsets[1:].tolist())]
                 marked = {i: t.decode() for i, t in enumerate(all_texts) if any(m in t for m in marks)}
-            held.append((w.hashes, w.bounds, marked))
+            held.append((own, each, w.bounds, marked))
             if len(held) < _PIECES_AT_ONCE and last < len(texts):
                 continue
-            known, where = np.unique(np.concatenate(hashes), return_index=True)
-            ids, sizes = self.encode_words([words[i] for i in where.tolist()])
-            firsts = np.cumsum(sizes) - sizes
+            self._learn(np.concatenate(hashes), words)
             found = []
-            for own, bounds, marked in held:
-                at = np.searchsorted(known, own)
+            known, firsts, sizes, ids = self.known, self.firsts, self.sizes, self.ids
+            for own, each, bounds, marked in held:
+                at = np.searchsorted(known, own)[each]
                 total = np.concatenate([[0], np.cumsum(sizes[at])])
                 flat = ids[np.repeat(firsts[at] - total[:-1], sizes[at]) + np.arange(total[-1])]
                 run = [flat[a:b] for a, b in zip(total[bounds[:-1]].tolist(), total[bounds[1:]].tolist())]

@@ -6,10 +6,10 @@ to one of its occurrences.  Only the frequent ones are then read back from the
 texts at their pointers, and everything after that works on a small table of
 phrases.
 
-1. Words and pairs are counted in a first pass over the texts.  A longer phrase
-   can only be frequent if all pairs in it are, so the second pass leaves out
-   most of them, by a filter of fixed size.
-2. Every occurrence also carries a second, independent check value.  Where one
+1. A first pass over the texts counts the fingerprints of words and pairs.  A
+   longer phrase can only be frequent if all pairs in it are, so the second pass
+   counts few others, by a filter of fixed size, and adds the pointers.
+2. There every occurrence also carries a second, independent check value.  Where one
    fingerprint has several, different phrases share it, and these are counted
    again by their text.
 3. The frequent phrases are scored against their parts.
@@ -36,7 +36,7 @@ _SEPARATORS = b" \t" + PIECE_ENDS
 _ENDS_PIECE = np.isin(np.arange(256), list(PIECE_ENDS))
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Occurrences that a task sorts and adds up before Spark sees them.
-_AT_ONCE = 1 << 21
+_AT_ONCE = 1 << 20
 
 _WORD_BASE, _CHECK_BASE = 0xD1342543DE82EF95, 0xAF251AF3B0F025B5
 _CHECK_VALUES = np.random.default_rng(11_047).integers(1, 2**63, 256, dtype=np.uint64)[np.frombuffer(_FOLD, np.uint8)]
@@ -91,45 +91,72 @@ def _grams(batch: pa.RecordBatch, bits: int) -> Iterator[tuple[int, Grams]]:
 
 
 def _summed(rows: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    """One row per fingerprint: its count, lowest and highest check value, and first pointer."""
+    """One row per fingerprint: its count, lowest and highest check value, and a pointer."""
     key, check, at, n = (np.concatenate(column) for column in zip(*rows))
-    order = np.argsort(key, kind="stable")
-    key = key[order]
-    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[: len(key)])
-    columns = [key[first]]
-    if len(key):
-        check = check[order].astype(np.int64)  # signed, as Spark compares them
-        columns += [np.add.reduceat(n[order], first), np.minimum.reduceat(check, first), np.maximum.reduceat(check, first), at[order][first]]
-    else:
-        columns *= 5
+    order = np.argsort(key)
+    key, check = key[order], check[order].astype(np.int64)  # signed, as Spark compares them
+    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else order
+    sums = [f.reduceat(c, first) if len(key) else c for f, c in ((np.add, n[order]), (np.minimum, check), (np.maximum, check))]
+    columns = [key[first], *sums, at[order][first]]
     return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["fingerprint", "n", "low", "high", "at"])
 
 
-def count_grams(texts: DataFrame, sizes: range, least: int, bits: int, pairs: np.ndarray | None = None) -> DataFrame:
-    """Fingerprints with ``least`` or more occurrences: fingerprint, n, low,
-    high, at.  Size 0 stands for all words of a language.  With ``pairs``,
-    runs that hold a pair outside that filter are left out."""
-    shared = texts.sparkSession.sparkContext.broadcast(pairs)
+def frequent_pairs(texts: DataFrame, least: int, bits: int) -> DataFrame:
+    """Fingerprints of the words and word pairs with ``least`` or more occurrences."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, held = [], 0
+
+        def summed() -> pa.RecordBatch:
+            found = np.sort(np.concatenate(keys))
+            first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]])) if len(found) else np.zeros(0, np.int64)
+            n = np.diff(first, append=len(found))
+            return pa.RecordBatch.from_arrays([pa.array(found[first].astype(np.int64)), pa.array(n)], ["fingerprint", "n"])
+
+        for batch in batches:
+            for _, g in _grams(batch, bits):
+                keys += [g.fingerprints(g.starts(size), size) for size in (1, 2)]
+                held += len(keys[-1]) + len(keys[-2])
+                if held >= _AT_ONCE:
+                    yield summed()
+                    keys, held = [], 0
+        if keys:
+            yield summed()
+
+    # Tasks have added up what they can; another partial sum on their side would only take memory.
+    counts = texts.select("text", "group", "place").mapInArrow(count, "fingerprint long, n long").repartition("fingerprint")
+    return stored(counts.groupBy("fingerprint").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("fingerprint"), "frequent")
+
+
+def count_grams(texts: DataFrame, frequent: np.ndarray, longest: int, least: int, bits: int) -> DataFrame:
+    """All fingerprints with ``least`` or more occurrences: fingerprint, n,
+    low, high, at.  Size 0 stands for all words of a language.  Words and pairs
+    outside the filter ``frequent``, and longer runs that hold such a pair, are
+    left out."""
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
         for batch in batches:
             for _, g in _grams(batch, bits):
-                known = np.ones(len(g.text), bool)
-                if shared.value is not None:
-                    starts = g.starts(2)
-                    known = np.zeros(len(g.text), bool)
-                    known[starts] = in_filter(shared.value, g.fingerprints(starts, 2))
-                for size in sizes:
-                    if size:
+                per_text = np.diff(g.words.bounds)
+                known = np.zeros(len(g.text) + longest, bool)
+                for size in range(longest + 1):
+                    if size == 0:
+                        starts, n = g.words.bounds[:-1][per_text > 0], per_text[per_text > 0]
+                        keys = g.fingerprints(starts, size)
+                    else:
                         starts = g.starts(size)
-                        for k in range(size - 1 if shared.value is not None else 0):
+                        for k in range(size - 1 if size > 2 else 0):
                             starts = starts[known[starts + k]]
+                        keys = g.fingerprints(starts, size)
+                        if size <= 2:
+                            hit = in_filter(shared.value, keys)
+                            starts, keys = starts[hit], keys[hit]
+                        if size == 2:
+                            known[starts] = True
                         n = np.ones(len(starts), np.int64)
-                    else:
-                        per_text = np.diff(g.words.bounds)
-                        starts, n = g.words.bounds[:-1][per_text > 0], per_text[per_text > 0]
-                    rows.append((g.fingerprints(starts, size), g.check_values(starts, size), g.at[starts], n))
+                    rows.append((keys, g.check_values(starts, size), g.at[starts], n))
                     held += len(starts)
                 if held >= _AT_ONCE:
                     yield _summed(rows)
@@ -138,7 +165,7 @@ def count_grams(texts: DataFrame, sizes: range, least: int, bits: int, pairs: np
             yield _summed(rows)
 
     counts = texts.select("text", "group", "place").mapInArrow(count, "fingerprint long, n long, low long, high long, at long")
-    summed = counts.groupBy("fingerprint").agg(
+    summed = counts.repartition("fingerprint").groupBy("fingerprint").agg(
         F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"), F.min("at").alias("at")
     )
     return stored(summed.where(F.col("n") >= least), "fingerprints")
@@ -183,9 +210,8 @@ def frequent_phrases(
     texts = docs.select(
         docs[text].alias("text"), language.alias("lang"), F.xxhash64(language).alias("group"), F.xxhash64(docs[key]).alias("place")
     )
-    short = count_grams(texts, range(3), least, bits)
-    pairs = key_filter(short.where("fingerprint & 7 = 2"), "fingerprint")
-    counted = short.unionByName(count_grams(texts, range(3, longest + 1), least, bits, pairs)) if longest > 2 else short
+    frequent = key_filter(frequent_pairs(texts, least, bits), "fingerprint")
+    counted = count_grams(texts, frequent, longest, least, bits)
     one = counted.where("low = high")
     spelled = spell(texts, one, longest, bits, everywhere=False).drop("n")
     phrases = spelled.join(one, ["fingerprint", "low", "at"]).dropDuplicates(["fingerprint"]).select("lang", "phrase", "n")

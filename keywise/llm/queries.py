@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keywise.llm import decontamination, exact_dedup, html_text, mixing, near_dedup, pair_index, phrases, quality, sharding, tokens, toxicity, urls
 from keywise.sources.tables import read_table
-from keywise.workspace import new_folder
+from keywise.workspace import new_folder, stored
 
 END_OF_DOCUMENT = 2
 
@@ -96,7 +96,8 @@ def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_and_decoded(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's token ids, and the text they stand for, as digests."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    encoded = pair_index.encode_texts(read_table(spark, tables_dir, "documents"), tokenizer)
+    # Stored in between, so that no task runs the workers of both steps at once.
+    encoded = stored(pair_index.encode_texts(read_table(spark, tables_dir, "documents"), tokenizer), "ids")
     return pair_index.decode_ids(encoded, tokenizer).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
