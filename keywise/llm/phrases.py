@@ -6,10 +6,11 @@ to one of its occurrences.  Only the frequent ones are then read back from the
 texts at their pointers, and everything after that works on a small table of
 phrases.
 
-1. A first pass over the texts counts the fingerprints of words and pairs.  A
-   longer phrase can only be frequent if all pairs in it are, so the second pass
-   counts few others, by a filter of fixed size, and adds the pointers.
-2. There every occurrence also carries a second, independent check value.  Where one
+1. The fingerprints of words and pairs are counted first.  A longer phrase can
+   only be frequent if its parts are, so the passes for three words and more
+   count few others, by a filter of fixed size.
+2. The last of these passes adds the pointers, for frequent phrases only.
+   There every occurrence also carries a second, independent check value.  Where one
    fingerprint has several, different phrases share it, and these are counted
    again by their text.
 3. The frequent phrases are scored against their parts.
@@ -76,6 +77,15 @@ class Grams:
         value = mix(run_values(self.words.hashes, _WORD_BASE, starts, starts + size) ^ self.group[starts])
         return value >> np.uint64(64 - self.bits) << np.uint64(3) | np.uint64(size)
 
+    def within(self, starts: np.ndarray, size: int, parts: np.ndarray) -> np.ndarray:
+        """Which runs have both of their parts that are one word shorter in the filter ``parts``."""
+        return in_filter(parts, self.fingerprints(starts, size - 1)) & in_filter(parts, self.fingerprints(starts + 1, size - 1))
+
+    def texts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The first word of each text that has one, and the number of its words."""
+        n = np.diff(self.words.bounds)
+        return self.words.bounds[:-1][n > 0], n[n > 0]
+
     def check_values(self, starts: np.ndarray, size: int) -> np.ndarray:
         return mix(run_values(self.checks, _CHECK_BASE, starts, starts + size) + self.group[starts])
 
@@ -90,37 +100,37 @@ def _grams(batch: pa.RecordBatch, bits: int) -> Iterator[tuple[int, Grams]]:
         yield first, Grams(w, text, group[first:last][text], at, bits)
 
 
-def _summed(rows: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    """One row per fingerprint: its count, lowest and highest check value, and a pointer."""
-    key, check, at, n = (np.concatenate(column) for column in zip(*rows))
-    order = np.argsort(key)
-    key, check = key[order], check[order].astype(np.int64)  # signed, as Spark compares them
-    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else order
-    sums = [f.reduceat(c, first) if len(key) else c for f, c in ((np.add, n[order]), (np.minimum, check), (np.maximum, check))]
-    columns = [key[first], *sums, at[order][first]]
-    return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["fingerprint", "n", "low", "high", "at"])
+def _firsts(keys: np.ndarray) -> np.ndarray:
+    """Where each different key of a sorted array begins."""
+    return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
 
 
-def frequent_pairs(texts: DataFrame, least: int, bits: int) -> DataFrame:
-    """Fingerprints of the words and word pairs with ``least`` or more occurrences."""
+def frequent_runs(texts: DataFrame, sizes: tuple[int, ...], least: int, bits: int, parts: np.ndarray | None = None) -> DataFrame:
+    """Fingerprints of the runs of ``sizes`` words with ``least`` or more
+    occurrences.  With ``parts``, both runs that are one word shorter have to be in that filter."""
+    shared = texts.sparkSession.sparkContext.broadcast(parts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, held = [], 0
+        keys, held = [np.zeros(0, np.uint64)], 0
 
         def summed() -> pa.RecordBatch:
             found = np.sort(np.concatenate(keys))
-            first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]])) if len(found) else np.zeros(0, np.int64)
+            first = _firsts(found)
             n = np.diff(first, append=len(found))
             return pa.RecordBatch.from_arrays([pa.array(found[first].astype(np.int64)), pa.array(n)], ["fingerprint", "n"])
 
         for batch in batches:
             for _, g in _grams(batch, bits):
-                keys += [g.fingerprints(g.starts(size), size) for size in (1, 2)]
-                held += len(keys[-1]) + len(keys[-2])
-                if held >= _AT_ONCE:
+                for size in sizes:
+                    starts = g.starts(size)
+                    if shared.value is not None:
+                        starts = starts[g.within(starts, size, shared.value)]
+                    keys.append(g.fingerprints(starts, size))
+                    held += len(starts)
+                if held >= 4 * _AT_ONCE:
                     yield summed()
                     keys, held = [], 0
-        if keys:
+        if held:
             yield summed()
 
     # Tasks have added up what they can; another partial sum on their side would only take memory.
@@ -128,41 +138,47 @@ def frequent_pairs(texts: DataFrame, least: int, bits: int) -> DataFrame:
     return stored(counts.groupBy("fingerprint").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("fingerprint"), "frequent")
 
 
+def _summed(rows: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """One entry per fingerprint: its count, lowest and highest check value, and first pointer."""
+    key, *columns = (np.concatenate(column) for column in zip(*rows))
+    order = np.argsort(key)
+    first = _firsts(key[order])
+    sums = zip((np.add, np.minimum, np.maximum, np.minimum), columns)
+    return key[order][first], *(f.reduceat(c[order], first) if len(first) else c for f, c in sums)
+
+
 def count_grams(texts: DataFrame, frequent: np.ndarray, longest: int, least: int, bits: int) -> DataFrame:
     """All fingerprints with ``least`` or more occurrences: fingerprint, n,
-    low, high, at.  Size 0 stands for all words of a language.  Words and pairs
-    outside the filter ``frequent``, and longer runs that hold such a pair, are
-    left out."""
+    low, high, at.  Size 0 stands for all words of a language.  Runs outside
+    the filter ``frequent`` are left out, and the ``longest`` ones if their parts are."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
         for batch in batches:
             for _, g in _grams(batch, bits):
-                per_text = np.diff(g.words.bounds)
-                known = np.zeros(len(g.text) + longest, bool)
                 for size in range(longest + 1):
                     if size == 0:
-                        starts, n = g.words.bounds[:-1][per_text > 0], per_text[per_text > 0]
-                        keys = g.fingerprints(starts, size)
+                        starts, n = g.texts()
                     else:
                         starts = g.starts(size)
-                        for k in range(size - 1 if size > 2 else 0):
-                            starts = starts[known[starts + k]]
-                        keys = g.fingerprints(starts, size)
-                        if size <= 2:
-                            hit = in_filter(shared.value, keys)
-                            starts, keys = starts[hit], keys[hit]
-                        if size == 2:
-                            known[starts] = True
+                        filtered = g.within(starts, size, shared.value) if 2 < size == longest else in_filter(shared.value, g.fingerprints(starts, size))
+                        starts = starts[filtered]
                         n = np.ones(len(starts), np.int64)
-                    rows.append((keys, g.check_values(starts, size), g.at[starts], n))
+                    check = g.check_values(starts, size).astype(np.int64)  # signed, as Spark compares them
+                    rows.append((g.fingerprints(starts, size), n, check, check, g.at[starts].astype(np.int64)))
                     held += len(starts)
                 if held >= _AT_ONCE:
-                    yield _summed(rows)
-                    rows, held = [], 0
+                    rows = [_summed(rows)]
+                    held = len(rows[0][0])
+                    if 2 * held >= _AT_ONCE:
+                        yield _batch(rows[0])
+                        rows, held = [], 0
         if rows:
-            yield _summed(rows)
+            yield _batch(_summed(rows))
+
+    def _batch(columns: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["fingerprint", "n", "low", "high", "at"])
 
     counts = texts.select("text", "group", "place").mapInArrow(count, "fingerprint long, n long, low long, high long, at long")
     summed = counts.repartition("fingerprint").groupBy("fingerprint").agg(
@@ -183,8 +199,7 @@ def spell(texts: DataFrame, wanted: DataFrame, longest: int, bits: int, everywhe
             for first, g in _grams(batch, bits):
                 w, raw = g.words, g.words.data.tobytes().translate(_FOLD)
                 for size in range(longest + 1):
-                    bounds = w.bounds[:-1][np.diff(w.bounds) > 0]
-                    starts = g.starts(size) if size else bounds
+                    starts = g.starts(size) if size else g.texts()[0]
                     keys = g.fingerprints(starts, size)
                     hit = in_filter(shared.value, keys if everywhere else keys ^ g.at[starts])
                     starts, keys = starts[hit], keys[hit]
@@ -210,8 +225,10 @@ def frequent_phrases(
     texts = docs.select(
         docs[text].alias("text"), language.alias("lang"), F.xxhash64(language).alias("group"), F.xxhash64(docs[key]).alias("place")
     )
-    frequent = key_filter(frequent_pairs(texts, least, bits), "fingerprint")
-    counted = count_grams(texts, frequent, longest, least, bits)
+    frequent = frequent_runs(texts, (1, 2), least, bits)
+    for size in range(3, longest):
+        frequent = frequent.unionByName(frequent_runs(texts, (size,), least, bits, key_filter(frequent, "fingerprint")))
+    counted = count_grams(texts, key_filter(frequent, "fingerprint"), longest, least, bits)
     one = counted.where("low = high")
     spelled = spell(texts, one, longest, bits, everywhere=False).drop("n")
     phrases = spelled.join(one, ["fingerprint", "low", "at"]).dropDuplicates(["fingerprint"]).select("lang", "phrase", "n")

@@ -13,7 +13,7 @@ from keywise.workspace import stored
 
 #: Rows of a lookup table that may be sent to every executor.
 BROADCAST_ROWS = 200_000
-_FILTER_BITS = 1 << 26
+_FILTER_DIGITS = 26
 
 
 #: The column that ``numbered`` adds.
@@ -35,10 +35,11 @@ def join_lookup(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFr
 
 def key_filter(keys: DataFrame, key: str) -> np.ndarray:
     """A filter of the long column ``key`` in 8 MB, however many keys there
-    are: one bit for the remainder of each (see ``in_filter``)."""
-    place = F.pmod(key, F.lit(_FILTER_BITS)) + 1
-    rows = keys.groupBy(F.bitmap_bucket_number(place)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place))).collect()
-    bits = np.zeros(_FILTER_BITS // 8, np.uint8)
+    are: two bits for each, found by different digits of it (see ``in_filter``)."""
+    digits = F.explode(F.array(F.col(key), F.shiftright(key, _FILTER_DIGITS))).alias("digits")
+    place = F.pmod("digits", F.lit(1 << _FILTER_DIGITS)) + 1
+    rows = keys.select(digits).groupBy(F.bitmap_bucket_number(place)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place))).collect()
+    bits = np.zeros((1 << _FILTER_DIGITS) // 8, np.uint8)
     for bucket, part in rows:
         bits[(bucket - 1) * len(part) : bucket * len(part)] = np.frombuffer(part, np.uint8)
     return bits
@@ -46,8 +47,11 @@ def key_filter(keys: DataFrame, key: str) -> np.ndarray:
 
 def in_filter(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which 64-bit ``keys`` may be in the filter: all that are, and few others while it is sparse."""
-    place = keys.astype(np.uint64) & np.uint64(_FILTER_BITS - 1)
-    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    found = np.ones(len(keys), bool)
+    for shift in (0, _FILTER_DIGITS):
+        place = keys >> np.uint64(shift) & np.uint64((1 << _FILTER_DIGITS) - 1)
+        found &= (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    return found
 
 
 def totals_before(rows: DataFrame, part: str, amount: Column) -> tuple[DataFrame, int]:
