@@ -6,7 +6,9 @@
    probability equal to their similarity.  In several independent trees, a
    node branches its members by tokens chosen for that node, until nodes are
    small; the members of a small node are all compared by a 64-token sketch.
-   Pairs that look similar tie classes into loose clusters.
+   A node that stays crowded is mostly one family of near copies: its members
+   are compared in blocks with shared pilots, and only those outside the family
+   meet all blocks.  Pairs that look similar tie classes into loose clusters.
 3. A loose cluster holds every class that could be linked with another of its
    members.  The full sets of its classes are brought together and compared
    exactly.  A cluster too large for one task is cut into blocks, which share
@@ -28,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keywise.llm.storage import ROW, join_lookup, numbered
+from keywise.llm.storage import ROW, in_filter, join_lookup, key_filter, numbered
 from keywise.llm.words import WHITE_SPACE, mix, shingle_sets
 from keywise.operators.graph import components
 from keywise.workspace import stored
@@ -42,7 +44,8 @@ _WIDTHS = (2, 4, 3, 1, 1, 1)
 _BLOCK_SETS, _BLOCK_SHINGLES = 2048, 2_000_000
 #: One in so many sets of a block's worth is compared with every block.
 _PILOTS = 8
-_FILTER_BITS = 1 << 26
+#: Rows that comparing a crowded node's odd members with all others may take, per member.
+_ROWS_PER_MEMBER = 8
 _RECENT_SETS = 1 << 16
 
 _draw = np.random.default_rng(80_231)
@@ -158,19 +161,68 @@ def _links(keys: np.ndarray, label: np.ndarray, before: np.ndarray | None = None
     return pa.RecordBatch.from_arrays([pa.array(keys[own]), pa.array(keys[label[own]])], ["a", "b"])
 
 
-def compare_sketches(nodes: DataFrame, least: int) -> DataFrame:
-    """Links within each node between sketches that agree in ``least`` tokens."""
+def _similar(group: pa.Table, least: int) -> np.ndarray:
+    """Which of the group's sketches agree in ``least`` tokens, as a matrix."""
+    apart = np.zeros((len(group), len(group)), np.uint64)
+    for p in _matrix(group["sketch"], np.uint64, 4).T:
+        apart |= p[:, None] ^ p
+    return np.bitwise_count(apart) <= _TOKENS - least
+
+
+def compare_sketches(nodes: DataFrame, least: int, by: tuple[str, ...] = ("node",)) -> DataFrame:
+    """Links within each group of rows between sketches that agree in ``least`` tokens."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, ["node"]):
+        for group in _groups(batches, list(by)):
             if len(group) > 1:
-                planes = _matrix(group["sketch"], np.uint64, 4).T
-                apart = np.zeros((len(group), len(group)), np.uint64)
-                for p in planes:
-                    apart |= p[:, None] ^ p
-                yield _links(group["set_key"].to_numpy(), _joined(np.bitwise_count(apart) <= _TOKENS - least))
+                yield _links(group["set_key"].to_numpy(), _joined(_similar(group, least)))
+
+    return nodes.select(*by, "set_key", "sketch").repartition(*by).sortWithinPartitions(*by).mapInArrow(compare, _LINKS)
+
+
+def compare_crowded(crowded: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+    """Links within nodes too large for one task, and the nodes that stay open.
+
+    A node's members are compared in blocks, each with the same pilots.  Most
+    of a crowded node is one family of near copies, which the pilots tie
+    together across blocks.  Only members outside it then meet all blocks.  A
+    node where that would take more than a few rows per member stays open.
+    """
+    blocks = F.ceil(F.col("members") / _SMALL_NODE).cast("int")
+    crowded = crowded.withColumns({"blocks": blocks, "own": F.pmod(F.xxhash64("set_key"), blocks).cast("int")})
+    pilot = F.pmod(F.xxhash64("set_key", F.lit(1)), F.col("blocks") * _PILOTS) == 0
+    block = F.explode(F.when(pilot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("own"))).alias("block")
+    placed = crowded.select("node", "set_key", "sketch", pilot.alias("pilot"), "own", block)
 
-    return nodes.repartition("node").sortWithinPartitions("node").mapInArrow(compare, _LINKS)
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches, ["node", "block"]):
+            keys, pilots = group["set_key"].to_numpy(), np.flatnonzero(group["pilot"].to_numpy())
+            similar = _similar(group, least)
+            label = _joined(similar)
+            family = -1
+            if len(pilots):  # the same one in all blocks of the node
+                family = label[pilots[np.bincount(_joined(similar[np.ix_(pilots, pilots)])).argmax()]]
+            outside = keys[(label != family) & (group["own"].to_numpy() == group["block"].to_numpy())]
+            found = pa.Table.from_batches([_links(keys, label), pa.RecordBatch.from_arrays([pa.array(outside), pa.array(outside)], ["a", "b"])])
+            yield from found.append_column("node", pa.array(np.full(len(found), group["node"][0].as_py()))).to_batches()
+
+    order = ["node", "block", "set_key"]
+    found = placed.repartition("node", "block").sortWithinPartitions(*order).mapInArrow(compare, f"{_LINKS}, node long")
+    found = stored(found, "crowded-nodes")
+    links = found.where("a != b").select("a", "b")
+    outside = found.where("a = b").select("node", F.col("a").alias("set_key"))
+    others = stored(outside.groupBy("node").agg(F.count("*").alias("others")), "outside-nodes")
+    # Both sides meet in parts of at most a small node each.
+    rest = crowded.join(others, "node").withColumn("parts", F.ceil(F.col("others") / _SMALL_NODE).cast("int"))
+    few = F.col("others") * F.col("blocks") + F.col("members") * F.col("parts") <= _ROWS_PER_MEMBER * F.col("members")
+    rest = stored(rest.withColumn("few", few), "unfinished-nodes")
+    part = F.pmod(F.xxhash64("set_key", F.lit(2)), F.col("parts")).cast("int")
+    columns = ["node", "set_key", "sketch"]
+    near = rest.where("few").join(outside, ["node", "set_key"], "left_semi")
+    near = near.select(*columns, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("x"), part.alias("y"))
+    whole = rest.where("few").select(*columns, F.col("own").alias("x"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("y"))
+    links = links.unionByName(compare_sketches(near.unionByName(whole), least, ("node", "x", "y")))
+    return links, rest.where("not few").select("node", "set_key", "least")
 
 
 def loose_links(classes: DataFrame, trees: int, least: int) -> DataFrame:
@@ -186,26 +238,19 @@ def loose_links(classes: DataFrame, trees: int, least: int) -> DataFrame:
         links = found if links is None else links.unionByName(found)
         if large.isEmpty():
             return links
-        crowded = sized.where("members is not null")
+        found, crowded = compare_crowded(sized.where("members is not null"), least)
+        links = links.unionByName(found)
+        if crowded.isEmpty():
+            return links
         if depth < len(_WIDTHS):
             nodes = branch(crowded.select("node", "set_key").join(classes, "set_key"), 1, _WIDTHS[depth])
     # Many sets that share this many tokens are one family: link them all with one.
     return links.unionByName(crowded.select(F.col("set_key").alias("a"), F.col("least").alias("b")).where("a != b"))
 
 
-def _wanted_bits(keys: DataFrame) -> np.ndarray:
-    """A fixed-size filter of set keys: one bit for the remainder of each."""
-    place = F.pmod("set_key", F.lit(_FILTER_BITS)) + 1
-    rows = keys.groupBy(F.bitmap_bucket_number(place)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place))).collect()
-    bits = np.zeros(_FILTER_BITS // 8, np.uint8)
-    for bucket, part in rows:
-        bits[(bucket - 1) * len(part) : bucket * len(part)] = np.frombuffer(part, np.uint8)
-    return bits
-
-
 def full_sets(docs: DataFrame, keys: DataFrame, length: int, text: str) -> DataFrame:
     """``(set_key, shingles)`` of the classes in ``keys``, one row for each, from the texts."""
-    wanted = docs.sparkSession.sparkContext.broadcast(_wanted_bits(keys))  # 8 MB at any scale
+    wanted = docs.sparkSession.sparkContext.broadcast(key_filter(keys, "set_key"))  # 8 MB at any scale
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = wanted.value
@@ -214,8 +259,7 @@ def full_sets(docs: DataFrame, keys: DataFrame, length: int, text: str) -> DataF
             keys, sets = [], []
             for own in shingle_sets(batch["text"], WHITE_SPACE, length):
                 key = set_key(own)
-                place = key % _FILTER_BITS
-                if len(own) and sent.get(key % _RECENT_SETS) != key and bits[place >> 3] >> (place & 7) & 1:
+                if len(own) and sent.get(key % _RECENT_SETS) != key and in_filter(bits, np.array([key]).astype(np.uint64))[0]:
                     keys.append(key)
                     sets.append(own.tobytes())
                     sent[key % _RECENT_SETS] = key
