@@ -214,9 +214,26 @@ def find_passages(
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, length: int = 10, key: str = "doc_id", **columns) -> DataFrame:
-    """The documents without any benchmark passage.  Rows are matched by key:
-    of rows that share one, all go if one is hit; those with a null key stay."""
-    hit = find_passages(docs, benchmark, length, key, **columns).where("n_hit > 0").select(F.col(key).alias("_hit")).distinct()
-    hit = stored(hit, "contaminated")  # small enough to broadcast, or not: the planner sees its size
-    return docs.join(hit, docs[key] == hit["_hit"], "left_anti")
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, length: int = 10, text: str = "text", item: str = "item_id", item_text: str = "text"
+) -> DataFrame:
+    """The documents without any benchmark passage, judged row by row whatever their keys."""
+    names = docs.columns
+    kept = docs.toDF(*["text" if c == text else f"c{i}" for i, c in enumerate(names)])
+    for windows in _parts(benchmark, item, item_text, length):
+        vocabulary = np.unique(windows.words)
+        index = PassageIndex(windows, vocabulary, _frequencies(kept, vocabulary))
+        kept = kept.mapInArrow(_without_passages(docs.sparkSession.sparkContext.broadcast(index)), kept.schema)
+    return kept.toDF(*names)
+
+
+def _without_passages(shared):
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clean = np.ones(len(batch), bool)
+            for first, _, w in words_in_pieces(batch["text"], NON_ALPHANUMERIC):
+                starts, _, _ = shared.value.find(w.hashes, w.bounds)
+                clean[first + np.searchsorted(w.bounds, starts, side="right") - 1] = False
+            yield batch.filter(pa.array(clean))
+
+    return keep

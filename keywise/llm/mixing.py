@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keywise.llm.storage import ROW, numbered
+from keywise.llm.storage import numbered
 from keywise.workspace import stored
 
 _CELLS = 1 << 16
@@ -118,9 +118,9 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", **settings) -> DataFra
     """The mix itself: ``docs`` with each row repeated as often as it is taken.
 
     Keys may repeat or be null: rows are matched by a number of their own."""
-    rows = numbered(docs)
-    copies = mix_sources(rows, key=key, row=ROW, **settings).where("copies > 0").select(F.col(ROW).alias("_key"), "copies")
+    rows, row = numbered(docs)
+    copies = mix_sources(rows, key=key, row=row, **settings).where("copies > 0").select(F.col(row).alias("_key"), "copies")
     names = [f"c{i}" for i in range(len(docs.columns))]
-    joined = rows.toDF(*names, ROW).join(copies, F.col(ROW) == F.col("_key"))
+    joined = rows.toDF(*names, "_number").join(copies, F.col("_number") == F.col("_key"))
     repeated = joined.select(*names, F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select(*names).toDF(*docs.columns)

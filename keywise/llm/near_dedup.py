@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keywise.llm.storage import ROW, in_filter, join_lookup, key_filter, numbered
+from keywise.llm.storage import in_filter, join_lookup, key_filter, numbered
 from keywise.llm.words import WHITE_SPACE, mix, shingle_sets
 from keywise.operators.graph import components
 from keywise.workspace import stored
@@ -393,9 +393,10 @@ def link_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", **settings) -> DataFrame:
     """One document of each component: that with the smallest key.  Keys may
     repeat or be null; a document without one stays only where no other has one."""
-    rows = numbered(docs)
-    name = F.struct(rows[key].isNull().alias("unnamed"), rows[key].alias("key"), rows[ROW].alias("row"))
-    links = link_near_duplicates(rows.withColumn("_name", name), key="_name", **settings)
+    rows, row = numbered(docs)
+    name = F.struct(rows[key].isNull().alias("unnamed"), rows[key].alias("key"), rows[row].alias("row"))
+    text = settings.pop("text", "text")
+    links = link_near_duplicates(rows.select(name.alias("_name"), rows[text].alias("text")), key="_name", **settings)
     gone = links.where(~F.col("kept")).select(F.col("_name.row").alias("_gone_row"))
     gone = stored(gone, "near-duplicates")  # small enough to broadcast, or not: the planner sees its size
-    return rows.join(gone, rows[ROW] == gone["_gone_row"], "left_anti").drop(ROW)
+    return rows.join(gone, rows[row] == gone["_gone_row"], "left_anti").drop(row)

@@ -16,13 +16,15 @@ BROADCAST_ROWS = 200_000
 _FILTER_DIGITS = 26
 
 
-#: The column that ``numbered`` adds.
-ROW = "_row_number"
-
-
-def numbered(df: DataFrame) -> DataFrame:
-    """Store ``df`` with a distinct number for each row, which stays the same however often it is read."""
-    return stored(df.select("*", F.monotonically_increasing_id().alias(ROW)), "numbered")
+def numbered(df: DataFrame) -> tuple[DataFrame, str]:
+    """Store ``df`` with a distinct number for each row, which stays the same
+    however often it is read.  Returns the rows and the new column's name,
+    which differs from all others."""
+    taken = {c.lower() for c in df.columns}
+    name = "_row"
+    while name in taken:
+        name += "_"
+    return stored(df.select("*", F.monotonically_increasing_id().alias(name)), "numbered"), name
 
 
 def join_lookup(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
