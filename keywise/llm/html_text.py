@@ -4,13 +4,17 @@ Pages of one host share a template.  On every page the containers (``div``,
 ``article``, ``section`` and the like) are scored by the text they hold
 outside links and known page furniture, and the page votes for the path of
 its best one, written as tags and classes without numbers.  The path with most
-votes on a host is then read on all of its pages, so a page with a short
-article and a long advert still gives its article.
+votes on a host then shows where the text is on all of its pages, so a page with
+a short article and a long advert still gives its article.  All text in the
+page part around that path is read (the article or, without one, the body),
+however short; only furniture and lists of links stay out.
 
 Furniture is known by its tag or by words in its names, and such words also
 name wrappers of whole pages (``content-sidebar-wrap``).  So furniture stays in
 the paths as marked steps, and where a marked wrapper holds the page's main
-text, the page votes for a path inside it.
+text, the page votes for a path inside it.  Names of link lists (``menu``,
+``social``) may also be the topic of a paragraph, so inside an article they count
+only where the element holds links or no sentence.
 """
 
 from __future__ import annotations
@@ -51,11 +55,35 @@ FURNITURE_NAMES = frozenset(
     " footer masthead menu nav navbar navigation newsletter notice popup promo recommended related replies respond"
     " share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those of them that name lists of links.
+LINK_NAMES = frozenset(
+    "breadcrumb breadcrumbs menu nav navbar navigation recommended related share sharing social toolbar".split()
+)
+
+Block = tuple[str, str, int]
 
 
-def blocks(html: str) -> Iterator[tuple[str, str, int]]:
+def blocks(html: str) -> list[Block]:
     """``(container path, text, characters in links)`` of a page's text blocks
     in page order.  Steps of the path that are page furniture begin with ``!``."""
+    page = list(_scan(html))
+    doubtful: dict[str, list[Block]] = defaultdict(list)
+    for block in page:
+        for m in re.finditer(r"/\?[^/]*", block[0]):
+            doubtful[block[0][: m.end()]].append(block)
+    # Inner steps are longer paths, so they are settled before the ones around them.
+    for path in sorted(doubtful, key=len, reverse=True):
+        held = doubtful[path]
+        links = 2 * sum(linked for _, _, linked in held) > sum(len(text) for _, text, _ in held)
+        prose = any(re.search(r"[.!?\u2026\u3002][\"')\]\u00bb\u201d\u2019]*$", text) for _, text, _ in held)
+        above, _, step = path.rpartition("/?")
+        settled = f"{above}/{'' if prose and not links else '!'}{step}"
+        page = [(settled + p[len(path) :] if p == path or p.startswith(path + "/") else p, t, n) for p, t, n in page]
+    return page
+
+
+def _scan(html: str) -> Iterator[Block]:
+    """As ``blocks``; steps that may be lists of links inside an article begin with ``?``."""
     open_tags: list[tuple[str, str]] = []
     parts: list[str] = []
     linked, link_start, size, at = 0, None, 0, 0
@@ -103,7 +131,8 @@ def blocks(html: str) -> Iterator[tuple[str, str, int]]:
         # An article may be named after its topic, but among furniture it can be a comment.
         by_name = tag not in ("html", "body", "main") and (tag != "article" or "/!" in above)
         if tag in FURNITURE_TAGS or by_name and _furniture(names):
-            open_tags.append((tag, f"{above}/!{_general(tag, names)}"))
+            doubtful = tag not in FURNITURE_TAGS and _ARTICLE.search(above) and "/!" not in above and not _furniture(names, FURNITURE_NAMES - LINK_NAMES)
+            open_tags.append((tag, f"{above}/{'?' if doubtful else '!'}{_general(tag, names)}"))
         elif tag in CONTAINERS:
             open_tags.append((tag, f"{above}/{_general(tag, names)}"))
         elif is_open:
@@ -116,8 +145,8 @@ def _names(attributes: str) -> list[str]:
     return [n.strip("\"'").lower() for n in _NAMED.findall(attributes)] if "=" in attributes else []
 
 
-def _furniture(attributes: str) -> bool:
-    return any(not FURNITURE_NAMES.isdisjoint(re.split(r"[\s_-]+", n)) for n in _names(attributes))
+def _furniture(attributes: str, words: frozenset[str] = FURNITURE_NAMES) -> bool:
+    return any(not words.isdisjoint(re.split(r"[\s_-]+", n)) for n in _names(attributes))
 
 
 def _general(tag: str, attributes: str) -> str:
@@ -127,7 +156,7 @@ def _general(tag: str, attributes: str) -> str:
     return ".".join([tag, *sorted(set(names))])
 
 
-def _main_zone(page: list[tuple[str, str, int]]) -> str:
+def _main_zone(page: list[Block]) -> str:
     """The marked wrapper that holds the page's main text; mostly there is none (``""``).
 
     That takes an article or ``main`` with more unlinked text than there is
@@ -158,55 +187,52 @@ def _split(path: str) -> tuple[str, str]:
     return (path, "") if end < 0 else (path[:end], path[end:])
 
 
-def _whole(path: str, texts: dict[str, int]) -> str:
-    """The article or ``main`` around ``path``.  Where there is none, the
-    outermost container below the body that adds a quarter or more to the
-    unlinked ``texts`` (by path), or anything to a quote, section or table."""
-    for tag in ("article", "main"):
-        if m := re.search(rf"/{tag}(?![^./])", path):
-            end = path.find("/", m.end())
-            return path if end < 0 else path[:end]
-
-    def under(top: str) -> int:
-        return sum(n for p, n in texts.items() if p == top or p.startswith(top + "/"))
-
-    above = path.rpartition("/")[0]
-    while above and not re.search(r"/body(?:\.[^/]*)?$", above):
-        held = under(path)
-        added = under(above) - held
-        if 4 * added >= held or added and re.search(r"/(?:blockquote|center|section|table)(?:\.[^/]*)?$", path):
-            path = above
-        above = above.rpartition("/")[0]
-    return path
-
-
-def best_path(page: list[tuple[str, str, int]]) -> tuple[str | None, int]:
-    """The container path with most unlinked text, or that of the whole it is
-    a part of; half of a container's text also counts for the one around it.
-    None for a page without text."""
+def page_part(path: str) -> str:
+    """The article or ``main`` around ``path``; without one, the body or the marked wrapper around it."""
+    zone, steps = _split(path)
+    if m := re.search(r"^.*?/article(?![^./])[^/]*", steps) or re.search(r"^.*?/main(?![^./])[^/]*", steps):
+        return zone + m[0]
+    body = re.match(r"(?:/(?:html|center))*/body(?![^./])[^/]*", steps)
+    return zone + (body[0] if body else "")
+
+
+def best_path(page: list[Block]) -> tuple[str | None, int]:
+    """The container path with most unlinked text; half of a container's text
+    also counts for the one around it.  None for a page without text."""
     zone = _main_zone(page)
     scores: dict[str, float] = defaultdict(float)
-    texts: dict[str, int] = defaultdict(int)
     for path, text, linked in page:
         own, path = _split(path)
         weight = float(len(text) - linked) if own == zone else 0.0
-        texts[path] += int(weight)
-        while weight >= 1:
+        while weight >= 0:
             scores[path] += weight
-            if not path:
+            if not path or weight < 1:
                 break
             path, weight = path.rpartition("/")[0], weight / 2
     if not scores:
         return None, 0
     path = max(scores, key=lambda p: (scores[p], p))
-    return zone + _whole(path, texts), int(scores[path])
+    return zone + path, int(scores[path])
+
+
+def main_text(page: list[Block], path: str | None) -> str:
+    """All blocks of the page part around ``path``, one per line, without
+    furniture and, outside articles, without containers that are mostly links.
+    Empty if the page has no text at ``path``."""
 
+    def under(top: str) -> list[Block]:
+        return [b for b in page if (b[0] == top or b[0].startswith(top + "/")) and "/!" not in b[0][len(top) :]]
 
-def text_under(page: list[tuple[str, str, int]], path: str | None) -> str:
-    """The blocks in the containers at ``path`` outside furniture in them, one per line."""
-    if path is None:
+    if path is None or not under(path):
         return ""
-    return "\n".join(text for p, text, _ in page if (p == path or p.startswith(path + "/")) and "/!" not in p[len(path) :])
+    part = page_part(path)
+    found = under(part)
+    if not _ARTICLE.search(_split(part)[1]):
+        unlinked: dict[str, int] = defaultdict(int)
+        for p, text, linked in found:
+            unlinked[p] += len(text) - 2 * linked
+        found = [b for b in found if unlinked[b[0]] >= 0 or b[0] == path or b[0].startswith(path + "/")]
+    return "\n".join(text for _, text, _ in found)
 
 
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -222,7 +248,7 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            best = [best_path(list(blocks(h or ""))) for h in batch["html"]]
+            best = [best_path(blocks(h or "")) for h in batch["html"]]
             frame = pd.DataFrame({"host": [split_url(u)[0] for u in batch["url"]]})
             yield frame.assign(path=[b[0] for b in best], score=[b[1] for b in best]).dropna(subset=["path"])
 
@@ -234,8 +260,8 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
         for batch in batches:
             texts = []
             for h, path in zip(batch["html"], batch["path"]):
-                page = list(blocks(h or ""))
-                texts.append(text_under(page, path) or text_under(page, best_path(page)[0]))
+                page = blocks(h or "")
+                texts.append(main_text(page, path) or main_text(page, best_path(page)[0]))
             yield batch[["key", "url"]].assign(text=texts, n_chars=[len(t) for t in texts])
 
     host = F.when(F.instr("url", "://") > 0, F.translate(F.regexp_extract("url", r"(?s)^.*?://([^/?#]*)", 1), _UPPER, _UPPER.lower()))

@@ -43,7 +43,7 @@ def test_main_text_follows_the_host(spark):
     long = "Long enough to be taken for the main text of this page. " * 3
     article = '<div class="story-{n}"><h1>Head &amp; line</h1><p>First <b>bold</b>\n line<br>more<p>Second 1 < 2</div>'
     rows = [(i, f"http://h.example/{i}", page(FRAME.format(ad="buy", main=article.format(n=i)))) for i in range(3)]
-    rows.append((3, "http://H.example/3", page(f'<div class="story-3"><p>Brief.</div><div class="box"><p>{long}</div>')))
+    rows.append((3, "http://H.example/3", page(f'<div class="story-3"><p>Brief.</div><div class="ad-box"><p>{long}</div>')))
     rows.append((4, "http://other.example/", page(f'<div class="box"><p>{long}</div><section id="comments"><p>{long * 9}</section>')))
     rows += [(5, None, None), (6, "http://h.example/6", ""), (7, "http://h.example/7", "plain words &eacute;"), (7, "http://h.example/7", "plain words &eacute;")]
     pages = spark.createDataFrame([(*r, "x", "y") for r in rows], "page_id long, url string, html string, path string, host string")
@@ -69,14 +69,14 @@ STORY = "<p>" + "A sentence of the story that the page was made for. " * 5
     ],
 )
 def test_text_in_marked_wrappers_and_after_void_elements(body):
-    found = list(html_text.blocks(page(body.format(STORY))))
-    assert html_text.text_under(found, html_text.best_path(found)[0]) == STORY[3:].strip()
+    found = html_text.blocks(page(body.format(STORY)))
+    assert html_text.main_text(found, html_text.best_path(found)[0]) == STORY[3:].strip()
 
 
 def test_long_comments_are_not_the_main_text():
     comments = '<div id="comments"><article class="comment"><div>{0}</div></article><div class="comment"><div>{0}</div></div></div>'
-    found = list(html_text.blocks(page(f'<div class="entry">{STORY}</div>' + comments.format(STORY * 4))))
-    assert html_text.text_under(found, html_text.best_path(found)[0]) == STORY[3:].strip()
+    found = html_text.blocks(page(f'<div class="entry">{STORY}</div>' + comments.format(STORY * 4)))
+    assert html_text.main_text(found, html_text.best_path(found)[0]) == STORY[3:].strip()
 
 
 @pytest.mark.parametrize(
@@ -89,6 +89,26 @@ def test_long_comments_are_not_the_main_text():
     ],
 )
 def test_all_parts_of_an_article_are_read(body):
-    found = list(html_text.blocks(page(body.format(STORY) + '<div class="box"><p>Another thing</div>')))
-    text = html_text.text_under(found, html_text.best_path(found)[0])
+    found = html_text.blocks(page(body.format(STORY) + '<div class="ad-box"><p>Another thing</div>'))
+    text = html_text.main_text(found, html_text.best_path(found)[0])
     assert text == "\n".join(t for _, t, _ in found if t != "Another thing")
+
+
+LINKS = '<div class="left"><a href="/">Home</a> <a href="/a">About us</a></div>'
+
+
+@pytest.mark.parametrize(
+    ("body", "expected"),
+    [
+        ('<div class="lead">Short lead.</div><div class="post">{0}</div><div class="end">The end.</div>', "Short lead.\n{0}\nThe end."),
+        ('<h1>Headline</h1><div class="post">{0}</div>', "Headline\n{0}"),
+        ('<div class="wrap"><h1>Headline</h1><div class="post">{0}</div></div>', "Headline\n{0}"),
+        ("<section>First.</section><section>{0}{0}</section>", "First.\n{0}\n{0}"),
+        ('<article><p class="social">A social question.</p>{0}<div class="recipe-menu">Soup, then fish.</div></article>', "A social question.\n{0}\nSoup, then fish."),
+        ('<article>{0}<div class="social"><a href="#">Share</a> this. <a href="#">Follow us</a></div><div class="share">Share</div></article>', "{0}"),
+        ('<article>{0}<div class="comments"><p>I liked it.</div><div class="ad">Buy now.</div></article>', "{0}"),
+    ],
+)
+def test_short_parts_stay_and_furniture_goes(body, expected):
+    found = html_text.blocks(page(LINKS + body.format(STORY) + '<div class="ad">Buy this.</div>'))
+    assert html_text.main_text(found, html_text.best_path(found)[0]) == expected.format(STORY[3:].strip())
