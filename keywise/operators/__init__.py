@@ -14,8 +14,9 @@ from keywise.operators.keyed import best_row_per_key, copartition, max_per_key
 from keywise.operators.layout import save_bucketed
 from keywise.operators.sketches import frequent_items, quantiles
 from keywise.operators.skew import hot_keys, salted_join
+from keywise.operators.spelling import similar_names
 from keywise.operators.text_stats import text_stats
-from keywise.operators.topk import Order, number_within_groups, running_totals, smallest_distinct, top_k, top_k_per_group
+from keywise.operators.topk import Order, number_within_groups, running_maximum, running_totals, smallest_distinct, top_k, top_k_per_group
 
 __all__ = [
     "band_cells",
@@ -35,9 +36,11 @@ __all__ = [
     "salted_join",
     "frequent_items",
     "quantiles",
+    "similar_names",
     "text_stats",
     "Order",
     "number_within_groups",
+    "running_maximum",
     "running_totals",
     "smallest_distinct",
     "top_k",

@@ -85,6 +85,18 @@ def top_k_per_group(
     return df.withColumn(position, F.row_number().over(w).cast("int")).where(F.col(position) <= k)
 
 
+def _slices(df: DataFrame, group: Sequence[str], order: Sequence[str], partitions: int | None) -> DataFrame:
+    """The rows in (group, order) slices of even size.  Equal values are cut
+    apart by the task that read them."""
+    ranged = df.withColumn("_task", F.spark_partition_id())
+    by = [*group, *order, "_task"]
+    ranged = ranged.repartitionByRange(partitions, *by) if partitions else ranged.repartitionByRange(*by)
+    # Written to the shared checkpoint folder: the slices are read twice
+    # and must not be cut differently the second time.
+    shared_dir(df.sparkSession)
+    return ranged.drop("_task").withColumn("_slice", F.spark_partition_id()).checkpoint()
+
+
 def running_totals(
     df: DataFrame,
     group: Sequence[str],
@@ -98,12 +110,7 @@ def running_totals(
     in ascending ``order``, and over the whole group (non-null group and order
     values expected).  No group has to fit in one task."""
     group_cols, order_cols = list(group), list(order)
-    by = [*group_cols, *order_cols]
-    ranged = df.repartitionByRange(partitions, *by) if partitions else df.repartitionByRange(*by)
-    # Written to the shared checkpoint folder: the slices are read twice below
-    # and must not be cut differently the second time.
-    shared_dir(df.sparkSession)
-    slices = ranged.withColumns({"_slice": F.spark_partition_id(), "_amount": amount}).checkpoint()
+    slices = _slices(df.withColumn("_amount", amount), group_cols, order_cols, partitions)
     whole = Window.partitionBy(*group_cols)
     earlier = whole.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     # A group has at most one row per slice here.
@@ -120,6 +127,19 @@ def running_totals(
     return placed.select(*df.columns, (F.col("_local") + F.col("_earlier")).alias(before), total)
 
 
+def running_maximum(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, before: str = "before") -> DataFrame:
+    """Add the largest ``value`` over the rows ahead of each row in its group,
+    in ascending ``order``; null where there is none.  As for totals, no group
+    has to fit in one task."""
+    slices = _slices(df, group, order, None)
+    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    tops = slices.groupBy("_slice", *group).agg(F.max(value).alias("_top"))
+    tops = tops.select("_slice", *group, F.max("_top").over(earlier).alias("_earlier"))
+    ahead = Window.partitionBy("_slice", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    placed = slices.withColumn("_local", F.max(value).over(ahead)).join(tops, ["_slice", *group])
+    return placed.select(*df.columns, F.greatest("_local", "_earlier").alias(before))
+
+
 def number_within_groups(
     df: DataFrame,
     group: Sequence[str],

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from keywise.functions.calendar import day_of, week_start
 from keywise.operators.graph import components
-from keywise.operators.topk import number_within_groups
+from keywise.operators.topk import number_within_groups, running_maximum, running_totals
 from keywise.plans.exams import ID, NOTICE_MARK, PASS_MARK, counted
 from keywise.sources.tables import read_table
 from keywise.workspace import exists, new_folder
@@ -25,6 +25,9 @@ ARCHIVE_SCHEMA = "student_id bigint, score double, taken_at timestamp_ntz, recei
 # Retakes
 
 
+ATTEMPT = [ID, "score", "taken_at", "received_at"]
+
+
 def retakes(students: DataFrame, scores: DataFrame) -> DataFrame:
     """Per attempt number: students with such an attempt, their mean score,
     how many did better than the time before, and how many passed for the
@@ -145,6 +148,37 @@ def exam_day_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Registrations of one person
 
 
+def known_at_attempt(scores: DataFrame) -> DataFrame:
+    """Each distinct attempt with what its student knew when taking it:
+    ``known_results`` other scores had arrived by then, ``known_best`` at most.
+
+    Arrivals and attempts are put on one time axis per student, and an attempt
+    sees the arrivals ahead of it.  Its own score may be among them (if it
+    arrived at once); where that is the best one, the second best counts.
+    """
+    rows = scores.select(*ATTEMPT).distinct()
+    result = F.when(F.col("score").isNotNull() & ~F.isnan("score"), F.col("score"))
+    attempts = rows.select("*", F.col("taken_at").alias("at"), F.lit(1).alias("kind"), F.lit(None).cast("double").alias("result"))
+    arrivals = rows.select("*", F.col("received_at").alias("at"), F.lit(0).alias("kind"), result.alias("result"))
+    axis, order = attempts.unionByName(arrivals.where("result is not null")), ["at", "kind"]
+    axis = running_maximum(axis, [ID], order, "result", "best")
+    # The second best so far: the best of all scores that a better one stood before or pushed aside.
+    axis = axis.withColumn("lesser", F.when(F.col("best").isNotNull() & F.col("result").isNotNull(), F.least("best", "result")))
+    axis = running_maximum(axis, [ID], order, "lesser", "second")
+    axis = running_totals(axis, [ID], order, F.col("result").isNotNull().cast("long"), "known", "all")
+    own = result.isNotNull() & (F.col("received_at") <= F.col("taken_at"))
+    return axis.where("kind = 1").select(
+        *ATTEMPT,
+        (F.col("known") - own.cast("long")).alias("known_results"),
+        F.when(own & (F.col("score") == F.col("best")), F.col("second")).otherwise(F.col("best")).alias("known_best"),
+    )
+
+
+def best_score_known_at_attempt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best score each student knew of when taking an exam, given that results arrive later."""
+    return known_at_attempt(read_table(spark, tables_dir, "exam_scores"))
+
+
 def same_person(students: DataFrame, emails: DataFrame) -> DataFrame:
     """Students linked by an equal name or address, directly or through others:
     the group's smallest id and its size.  Surrounding blanks and case do not
@@ -207,3 +241,11 @@ WITH RECURSIVE
      reach AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reach r JOIN links l ON l.a = r.b)
 SELECT a AS student_id, min(b) AS group_id, count(*) AS members FROM reach GROUP BY a HAVING count(*) > 1
 """
+
+KNOWN_AT_ATTEMPT_SQL = """
+WITH attempts AS (SELECT DISTINCT * FROM exam_scores), numbered AS (SELECT *, row_number() OVER () AS i FROM attempts)
+SELECT a.student_id, a.score, a.taken_at, a.received_at, count(b.i) AS known_results, max(b.score) AS known_best
+FROM numbered a LEFT JOIN numbered b
+  ON a.student_id = b.student_id AND a.i != b.i AND b.received_at <= a.taken_at AND b.score IS NOT NULL AND NOT isnan(b.score)
+GROUP BY a.i, a.student_id, a.score, a.taken_at, a.received_at
+"""

@@ -11,7 +11,6 @@ are taken as given with no range check.
 
 from __future__ import annotations
 
-import logging
 import time
 import uuid
 
@@ -26,9 +25,8 @@ from keywise.operators.keyed import best_row_per_key, copartition, max_per_key
 from keywise.operators.layout import save_bucketed
 from keywise.sources.tables import read_table
 from keywise.sources.writers import write_split
-from keywise.workspace import new_folder
+from keywise.workspace import new_folder, report
 
-logger = logging.getLogger(__name__)
 
 ID = "student_id"
 # Best score at or above which a notice says PASSED (9.0 itself passes).
@@ -57,7 +55,7 @@ def passed(
     students: DataFrame,
     scores: DataFrame,
     threshold: float = PASS_MARK,
-    plan: str = "prefilter",
+    plan: str = "passing_first",
     partitions: int | None = None,
 ) -> DataFrame:
     """Registered students whose best score is strictly above ``threshold``:
@@ -65,11 +63,12 @@ def passed(
 
     All plans return the same rows; they differ in how much data moves.
 
-    * ``prefilter`` (default): keep only attempts above the threshold, take
+    * ``passing_first`` (default): keep only attempts above the threshold, take
       the maximum per id, then join the names.  A student passes exactly when
       some attempt is above the threshold, and then that attempt's maximum is
       the best score, so the aggregate sees only passing attempts.
-    * ``preaggregate``: maximum per id over all attempts, threshold, join.
+    * ``prefilter``: maximum per id over all attempts, threshold, join.
+    * ``preaggregate``: maximum per id, join, threshold.
     * ``join_first``: join every attempt to its student, then reduce.
     * ``partitions=n`` first hash-partitions both inputs alike on the id, so
       the aggregate and the join that follow reuse that layout.
@@ -78,12 +77,13 @@ def passed(
         students, scores = copartition([students, scores], ID, partitions)
     names = students.select(ID, "name")
     valid = counted(scores)
-    if plan == "prefilter":
+    if plan == "passing_first":
         best = max_per_key(valid.where(F.col("score") > threshold), ID, "score", "best_score")
         return best.join(names, ID).select(ID, "name", "best_score")
-    if plan == "preaggregate":
-        best = max_per_key(valid, ID, "score", "best_score").where(F.col("best_score") > threshold)
-        return best.join(names, ID).select(ID, "name", "best_score")
+    if plan in ("prefilter", "preaggregate"):
+        best, passing = max_per_key(valid, ID, "score", "best_score"), F.col("best_score") > threshold
+        joined = best.where(passing).join(names, ID) if plan == "prefilter" else best.join(names, ID).where(passing)
+        return joined.select(ID, "name", "best_score")
     if plan == "join_first":
         joined = valid.select(ID, "score").join(names, ID)
         best = joined.groupBy(ID, "name").agg(F.max("score").alias("best_score"))
@@ -117,13 +117,13 @@ PASS_PLANS = {
 
 def passed_students_by_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pass list by each of five plans, run one after the other; the
-    time each took is logged."""
+    time each took is reported."""
     path, result = new_folder(spark, "passed_by_plan"), None
     for name, settings in PASS_PLANS.items():
         rows = passed(read_table(spark, tables_dir, "students"), read_table(spark, tables_dir, "exam_scores"), **settings)
         start = time.perf_counter()
         rows.select(F.lit(name).alias("plan"), "*").write.parquet(f"{path}/{name}")
-        logger.info("plan %s took %.2f s", name, time.perf_counter() - start)
+        report(f"plan {name} took {time.perf_counter() - start:.2f} s")
         written = spark.read.parquet(f"{path}/{name}")
         result = written if result is None else result.unionByName(written)
     return result
@@ -454,7 +454,7 @@ def passed_from_buckets(spark: SparkSession, students: DataFrame, scores: DataFr
     suffix = uuid.uuid4().hex[:12]
     stored_students = save_bucketed(students, f"students_by_student_{suffix}", f"{root}/students", ID, buckets)
     stored_scores = save_bucketed(scores, f"exam_scores_by_student_{suffix}", f"{root}/exam_scores", ID, buckets)
-    return passed(stored_students, stored_scores, plan="preaggregate")
+    return passed(stored_students, stored_scores, plan="prefilter")
 
 
 def passed_students_copartitioned(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from keywise.operators.topk import Order, smallest_distinct, top_k
 from keywise.sources.feeds import lenient_metric_readings, metric_readings, valid_metric_readings
 from keywise.sources.tables import read_table
 from keywise.sources.writers import SplitTables, read_delimited, write_delimited, write_split
-from keywise.workspace import new_folder
+from keywise.workspace import new_folder, report
 
 # Number of readings in the top-k reports.
 TOP = 10
@@ -38,7 +38,8 @@ def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_metrics(lines: DataFrame, path: str) -> SplitTables:
     """Parse the feed once and write typed readings and the quarantine of
     invalid lines (full text) below ``path``."""
-    parsed = metric_readings(lines).select("line", "name", "value", "valid")
+    rejected = F.when(~F.col("valid"), F.col("line")).alias("line")
+    parsed = metric_readings(lines).select(rejected, "name", "value", "valid")
     return write_split(parsed, F.col("valid"), path)
 
 
@@ -52,6 +53,8 @@ def ingest_metric_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed ``(name, value)`` rows of the metric feed; malformed lines go
     to a quarantine table with their text."""
     written = ingest_metrics(feed(spark, tables_dir), new_folder(spark, "ingest_metric_lines"))
+    for outcome, lines in ingest_counts(spark, written).orderBy("outcome").collect():
+        report(f"metric lines, {outcome}: {lines}")
     return written.valid(spark).select("name", "value")
 
 

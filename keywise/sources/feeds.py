@@ -98,8 +98,9 @@ def movie_catalogue(
     field, type) and ``valid``.
 
     A record is valid when it is exactly one JSON object, whatever its fields
-    hold.  Text columns keep the text of a JSON number (``1941`` gives
-    ``'1941'``); number columns are null where the field is not a number.
+    hold.  ``string`` columns keep the text of a JSON number (``1941`` gives
+    ``'1941'``), ``text`` columns do not; number columns are null where the
+    field is not a number.
     """
     # In an array with a closing 0, text after the object cannot go unseen.
     parsed = F.try_parse_json(F.concat(F.lit("["), F.col(record), F.lit(",0]")))
@@ -111,8 +112,9 @@ def movie_catalogue(
     valid = F.schema_of_variant(at("$[0]", "variant")).startswith("OBJECT") & (at("$[1]", "int") == 0) & at("$[2]", "variant").isNull()
     columns = {"valid": F.coalesce(valid, F.lit(False))}
     for out, source, kind in fields:
-        value = at(f"$[0].{source}", kind)
+        value = at(f"$[0].{source}", "string" if kind == "text" else kind)
         if kind != "string":
-            value = F.when(F.schema_of_variant(at(f"$[0].{source}", "variant")).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value)
+            types = "^STRING" if kind == "text" else "^(BIGINT|DECIMAL|DOUBLE)"
+            value = F.when(F.schema_of_variant(at(f"$[0].{source}", "variant")).rlike(types), value)
         columns[out] = F.when(valid, value)
     return with_parsed.withColumns(columns).drop("_parsed")

@@ -9,6 +9,7 @@ sub-folder, so concurrent runs never overwrite each other.
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 
@@ -39,6 +40,11 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/keywise-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def report(message: str) -> None:
+    """Tell whoever started the job how it went."""
+    print(message, file=sys.stderr)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet below the cluster's shared folder and read it
     back: the plan above it is not run again, and losing an executor loses
