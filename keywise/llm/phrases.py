@@ -140,11 +140,15 @@ def frequent_runs(texts: DataFrame, sizes: tuple[int, ...], least: int, bits: in
 
 def _summed(rows: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
     """One entry per fingerprint: its count, lowest and highest check value, and first pointer."""
-    key, *columns = (np.concatenate(column) for column in zip(*rows))
+    keys, *columns = zip(*rows)
+    key = np.concatenate(keys)
     order = np.argsort(key)
-    first = _firsts(key[order])
+    key = key[order]
+    first = _firsts(key)
+    if not len(first):
+        return tuple(row for row in rows[0])
     sums = zip((np.add, np.minimum, np.maximum, np.minimum), columns)
-    return key[order][first], *(f.reduceat(c[order], first) if len(first) else c for f, c in sums)
+    return key[first], *(f.reduceat(np.concatenate(c)[order], first) for f, c in sums)
 
 
 def count_grams(texts: DataFrame, frequent: np.ndarray, longest: int, least: int, bits: int) -> DataFrame:
@@ -154,7 +158,7 @@ def count_grams(texts: DataFrame, frequent: np.ndarray, longest: int, least: int
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, held = [], 0
+        rows, held, summed = [], 0, 0  # most phrases come again, so a task keeps adding to the same sums
         for batch in batches:
             for _, g in _grams(batch, bits):
                 for size in range(longest + 1):
@@ -168,12 +172,12 @@ def count_grams(texts: DataFrame, frequent: np.ndarray, longest: int, least: int
                     check = g.check_values(starts, size).astype(np.int64)  # signed, as Spark compares them
                     rows.append((g.fingerprints(starts, size), n, check, check, g.at[starts].astype(np.int64)))
                     held += len(starts)
-                if held >= _AT_ONCE:
+                if held >= max(_AT_ONCE, summed):
                     rows = [_summed(rows)]
-                    held = len(rows[0][0])
-                    if 2 * held >= _AT_ONCE:
+                    held, summed = 0, len(rows[0][0])
+                    if summed >= 2 * _AT_ONCE:
                         yield _batch(rows[0])
-                        rows, held = [], 0
+                        rows, summed = [], 0
         if rows:
             yield _batch(_summed(rows))
 
