@@ -61,7 +61,6 @@ def resample(
     labels: DataFrame,
     share: float | None = None,
     sample: int = 50_000,
-    length: int = 100,
     seed: int = 5,
     key: str = "doc_id",
     text: str = "text",
@@ -71,10 +70,10 @@ def resample(
 
     ``share`` of all documents is drawn; by default the share of good ones
     among the labels (half without labels).  The good model learns from at most
-    ``sample`` documents with label 1; the other one from all documents.  Log
-    weights are per word or pair, scaled to a text of ``length`` of them, so
-    that long texts are not chosen for their length.  An empty text has weight
-    1.  Ties fall to the smaller key.
+    ``sample`` documents with label 1; the other one from all documents.  The
+    weight is the ratio of the text's likelihoods under the two, so longer texts
+    are told apart more surely.  An empty text has weight 1.  Ties fall to the
+    smaller key; repeated rows and null keys are drawn like others.
     """
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
     known = labels.select(labels[key].alias("good_key"), labels[label].alias("label")).dropna()
@@ -89,7 +88,7 @@ def resample(
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            weights = [float(shared.value[g].mean()) * length if len(g) else 0.0 for g in hashed_ngrams(batch["text"])]
+            weights = [float(shared.value[g].sum()) for g in hashed_ngrams(batch["text"])]
             yield pa.RecordBatch.from_arrays([batch["key"], pa.array(weights, pa.float64())], ["key", "log_weight"])
 
     weighed = rows.mapInArrow(weigh, f"key {dict(docs.dtypes)[key]}, log_weight double")

@@ -13,10 +13,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keywise.llm.storage import in_order
+from keywise.llm.storage import in_order, join_lookup
+from keywise.operators.topk import running_totals
+from keywise.workspace import stored
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -48,13 +50,15 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return place
 
 
-def sortable(column: Column, kind: str) -> Column:
-    """A number that keeps the column's order: for text, that of its first
-    six bytes; null comes first."""
-    if kind != "string":
-        return F.coalesce(column.cast("double"), F.lit(float("-inf")))
-    head = F.rpad(F.hex(F.substring(column.cast("binary"), 1, 6)), 12, "0")
-    return F.coalesce(F.conv(head, 16, 10).cast("double"), F.lit(-1.0))
+def text_cells(rows: DataFrame, column: str, cells: int) -> DataFrame:
+    """Replace a text ``column`` by the cell of its value.  Whole values are
+    put in order and cut so that cells hold about equally many rows; null is
+    in the first one."""
+    values = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("_n"))
+    ordered = running_totals(values.withColumn("_all", F.lit(0)), ["_all"], [column], F.col("_n"), "_before", "_total")
+    placed = ordered.select(column, F.floor(F.col("_before") * cells / F.col("_total")).cast("double").alias("_placed"))
+    found = join_lookup(rows, stored(placed, "value-cells"), [column])
+    return found.withColumn(column, F.coalesce("_placed", F.lit(0.0))).drop("_placed")
 
 
 def shard_by_curve(
@@ -74,7 +78,12 @@ def shard_by_curve(
     be text, numbers or null.
     """
     kinds = dict(docs.dtypes)
-    codes = [sortable(docs[d], kinds[d]).alias(f"d{i}") for i, d in enumerate(dimensions)]
+    texts = [f"d{i}" for i, d in enumerate(dimensions) if kinds[d] == "string"]
+    numbers = [f"d{i}" for i, d in enumerate(dimensions) if kinds[d] != "string"]
+    codes = [
+        (docs[d] if kinds[d] == "string" else F.coalesce(docs[d].cast("double"), F.lit(float("-inf")))).alias(f"d{i}")
+        for i, d in enumerate(dimensions)
+    ]
     whole = F.coalesce(docs[text], F.lit(""))
     rows = docs.select(
         docs[key].alias("key"),
@@ -83,12 +92,16 @@ def shard_by_curve(
         *codes,
     )
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    borders = docs.select(*codes).agg(*[F.percentile_approx(f"d{i}", shares).alias(f"d{i}") for i in range(len(codes))]).first()
-    borders = [np.unique(np.array(b or [], dtype=float)) for b in borders]
+    borders = {name: np.arange(1.0, 1 << bits) for name in texts}  # they are numbers of cells already
+    if numbers:
+        found = rows.agg(*[F.percentile_approx(name, shares).alias(name) for name in numbers]).first()
+        borders |= {name: np.unique(np.array(found[name] or [], dtype=float)) for name in numbers}
+    for name in texts:
+        rows = text_cells(rows, name, 1 << bits)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = [np.searchsorted(b, batch[f"d{i}"].to_numpy(), side="right") for i, b in enumerate(borders)]
+            cells = [np.searchsorted(borders[f"d{i}"], batch[f"d{i}"].to_numpy(), side="right") for i in range(len(borders))]
             curve = hilbert_index(np.stack(cells, axis=1), bits)
             yield pa.RecordBatch.from_arrays(
                 [batch["key"], batch["size"], batch["text_crc32"], pa.array(curve)], ["key", "size", "text_crc32", "curve"]

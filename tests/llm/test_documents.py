@@ -13,6 +13,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from keywise.llm import decontamination, exact_dedup, mixing, near_dedup, quality, sharding, tokens, toxicity
@@ -314,6 +315,34 @@ def test_resampling_prefers_good_texts(spark):
     assert sum(i % 4 != 0 for i in drawn) >= 0.95 * len(drawn)
 
 
+def test_weights_are_likelihood_ratios(spark):
+    """Against the two models worked out in plain Python."""
+    rng = random.Random(6)
+    rows = [(i if i else None, " ".join(rng.choice("abcdefg"[: 3 + i % 5]) for _ in range(rng.choice([0, 1, 2, 30]))), "s") for i in range(60)]
+    rows += [rows[5]] * 3
+    labels = [(i, int(i % 5 < 2), 0) for i in range(1, 60)]
+    drawn = quality.resample(documents(spark, rows), spark.createDataFrame(labels, "doc_id long, quality int, toxic int"), share=1.0).collect()
+    grams = [g.tolist() for g in quality.hashed_ngrams(pa.array([t for _, t, _ in rows]))]
+    good = {i for i, q, _ in labels if q}
+    counts = [Counter(), Counter()]
+    for (i, _, _), own in zip(rows, grams):
+        counts[0].update(own)
+        counts[1].update(own if i in good else [])
+    sizes = [sum(c.values()) + quality._BUCKETS for c in counts]
+    expected = [sum(np.log((counts[1][g] + 1) / sizes[1]) - np.log((counts[0][g] + 1) / sizes[0]) for g in own) for own in grams]
+    assert len(drawn) == len(rows)
+    assert np.allclose(sorted(r.log_weight for r in drawn), sorted(expected))
+
+
+def test_sources_with_a_common_beginning_lie_apart(spark):
+    rows = [(i, f"text {i}", f"common_crawl_{i % 16:02d}") for i in range(1600)]
+    placed = sharding.shard_by_curve(documents(spark, rows), dimensions=["source"])
+    sources = defaultdict(set)
+    for r in placed.collect():
+        sources[r.shard].add(r.doc_id % 16)
+    assert len(sources) == 16 and max(map(len, sources.values())) <= 2
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, [(1, "x", "s")]).limit(0), spark.createDataFrame([], "item_id string, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
