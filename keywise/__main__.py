@@ -15,9 +15,9 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from keywise.plans import activity, encounters, exam_history, exams, laptops, messages, metrics, movies, upkeep, upsert
+from keywise.plans import activity, encounters, exam_history, exams, laptops, messages, metrics, movies, search, upkeep, upsert
 
-MODULES = [exams, exam_history, upsert, laptops, metrics, messages, movies, encounters, activity, upkeep]
+MODULES = [exams, exam_history, upsert, laptops, metrics, messages, search, movies, encounters, activity, upkeep]
 
 
 def jobs() -> dict[str, Callable]:

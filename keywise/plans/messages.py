@@ -10,7 +10,7 @@ per-sender job aggregates map-side before its shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keywise.functions.text import all_pieces, non_empty_tokens
@@ -118,12 +118,17 @@ def sender_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return best.select("sender", "position", "word", "occurrences")
 
 
+def words_of(body: Column) -> Column:
+    """A body's words as an array, built with native array functions only: it
+    is lower-cased, trailing commas and full stops are cut from every piece by
+    one pattern, and empty pieces are removed."""
+    cleaned = F.regexp_replace(F.lower(body), r"[,.]+(?= |\z)", "")
+    return F.array_remove(F.split(cleaned, " ", -1), "")
+
+
 def line_words(lines: DataFrame) -> DataFrame:
-    """One row per message with its ``words`` array, built with native array
-    functions only: the body is lower-cased, trailing commas and full stops
-    are cut from every piece by one pattern, and empty pieces are removed."""
-    cleaned = F.regexp_replace(F.lower(F.col("body")), r"[,.]+(?= |\z)", "")
-    return messages(lines).select(F.array_remove(F.split(cleaned, " ", -1), "").alias("words"))
+    """One row per message with its ``words`` array."""
+    return messages(lines).select(words_of(F.col("body")).alias("words"))
 
 
 def vocabulary_use(vocabulary: DataFrame, lines: DataFrame) -> DataFrame:
@@ -220,6 +225,11 @@ _WORDS = f"""
                                       lambda w: w <> '')) AS word
     FROM ({_MESSAGES})"""
 
+WORDS_OF_MESSAGES_SQL = f"""
+SELECT sender, body, list_filter(list_transform(tokens, lambda t: lower(regexp_replace(t, '[,.]+$', ''))), lambda w: w <> '') AS words
+FROM ({_MESSAGES})
+"""
+
 MESSAGES_SQL = f"SELECT sender, body FROM ({_MESSAGES})"
 
 SENDER_STATS_SQL = f"""

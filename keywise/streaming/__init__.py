@@ -13,6 +13,7 @@ from keywise.streaming.jobs import (
     stream_sender_text_stats,
     update_best_scores,
 )
+from keywise.streaming.timed import stream_order_shipments, stream_retake_reminders
 
 __all__ = [
     "KeyedTable",
@@ -24,6 +25,8 @@ __all__ = [
     "stream_daily_counts_with_watermark",
     "stream_exam_notices",
     "stream_metric_ingest",
+    "stream_order_shipments",
+    "stream_retake_reminders",
     "stream_sender_text_stats",
     "update_best_scores",
 ]
