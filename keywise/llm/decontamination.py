@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -163,8 +164,9 @@ def find_passages(
     no words and hits nothing.
     """
     texts = docs.select(docs[key].alias("key"), docs[text].alias("text"))
-    parts = list(_parts(benchmark, item, item_text, length)) or [item_windows([], length)]
-    if len(parts) > 1:  # searched in turn, and matched by row
+    parts = _parts(benchmark, item, item_text, length)
+    first, second = next(parts, item_windows([], length)), next(parts, None)
+    if second:  # searched part by part, and put together by row
         texts = stored(texts.withColumn("row", F.monotonically_increasing_id()), "texts")
     else:
         texts = texts.withColumn("row", F.lit(0).cast("long"))
@@ -195,10 +197,12 @@ def find_passages(
 
         return texts.mapInArrow(search, schema)
 
-    found = searched(parts[0])
-    if len(parts) > 1:
-        for windows in parts[1:]:
-            found = found.unionByName(searched(windows))
+    found = searched(first)
+    if second:
+        found = stored(found, "passages")
+        for windows in chain([second], parts):
+            more = searched(windows).where(F.size("spans") > 0)
+            found = found.unionByName(stored(more, "passages"))
         flat = [F.flatten(F.collect_list(c)).alias(c) for c in ("spans", "items")]
         found = found.groupBy("row").agg(F.first("key").alias("key"), F.max("n_words").alias("n_words"), *flat)
     covered = F.aggregate(
