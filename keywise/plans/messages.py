@@ -57,7 +57,8 @@ def sender_words(lines: DataFrame) -> DataFrame:
 def ingest_messages(lines: DataFrame, path: str) -> SplitTables:
     """Write ``(sender, body)`` rows and, unchanged, the lines without a tag
     in one pass below ``path``."""
-    parsed = message_parts(lines).select("line", "sender", "body", "valid")
+    rejected = F.when(~F.col("valid"), F.col("line")).alias("line")
+    parsed = message_parts(lines).select(rejected, "sender", "body", "valid")
     return write_split(parsed, F.col("valid"), path)
 
 
