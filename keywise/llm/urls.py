@@ -14,20 +14,26 @@ from typing import NamedTuple
 
 import ahocorasick
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 ALLOW, BLOCK = "allow", "block"
 
-#: Terms that block an address on their own.
+#: Terms that block an address on their own: English, German, French, Spanish.
 STRICT_TERMS = (
     "bestiality", "camgirl", "camgirls", "escort-service", "hardcore-sex", "hentai", "milf", "onlyfans-leak",
     "porn", "porno", "pornhub", "pornography", "sexcam", "sexcams", "sexshop", "webcam-sex", "xvideos", "xxx",
+    "erotikchat", "hobbyhuren", "pornofilme", "pornos", "sexkontakte", "sextreffen",
+    "film-x", "plan-cul", "pornographie", "sexe-gratuit", "videos-x",
+    "pornografia", "sexo-gratis", "videos-porno", "webcam-sexo",
 )
-#: Terms that also occur in harmless addresses.
+#: Terms that also occur in harmless addresses, in the same languages.
 SOFT_TERMS = (
-    "adult", "babes", "bet", "betting", "bingo", "bonus", "casino", "cheap", "crack", "dating", "erotic", "escort",
-    "free", "gambling", "girls", "hot", "jackpot", "keygen", "loan", "lottery", "nude", "pills", "poker", "sex",
-    "sexy", "slots", "torrent", "viagra", "warez", "webcam",
+    "adult", "babes", "bet", "bets", "betting", "bingo", "bonus", "casino", "cheap", "crack", "dating", "erotic", "escort",
+    "free", "gambling", "girls", "hot", "jackpot", "keygen", "loan", "loans", "lottery", "nude", "pills", "poker", "sex",
+    "sexy", "slots", "torrent", "viagra", "warez", "webcam", "win",
+    "erotik", "gluecksspiel", "kostenlos", "kredit", "lotto", "nackt", "potenzmittel", "spielautomaten", "sportwetten", "wetten",
+    "adulte", "erotique", "gratuit", "jeux-argent", "loterie", "machines-a-sous", "nue", "paris-sportifs", "rencontres", "sexe",
+    "adultos", "apuestas", "citas", "desnuda", "erotico", "gratis", "loteria", "prestamos", "sexo", "tragaperras",
 )
 
 
@@ -74,6 +80,15 @@ def term_hits(url: str, automaton: ahocorasick.Automaton) -> tuple[int, int]:
     return strict, len(found) - strict
 
 
+def read_terms(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
+    """Strict and soft terms from text files with one term a line; a ``!`` in
+    front makes it strict.  Blank lines are skipped.  A vocabulary is a setting:
+    all of it goes to every task."""
+    terms = sorted({row.value.strip() for row in spark.read.text(path).collect()} - {"", "!"})
+    strict = [t[1:].strip() for t in terms if t.startswith("!")]
+    return strict, [t for t in terms if not t.startswith("!")]
+
+
 def judge_urls(
     pages: DataFrame,
     rules: Sequence[Rule] = (),

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 import pytest
 
 from keywise.llm import html_text, urls
@@ -32,6 +35,28 @@ def test_judged_urls(spark, url, host, path, rule, verdict):
     assert (row.host, row.path, row.rule, row.verdict) == (host, path, rule, verdict)
 
 
+def test_terms_match_a_plain_search(spark, tmp_path):
+    """Random addresses against one regular expression per term."""
+    (tmp_path / "terms").write_text("!bad\n! worse-still\n\nbonus\nBet\nbe\n  spiel \n!\n")
+    strict, soft = urls.read_terms(spark, str(tmp_path / "terms"))
+    assert (sorted(strict), sorted(soft)) == (["bad", "worse-still"], ["Bet", "be", "bonus", "spiel"])
+    rng = random.Random(3)
+    parts = ["bad", "worse-still", "worse", "bonus", "BET", "be", "Spiel", "ß", "7", "x"]
+    found = ["http://h.org/" + "".join(rng.choice(parts) + rng.choice(["", "-", "/", ".", "?"]) for _ in range(4)) for _ in range(400)]
+    pages = spark.createDataFrame(list(enumerate(found)), "page_id long, url string")
+    verdicts = set()
+    for row in urls.judge_urls(pages, strict=strict, soft=soft).collect():
+        hits = [
+            sum(bool(re.search(rf"(?<![^\W_]){re.escape(t.lower())}(?![^\W_])", found[row.page_id].lower())) for t in terms)
+            for terms in (strict, soft)
+        ]
+        assert [row.strict_hits, row.soft_hits] == hits, found[row.page_id]
+        assert row.verdict == ("block" if hits[0] or hits[1] >= 2 else "allow")
+        verdicts.add(row.verdict)
+    assert len(verdicts) == 2
+    assert urls.judge_urls(pages.limit(0), strict=strict).count() == 0
+
+
 def page(body):
     return f"<!DOCTYPE html><html><head><title>T</title><script>var t='</p>';</script></head><body>{body}"
 
