@@ -38,6 +38,8 @@ _ENDS_PIECE = np.isin(np.arange(256), list(PIECE_ENDS))
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Occurrences that a task sorts and adds up before Spark sees them.
 _AT_ONCE = 1 << 20
+#: Input splits that one task reads where it adds to the same sums all along.
+_SPLITS_PER_TASK = 4
 
 _WORD_BASE, _CHECK_BASE = 0xD1342543DE82EF95, 0xAF251AF3B0F025B5
 _CHECK_VALUES = np.random.default_rng(11_047).integers(1, 2**63, 256, dtype=np.uint64)[np.frombuffer(_FOLD, np.uint8)]
@@ -151,6 +153,14 @@ def _summed(rows: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
     return key[first], *(f.reduceat(np.concatenate(c)[order], first) for f, c in sums)
 
 
+def in_fewer_tasks(texts: DataFrame) -> DataFrame:
+    """``texts`` read by a quarter of the tasks, but by no fewer than can run at
+    once.  Every task sends one row for each frequent phrase it holds, so fewer
+    tasks send fewer rows."""
+    splits = (texts.select(F.spark_partition_id().alias("split")).agg(F.max("split")).first()[0] or 0) + 1
+    return texts.coalesce(max(texts.sparkSession.sparkContext.defaultParallelism, -(-splits // _SPLITS_PER_TASK)))
+
+
 def count_grams(texts: DataFrame, frequent: np.ndarray, longest: int, least: int, bits: int) -> DataFrame:
     """All fingerprints with ``least`` or more occurrences: fingerprint, n,
     low, high, at.  Size 0 stands for all words of a language.  Runs outside
@@ -184,7 +194,8 @@ def count_grams(texts: DataFrame, frequent: np.ndarray, longest: int, least: int
     def _batch(columns: tuple[np.ndarray, ...]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["fingerprint", "n", "low", "high", "at"])
 
-    counts = texts.select("text", "group", "place").mapInArrow(count, "fingerprint long, n long, low long, high long, at long")
+    columns = in_fewer_tasks(texts.select("text", "group", "place"))
+    counts = columns.mapInArrow(count, "fingerprint long, n long, low long, high long, at long")
     summed = counts.repartition("fingerprint").groupBy("fingerprint").agg(
         F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"), F.min("at").alias("at")
     )

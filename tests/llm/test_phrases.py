@@ -69,5 +69,12 @@ def test_runs_spread_over_many_batches(spark, corpus, monkeypatch):
     assert run(spark, corpus, least=3, top=25) == expected(corpus, 3, 25)
 
 
+def test_fewer_tasks_read_many_splits(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for splits, tasks in [(1, 1), (cores + 1, cores), (8 * cores, 2 * cores)]:
+        texts = spark.range(splits * 10).repartition(splits)
+        assert phrases.in_fewer_tasks(texts).rdd.getNumPartitions() == tasks
+
+
 def test_no_documents(spark):
     assert run(spark, []) == []
