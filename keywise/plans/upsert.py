@@ -15,6 +15,10 @@ Readers take each student's newest row since the last batch that wrote all
 students, which every 32nd does.  So a batch costs what it changes, and a
 reader never opens more than 32 batches.
 
+Days that wait together are merged up to 32 at a time: running totals over
+each student's days give the row that every one of these batches stores, so a
+backlog costs a few Spark jobs and not a few for each day.
+
 A batch writes only folders named after itself and is committed by its
 marker, written last.  The newest day may still be filling, so the next run
 merges it once more, as batch ``<day>+1`` and so on; that batch replaces the
@@ -23,17 +27,18 @@ rewrites the same folders, so a restarted job ends with the same table.
 
 Telling a repeated attempt from a new one needs the attempts already seen;
 they are stored by the week they were taken, and a batch opens only the
-folders of the weeks it can touch (from its earliest taken day to its own
-day).  A batch's attempts are selected by a ``received_at`` range that the
-Parquet reader prunes with.
+folders of the weeks it can touch (from its earliest taken day on).  The
+attempts are selected by a ``received_at`` range that the Parquet reader
+prunes with.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date, timedelta
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keywise.functions.calendar import day_of, week_start
@@ -43,7 +48,7 @@ from keywise.workspace import hadoop_fs, new_folder
 ID = "student_id"
 PAIR_SCHEMA = "student_id bigint, score double, taken_at timestamp_ntz"
 BEST_SCHEMA = "student_id bigint, best_score double, attempts bigint, last_taken_at timestamp_ntz"
-# Every so many batches, one writes all students.
+# Every so many batches, one writes all students; as many are merged at once.
 WHOLE_EVERY = 32
 
 
@@ -93,10 +98,10 @@ class BestScoreStore:
 
     def table(self, before: str | None = None) -> DataFrame:
         """The stored table, or what it was before the day ``before``."""
-        batches = self._since_whole(before)
-        if not batches:
+        folders = [f"{self.root}/best/batch={b}" for b in self._since_whole(before)]
+        folders = [f for f in folders if self._fs.exists(self._path(f))]  # a batch may change nobody
+        if not folders:
             return self.spark.createDataFrame([], BEST_SCHEMA)
-        folders = [f"{self.root}/best/batch={b}" for b in batches]
         rows = self.spark.read.schema(BEST_SCHEMA + ", batch string").option("basePath", f"{self.root}/best").parquet(*folders)
         values = ["best_score", "attempts", "last_taken_at"]
         newest = rows.groupBy(ID).agg(F.max_by(F.struct(*values), "batch").alias("_row"))
@@ -104,14 +109,14 @@ class BestScoreStore:
 
     def seen_pairs(self, before: str, first_taken_day: str) -> DataFrame:
         """Attempts stored by committed batches earlier than ``before`` and
-        taken in the weeks from ``first_taken_day`` to ``before``; only those
-        weeks' folders are listed."""
+        taken in the week of ``first_taken_day`` or later; only those weeks'
+        folders are listed."""
         schema = PAIR_SCHEMA + ", taken_week string, batch string"
-        start = pd.Timestamp(first_taken_day)
         day = _day_and_run(before)[0]
-        mondays = pd.date_range(start - pd.Timedelta(days=start.weekday()), day, freq="7D")
-        folders = [f"{self.root}/pairs/taken_week={d}" for d in mondays.strftime("%Y-%m-%d")]
-        present = [f for f in folders if self._fs.exists(self._path(f))]
+        start = date.fromisoformat(first_taken_day)
+        monday = (start - timedelta(days=start.weekday())).isoformat()
+        weeks = [w for w in self._markers("pairs") if w.startswith("taken_week=")]
+        present = [f"{self.root}/pairs/{w}" for w in weeks if w.partition("=")[2] >= monday]
         if not present:
             return self.spark.createDataFrame([], schema)
         pairs = self.spark.read.option("basePath", f"{self.root}/pairs").schema(schema).parquet(*present)
@@ -120,72 +125,89 @@ class BestScoreStore:
     def merge(self, batch: str, attempts: DataFrame, first_taken_day: str) -> None:
         """Merge one batch of attempts, none taken before
         ``first_taken_day``; committed batches are skipped."""
-        if batch in self.committed():
-            return
+        if batch not in self.committed():
+            self.merge_in_order([batch], attempts.withColumn("batch", F.lit(batch)), first_taken_day)
+
+    def merge_in_order(self, batches: Sequence[str], attempts: DataFrame, first_taken_day: str) -> None:
+        """Merge uncommitted ``batches``, oldest first, each into the table that
+        the one before it leaves; ``batch`` names the batch of each attempt."""
         counted = attempts.where(F.col("score").isNotNull() & ~F.isnan("score"))
-        pairs = counted.select(ID, "score", "taken_at").distinct().withColumn(
+        # A repeated attempt counts in the batch that brings it first.
+        pairs = counted.groupBy(ID, "score", "taken_at").agg(F.min("batch").alias("batch")).withColumn(
             "taken_week", week_start(F.col("taken_at")).cast("string")
         )
-        seen = self.seen_pairs(batch, first_taken_day).drop("batch")
+        seen = self.seen_pairs(batches[0], first_taken_day).drop("batch")
         new = pairs.join(seen, [ID, "score", "taken_at", "taken_week"], "left_anti")
-        added = new.groupBy(ID).agg(
-            F.max("score").alias("_best"),
-            F.count(F.lit(1)).alias("_n"),
-            F.max("taken_at").alias("_last"),
+
+        day = _day_and_run(batches[0])[0]
+        before = self._since_whole(day)
+        whole = bool(before) and len(before) + len(batches) > WHOLE_EVERY
+        added = new.select(ID, "batch", F.col("score").alias("best_score"), F.lit(1).cast("bigint").alias("attempts"),
+                           F.col("taken_at").alias("last_taken_at"), F.lit(True).alias("changed"))
+        stored = self.table(day).withColumn("batch", F.lit(batches[0])).withColumn("changed", F.lit(whole))
+        steps = added.unionByName(stored).groupBy(ID, "batch").agg(
+            F.max("best_score").alias("best_score"),
+            F.sum("attempts").alias("attempts"),
+            F.max("last_taken_at").alias("last_taken_at"),
+            F.bool_or("changed").alias("changed"),
         )
-        day = _day_and_run(batch)[0]
-        whole = len(self._since_whole(day)) >= WHOLE_EVERY
-        merged = added.join(self.table(day), ID, "full" if whole else "left").select(
+        so_far = Window.partitionBy(ID).orderBy("batch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        merged = steps.select(
             ID,
-            F.greatest("best_score", "_best").alias("best_score"),
-            (F.coalesce(F.col("attempts"), F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0))).cast("bigint").alias("attempts"),
-            F.greatest("last_taken_at", "_last").alias("last_taken_at"),
-        )
-
-        def write_pairs() -> None:
-            # Replaces only this batch's folders when the batch is re-run.
+            F.max("best_score").over(so_far).alias("best_score"),
+            F.sum("attempts").over(so_far).alias("attempts"),
+            F.max("last_taken_at").over(so_far).alias("last_taken_at"),
+            "batch",
+            "changed",
+        ).where("changed").drop("changed")
+
+        def write(rows: DataFrame, kind: str, *folders: str) -> None:
+            # Replaces only these batches' folders when they are merged again.
             (
-                new.withColumn("batch", F.lit(batch))
+                rows.hint("rebalance", *folders)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("taken_week", "batch")
-                .parquet(f"{self.root}/pairs")
+                .partitionBy(*folders)
+                .parquet(f"{self.root}/{kind}")
             )
 
-        def write_table() -> None:
-            merged.write.mode("overwrite").parquet(f"{self.root}/best/batch={batch}")
-
         # The two writes are independent Spark jobs over the same inputs; they
-        # run side by side, and the batch is committed only after both.
+        # run side by side, and the batches are committed only after both.
         with ThreadPoolExecutor(max_workers=2) as pool:
-            for done in [pool.submit(write_pairs), pool.submit(write_table)]:
+            writes = [pool.submit(write, new, "pairs", "taken_week", "batch"), pool.submit(write, merged, "best", "batch")]
+            for done in writes:
                 done.result()
         if whole:
-            self._fs.create(self._path(f"{self.root}/whole/{batch}"), True).close()
-            self._whole.add(batch)
-        self.commit(batch)
+            self._fs.create(self._path(f"{self.root}/whole/{batches[0]}"), True).close()
+            self._whole.add(batches[0])
+        for batch in batches:
+            self.commit(batch)
 
 
 def upsert_by_day(spark: SparkSession, scores: DataFrame, root: str) -> DataFrame:
-    """Merge attempts into the store at ``root`` one ``received_at`` day at
-    a time, oldest first, resuming with the last committed day, which may have
-    got more rows since.  Returns the stored table."""
+    """Merge attempts into the store at ``root`` in batches of one
+    ``received_at`` day, oldest first, resuming with the last committed day,
+    which may have got more rows since.  Returns the stored table."""
     store = BestScoreStore(spark, root)
     again = store.reopened()
     arrival = day_of(F.col("received_at")).cast("string")
     # One row per arrival day: the list of batches is small and ordered.
-    batches = (
+    days = (
         scores.groupBy(arrival.alias("d"))
         .agg(F.min(day_of(F.col("taken_at"))).cast("string").alias("first"))
         .orderBy("d")
         .collect()
     )
-    for day, first_taken in batches:
-        start = F.lit(day).cast("timestamp_ntz")
-        end = F.lit(day).cast("date") + 1
-        in_day = (F.col("received_at") >= start) & (F.col("received_at") < end.cast("timestamp_ntz"))
-        reopened = again is not None and day == _day_and_run(again)[0]
-        store.merge(again if reopened else day, scores.where(in_day), first_taken)
+    names = {day: again if again and day == _day_and_run(again)[0] else day for day, _ in days}
+    committed = set(store.committed())
+    waiting = [(day, first) for day, first in days if names[day] not in committed]
+    for i in range(0, len(waiting), WHOLE_EVERY):
+        part = waiting[i : i + WHOLE_EVERY]
+        start, end = F.lit(part[0][0]).cast("timestamp_ntz"), (F.lit(part[-1][0]).cast("date") + 1).cast("timestamp_ntz")
+        arrived = scores.where((F.col("received_at") >= start) & (F.col("received_at") < end))
+        arrived = arrived.where(arrival.isin([day for day, _ in part]))
+        batch = F.when(arrival == part[0][0], names[part[0][0]]).otherwise(arrival)
+        store.merge_in_order([names[day] for day, _ in part], arrived.withColumn("batch", batch), min(first for _, first in part))
     return store.table()
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 import tempfile
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -116,6 +116,20 @@ def test_upsert_takes_rows_that_arrive_later_on_the_newest_day(spark):
         assert best == {1: (9.5, 3), 2: (4.0, 2) if len(rows) > 4 else (3.0, 1)}
 
 
+def test_upsert_merges_waiting_days_together_and_counts_repeats_once(spark, monkeypatch):
+    start, calls, merge = datetime(2026, 1, 1), [], BestScoreStore.merge_in_order
+    monkeypatch.setattr(BestScoreStore, "merge_in_order", lambda self, batches, *rest: calls.append(len(batches)) or merge(self, batches, *rest))
+    # One attempt a day, and one dated after all of them that arrives every day again.
+    ahead = start + timedelta(days=90)
+    rows = [(1, float(d % 7), start + timedelta(days=d), start + timedelta(days=d)) for d in range(40)]
+    rows += [(2, 5.0, ahead, start + timedelta(days=d)) for d in range(40)]
+    root = tempfile.mkdtemp(prefix="upsert-")
+    table = upsert_by_day(spark, spark.createDataFrame(rows, EXAM_SCHEMA), root)
+    assert sorted(map(tuple, table.collect())) == [(1, 6.0, 40, rows[39][2]), (2, 5.0, 1, ahead)]
+    assert calls == [32, 8]
+    assert len(BestScoreStore(spark, root).committed()) == 40
+
+
 def test_streams_with_no_files_give_empty_tables(spark):
     root = tempfile.mkdtemp(prefix="stream-empty-")
     landing = os.path.join(root, "landing")
