@@ -98,3 +98,15 @@ def test_equal_rows_are_spread_over_tasks(spark):
     pairs = salted_join(same.select("k"), same.limit(4000).repartition(8).select("k", "v"), ["k"], partitions=8)
     tasks = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(tasks) == 16_000_000 and max(tasks) <= 8_000_000
+
+
+def test_similar_names_of_any_length_meet_without_a_broadcast(spark):
+    long = "abcdefghijklmnopqrstuvwxyz0123456789"
+    names = ["", "a", "bc", "xyz", *[long[:n] for n in range(28, 35)], long[1:31], "é" + long[:30]]
+    found = similar_names(spark.createDataFrame([(n,) for n in names], "name string"))
+    apart = {(a, b): len(b) - len(a) for a in names for b in names if long.startswith(a) and long.startswith(b) and 0 < len(b) - len(a) <= 2}
+    got = {(r.name_a, r.name_b): r.distance for r in found.collect()}
+    assert apart.items() <= got.items()
+    assert got[("", "bc")] == 2 and got[("a", "bc")] == 2 and ("", "xyz") not in got
+    assert got[(long[:30], long[1:31])] == 2 and got[(long[:30], "é" + long[:30])] == 1
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
