@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keywise.operators.skew import salted_join
 from keywise.sources.tables import read_table
+from keywise.workspace import stored
 
 
 def visits(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
@@ -35,27 +36,32 @@ def user_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits(read_table(spark, tables_dir, "events"))
 
 
-def open_together(orders: DataFrame, lines: DataFrame, bin_days: int = 30) -> DataFrame:
+def open_together(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Pairs of one customer's orders that are open at the same time, from
     their order date to their last shipment.
 
-    Orders meet in the time bins that they cover; a pair counts in the bin
-    where the later order begins.  Customers with very many orders are split.
+    The earlier order of a pair is looked for in every time bin that it covers,
+    the later one only in the bin where it begins, so they meet once.  A bin is
+    as long as orders are open on average: an order covers about two.
+    Customers with very many orders are split.
     """
     shipped = lines.groupBy(F.col("l_orderkey").alias("o_orderkey")).agg(F.max("l_shipdate").alias("until"))
     spans = orders.join(shipped, "o_orderkey").where("o_custkey is not null and until >= o_orderdate")
-    day = [F.floor(F.datediff(c, F.lit("1970-01-01").cast("date")) / bin_days).alias(c) for c in ("o_orderdate", "until")]
-    spans = spans.select("o_custkey", "o_orderkey", F.col("o_orderdate").alias("since"), "until", day[0].alias("begins"), day[1].alias("ends"))
-    binned = spans.withColumn("bin", F.explode(F.sequence("begins", "ends"))).drop("ends")
-    first, second = (
-        binned.select("o_custkey", "bin", *[F.col(c).alias(f"{c}_{side}") for c in ("o_orderkey", "since", "until", "begins")]) for side in "ab"
-    )
-    pairs = salted_join(first, second, ["o_custkey", "bin"]).where(
-        "o_orderkey_a < o_orderkey_b and bin = greatest(begins_a, begins_b) and since_a <= until_b and since_b <= until_a"
+    spans = stored(spans.select("o_custkey", "o_orderkey", F.col("o_orderdate").alias("since"), "until"), "open-orders")
+    bin_days = max(1, round(spans.agg(F.avg(F.datediff("until", "since"))).first()[0] or 1))
+
+    def bin_of(moment: str) -> Column:
+        return F.floor(F.datediff(moment, F.lit("1970-01-01").cast("date")) / bin_days)
+
+    earlier, later = (spans.select("o_custkey", *[F.col(c).alias(f"{c}_{side}") for c in ("o_orderkey", "since", "until")]) for side in "ab")
+    earlier = earlier.withColumn("bin", F.explode(F.sequence(bin_of("since_a"), bin_of("until_a"))))
+    later = later.withColumn("bin", bin_of("since_b"))
+    pairs = salted_join(earlier, later, ["o_custkey", "bin"]).where(
+        "o_orderkey_a != o_orderkey_b and since_b <= until_a and (since_a < since_b or since_a = since_b and o_orderkey_a < o_orderkey_b)"
     )
     return pairs.select(
-        "o_custkey", F.col("o_orderkey_a").alias("order_a"), F.col("o_orderkey_b").alias("order_b"),
-        F.greatest("since_a", "since_b").alias("both_from"), F.least("until_a", "until_b").alias("both_until"),
+        "o_custkey", F.least("o_orderkey_a", "o_orderkey_b").alias("order_a"), F.greatest("o_orderkey_a", "o_orderkey_b").alias("order_b"),
+        F.col("since_b").alias("both_from"), F.least("until_a", "until_b").alias("both_until"),
     )
 
 
