@@ -1,6 +1,6 @@
 """Full-text search over the message feed.
 
-``store_index`` reads the feed once and writes four tables below a folder:
+``store_index`` reads the feed and writes four tables below a folder:
 
 * ``messages``: each distinct message with its length in words, numbered in
   the order of sender and body, so that equal scores are ordered by number
@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 
 from keywise.operators.topk import Order, top_k_per_group
 from keywise.plans.messages import WORDS_OF_MESSAGES_SQL, feed, messages, words_of
-from keywise.workspace import new_folder
+from keywise.workspace import new_folder, shuffle_partitions
 
 SEARCHES = ("ithos", "norva kasi", "quen daoska lumi")
 PLACES = 10
+#: Text that one task sorts.
+BYTES_IN_PART = 16 << 20
 #: How fast repeats of a word stop counting, and how much a message's length matters.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
@@ -33,16 +35,23 @@ SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 def store_index(lines: DataFrame, folder: str) -> None:
     """Write the word index of a tagged feed below ``folder``, which must not exist yet."""
     spark = lines.sparkSession
-    ordered = messages(lines).distinct().repartitionByRange("sender", "body").sortWithinPartitions("sender", "body")
-    numbered = ordered.select(F.monotonically_increasing_id().alias("message"), "sender", "body")
-    numbered.withColumn("length", F.size(words_of(F.col("body")))).write.parquet(f"{folder}/messages")
+    size = lines.agg(F.sum(F.octet_length("line"))).first()[0] or 0
+    # A larger feed is sorted in more parts, not in larger ones.
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // BYTES_IN_PART))
+    with shuffle_partitions(spark, parts):
+        ordered = messages(lines).distinct().repartitionByRange(parts, "sender", "body").sortWithinPartitions("sender", "body")
+        numbered = ordered.select(F.monotonically_increasing_id().alias("message"), "sender", "body")
+        numbered.withColumn("length", F.size(words_of(F.col("body")))).write.parquet(f"{folder}/messages")
     stored = spark.read.parquet(f"{folder}/messages")
     stored.agg(F.count("*").alias("messages"), F.avg("length").alias("mean_length")).write.parquet(f"{folder}/totals")
 
-    found = stored.select("message", "length", F.explode(words_of(F.col("body"))).alias("word"))
-    postings = found.groupBy("word", "message", "length").agg(F.count("*").alias("times"))
+    # Equal words of a message stand side by side once sorted, so they are counted where the message is.
+    sorted_words = stored.where("length > 0").select("message", "length", F.array_sort(words_of(F.col("body"))).alias("words"))
+    ends = sorted_words.withColumn("ends", F.expr("filter(sequence(1, length), i -> i = length or words[i - 1] != get(words, i))"))
+    counted = F.expr("transform(ends, (e, k) -> struct(words[e - 1] AS word, e - coalesce(get(ends, k - 1), 0) AS times))")
+    postings = ends.select("message", "length", F.inline(counted)).select("word", "message", "length", F.col("times").cast("long").alias("times"))
     # Ranges of word and message: a word that most messages hold is spread over many files.
-    postings.repartitionByRange("word", "message").sortWithinPartitions("word", "message").write.parquet(f"{folder}/postings")
+    postings.repartitionByRange(parts, "word", "message").sortWithinPartitions("word", "message").write.parquet(f"{folder}/postings")
     held = spark.read.parquet(f"{folder}/postings").groupBy("word").agg(F.count("*").alias("holders"))
     held.write.parquet(f"{folder}/words")
 

@@ -26,3 +26,15 @@ def test_an_empty_feed_has_no_matches(spark, tmp_path):
     folder = str(tmp_path / "index")
     search.store_index(spark.createDataFrame([], "line string"), folder)
     assert found(spark, folder, "red") == []
+
+
+def test_a_larger_feed_is_sorted_in_more_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(search, "BYTES_IN_PART", 100)
+    folder = str(tmp_path / "index")
+    lines = [(f"{i} // word{i} other word{i}, word{i % 7}",) for i in range(100)]
+    search.store_index(spark.createDataFrame(lines, "line string"), folder)
+    for table in ("messages", "postings"):
+        assert len(list((tmp_path / "index" / table).glob("part-*.parquet"))) > 20
+    times = {(r.word, r.message): r.times for r in spark.read.parquet(f"{folder}/postings").collect()}
+    assert len(times) == 293 and sum(times.values()) == 400
+    assert found(spark, folder, "word50") == [("word50", 1, "50")]
