@@ -285,6 +285,16 @@ def test_largest_key_of_a_pair_join_is_spread(spark):
         assert sum(r["count"] for r in per_task) == 40_000 and max(r["count"] for r in per_task) < 20_000
 
 
+def test_no_task_of_a_pair_join_forms_more_than_its_share(spark):
+    """With eight partitions no task forms more than an eighth of all pairs."""
+    from keywise.operators.skew import salted_join
+
+    left = spark.range(3000).selectExpr("concat('k', id % 2) k", "id a")
+    right = spark.range(1500).selectExpr("concat('k', id % 2) k", "id b")
+    per_task = salted_join(left, right, ["k"], partitions=8).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in per_task) == 2_250_000 and max(r["count"] for r in per_task) <= 2_250_000 / 8
+
+
 def test_bucketed_tables_join_without_exchange(spark, sf001):
     import tempfile as _tempfile
 
