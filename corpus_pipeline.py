@@ -4,6 +4,8 @@ Each stage takes the documents that the stage before it kept, decides on all
 of them and returns those that go on, with the columns of ``documents``; the
 last one returns what the token store holds.  Between stages the documents
 are written as Parquet, so a lost executor costs only work of its own stage.
+Stages that read texts in Python limit the session's Arrow batches to 4 MB,
+unless it has a limit already.
 
     python corpus_pipeline.py TABLES_DIR
 """
@@ -18,21 +20,24 @@ from pyspark.sql import DataFrame, SparkSession
 from keywise.llm import decontamination, mixing, near_dedup, tokens, toxicity
 from keywise.llm.queries import END_OF_DOCUMENT
 from keywise.sources.tables import read_table
-from keywise.workspace import new_folder, stored
+from keywise.workspace import new_folder, small_batches, stored
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on the labelled ones, lets pass."""
+    small_batches(spark)
     return toxicity.drop_toxic(docs, toxicity.train_toxicity(docs, read_table(spark, tables_dir, "labels")))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word shingles."""
+    small_batches(spark)
     return near_dedup.drop_near_duplicates(docs)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that repeat no ten words of a benchmark item."""
+    small_batches(spark)
     return decontamination.drop_contaminated(docs, read_table(spark, tables_dir, "benchmark"))
 
 
@@ -43,6 +48,7 @@ def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The packed token store's index: one row per stored document."""
+    small_batches(spark)
     path = new_folder(spark, "tokens")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokens.write_tokens(docs, path, tokenizer, END_OF_DOCUMENT, by_word=True)

@@ -6,6 +6,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,9 +64,11 @@ def totals_before(rows: DataFrame, part: str, amount: Column) -> tuple[DataFrame
     sums = sorted(rows.groupBy(part).agg(F.sum(amount).cast("long").alias("n")).collect())
     before, total = [], 0
     for row in sums:
-        before.append((row[part], total))
+        before.append({part: row[part], "before": total})
         total += row["n"] or 0
-    return F.broadcast(rows.sparkSession.createDataFrame(before, f"{part} long, before long")), total
+    # Rows of an Arrow table become part of the plan; a list would start Python workers of its own.
+    table = pa.Table.from_pylist(before, pa.schema([(part, pa.int64()), ("before", pa.int64())]))
+    return F.broadcast(rows.sparkSession.createDataFrame(table)), total
 
 
 def in_order(df: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:

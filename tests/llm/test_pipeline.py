@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 WORDS = [f"{a}{b}{c}" for a in ("ka", "lo", "mi", "tu") for b in ("ren", "sto", "vil") for c in ("da", "mo", "se", "")]
@@ -49,3 +51,26 @@ def test_each_stage_removes_what_it_should(spark, tables):
     assert kept["toxicity"] - kept["near duplicates"] >= {300} and len(clean & kept["toxicity"] - kept["near duplicates"]) == 0
     assert kept["near duplicates"] - kept["benchmark passages"] == {301, None}
     assert kept["source mix"] <= kept["benchmark passages"] and kept["token store"] == kept["source mix"]
+
+
+def test_texts_reach_python_in_small_batches(spark, monkeypatch):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+
+    def batch_sizes(docs):
+        def sizes(batches):
+            for batch in batches:
+                yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+        return docs.mapInArrow(sizes, "size long")
+
+    monkeypatch.setattr(corpus_pipeline.near_dedup, "drop_near_duplicates", batch_sizes)
+
+    def handed_over(session):
+        docs = session.range(0, 9000, 1, 1).select(F.repeat(F.lit("word "), 500).alias("text"))
+        return [r["size"] for r in corpus_pipeline.without_near_duplicates(session, docs, "").collect()]
+
+    sizes = handed_over(spark.newSession())
+    assert sum(sizes) > 22_000_000 and max(sizes) < 5_000_000
+    own = spark.newSession()
+    own.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "10m")
+    assert max(handed_over(own)) > 9_000_000
